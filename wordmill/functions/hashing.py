@@ -1,0 +1,73 @@
+"""MurmurHash3 (x86, 32-bit) term hashing, as Spark ML's ``HashingTF`` does.
+
+Spark SQL's ``hash`` uses a variant that treats the trailing bytes
+differently, so it gives other buckets for most Hangul words.  This module
+implements the standard algorithm over UTF-8 bytes with seed 42 and maps
+it to a bucket with a non-negative remainder.  The UDF hashes each distinct
+value of an Arrow batch once.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = _rotl(k, 15)
+    return (k * _C2) & _MASK
+
+
+def _fmix(h: int) -> int:
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        h ^= _mix_k(k)
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= _mix_k(k)
+    h ^= n
+    h = _fmix(h)
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket_value(term: str, num_features: int) -> int:
+    return murmur3_32(term.encode("utf-8"), 42) % num_features
+
+
+@F.pandas_udf(T.IntegerType())
+def _bucket_udf(terms: pd.Series, num_features: pd.Series) -> pd.Series:
+    n = int(num_features.iloc[0]) if len(num_features) else 1
+    uniq = {t: term_bucket_value(t, n) for t in terms.dropna().unique()}
+    return terms.map(uniq).astype("Int32")
+
+
+def term_bucket(term: Column, num_features: int) -> Column:
+    """Bucket of a term: MurmurHash3 (seed 42) of its UTF-8 bytes mod ``num_features``."""
+    return _bucket_udf(term, F.lit(int(num_features)))
