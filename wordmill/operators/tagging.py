@@ -126,14 +126,14 @@ def _max_len(dictionary: DataFrame) -> int:
 
 
 def word_occurrences(
-    pages: DataFrame, text_col: str, key: str, gram_sizes: tuple[int, ...] = ()
+    pages: DataFrame, text_col: str, keys: list[str], gram_sizes: tuple[int, ...] = ()
 ) -> DataFrame:
     """``(key, wpos, word, begin, end[, g<n>, e<n>])``: one row per word of each page.
 
     ``g<n>`` is the n words starting here joined by a space and ``e<n>`` the
     end offset of the n-th of them (null near the end of the page).
     """
-    spans = pages.select(F.col(key), word_spans(F.col(text_col)).alias("w"))
+    spans = pages.select(*keys, word_spans(F.col(text_col)).alias("w"))
     if gram_sizes:
         words = F.col("w.word")
 
@@ -147,11 +147,13 @@ def word_occurrences(
                 fields.append(F.when(fits, F.element_at("w", i + n)["end"]).alias(f"e{n}"))
             return F.struct(*fields)
 
-        spans = spans.select(key, F.transform("w", extend).alias("w"))
-    return spans.select(key, F.posexplode("w").alias("wpos", "s")).select(key, "wpos", "s.*")
+        spans = spans.select(*keys, F.transform("w", extend).alias("w"))
+    return spans.select(*keys, F.posexplode("w").alias("wpos", "s")).select(*keys, "wpos", "s.*")
 
 
-def _phrase_spans(occ: DataFrame, phrases: DataFrame, key: str, sizes: tuple[int, ...]) -> DataFrame:
+def _phrase_spans(
+    occ: DataFrame, phrases: DataFrame, keys: list[str], sizes: tuple[int, ...]
+) -> DataFrame:
     """Accepted phrases ``(key, wpos, n, morph, pos, begin, end)`` by the left-to-right rule."""
     matches = None
     for n in sizes:
@@ -159,7 +161,7 @@ def _phrase_spans(occ: DataFrame, phrases: DataFrame, key: str, sizes: tuple[int
             F.col("term").alias(f"g{n}"), F.col("pos").alias("ppos")
         )
         m = occ.where(F.col(f"g{n}").isNotNull()).join(side, f"g{n}").select(
-            key,
+            *keys,
             "wpos",
             F.lit(n).alias("n"),
             F.col(f"g{n}").alias("morph"),
@@ -170,8 +172,8 @@ def _phrase_spans(occ: DataFrame, phrases: DataFrame, key: str, sizes: tuple[int
         matches = m if matches is None else matches.unionByName(m)
     cand = F.struct("wpos", "n", "morph", "ppos", "begin", "end")
     # the longest phrase at each start, then a left-to-right fold per page
-    longest = matches.groupBy(key, "wpos").agg(F.max_by(cand, F.col("n")).alias("c"))
-    per_page = longest.groupBy(key).agg(F.array_sort(F.collect_list("c")).alias("cs"))
+    longest = matches.groupBy(*keys, "wpos").agg(F.max_by(cand, F.col("n")).alias("c"))
+    per_page = longest.groupBy(*keys).agg(F.array_sort(F.collect_list("c")).alias("cs"))
     elem_type = "array<struct<wpos:int,n:int,morph:string,ppos:string,begin:int,end:int>>"
     init = F.struct(F.lit(0).alias("next"), F.array().cast(elem_type).alias("acc"))
     folded = F.aggregate(
@@ -185,8 +187,8 @@ def _phrase_spans(occ: DataFrame, phrases: DataFrame, key: str, sizes: tuple[int
             ),
         ).otherwise(s),
     )
-    return per_page.select(key, F.explode(folded["acc"]).alias("p")).select(
-        key,
+    return per_page.select(*keys, F.explode(folded["acc"]).alias("p")).select(
+        *keys,
         "p.wpos",
         "p.n",
         "p.morph",
@@ -202,12 +204,15 @@ def tag_pages(
     user_dictionary: DataFrame | None = None,
     text_col: str = "page_text",
     key: str = "crawl_no",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Token rows ``(key, wpos, sub, morph, pos, begin, end)``, without ``idx``.
+    """Token rows ``(key, *carry, wpos, sub, morph, pos, begin, end)``, without ``idx``.
 
     ``(wpos, sub)`` orders a page's tokens; use :func:`with_token_index`
     for consecutive positions.  Pages with null or empty text give no rows.
+    ``carry`` names page columns passed through to every token.
     """
+    keys = [key, *carry]
     dictionary = tagging_dictionary(lexicon, user_dictionary)
     max_len = _max_len(dictionary)
     sizes: tuple[int, ...] = ()
@@ -215,18 +220,18 @@ def tag_pages(
     if user_dictionary is not None:
         phrases = user_terms(user_dictionary).where(F.col("n_words") > 1)
         sizes = tuple(sorted(r["n_words"] for r in phrases.select("n_words").distinct().collect()))
-    occ = word_occurrences(pages.select(key, text_col), text_col, key, sizes)
+    occ = word_occurrences(pages.select(*keys, text_col), text_col, keys, sizes)
     phrase_tokens = None
     if sizes:
-        spans = _phrase_spans(occ, phrases, key, sizes)
+        spans = _phrase_spans(occ, phrases, keys, sizes)
         covered = spans.select(
-            key, F.explode(F.sequence("wpos", F.col("wpos") + F.col("n") - 1)).alias("wpos")
+            *keys, F.explode(F.sequence("wpos", F.col("wpos") + F.col("n") - 1)).alias("wpos")
         )
-        occ = occ.join(covered, [key, "wpos"], "left_anti")
+        occ = occ.join(covered, [*keys, "wpos"], "left_anti")
         phrase_tokens = spans.select(
-            key, "wpos", F.lit(0).alias("sub"), "morph", "pos", "begin", "end"
+            *keys, "wpos", F.lit(0).alias("sub"), "morph", "pos", "begin", "end"
         )
-    occ = occ.select(key, "wpos", "word", "begin", "end")
+    occ = occ.select(*keys, "wpos", "word", "begin", "end")
     tags = word_tags(occ.select("word").distinct(), dictionary, max_len)
     t = occ.join(tags, "word")
     cut = F.col("begin") + F.col("head_len")
@@ -245,7 +250,7 @@ def tag_pages(
         F.col("end").alias("end"),
     )
     toks = F.when(F.col("rest").isNull(), F.array(head)).otherwise(F.array(head, rest))
-    word_tokens = t.select(key, "wpos", F.inline(toks))
+    word_tokens = t.select(*keys, "wpos", F.inline(toks))
     if phrase_tokens is not None:
         word_tokens = word_tokens.unionByName(phrase_tokens)
     return word_tokens
@@ -258,18 +263,18 @@ def with_token_index(tokens: DataFrame, key: str = "crawl_no") -> DataFrame:
 
 
 def page_token_arrays(
-    page_keys: DataFrame, tokens: DataFrame, value: Column, key: str = "crawl_no"
+    page_keys: DataFrame, tokens: DataFrame, value: Column, keys: tuple[str, ...] = ("crawl_no",)
 ) -> DataFrame:
-    """``(key, values)``: per page, ``value`` of its tokens in text order.
+    """``(*keys, values)``: per page, ``value`` of its tokens in text order.
 
-    Every key of ``page_keys`` gets a row; pages without tokens get ``[]``.
+    Every row of ``page_keys`` gets a row; pages without tokens get ``[]``.
     One shuffle by page key; no join.
     """
-    entries = tokens.select(key, F.struct("wpos", "sub", value.alias("v")).alias("e"))
+    entries = tokens.select(*keys, F.struct("wpos", "sub", value.alias("v")).alias("e"))
     etype = entries.schema["e"].dataType.simpleString()
-    empty = page_keys.select(key, F.lit(None).cast(etype).alias("e"))
-    grouped = entries.unionByName(empty).groupBy(key).agg(F.collect_list("e").alias("es"))
-    return grouped.select(key, F.transform(F.array_sort("es"), lambda e: e["v"]).alias("values"))
+    empty = page_keys.select(*keys, F.lit(None).cast(etype).alias("e"))
+    grouped = entries.unionByName(empty).groupBy(*keys).agg(F.collect_list("e").alias("es"))
+    return grouped.select(*keys, F.transform(F.array_sort("es"), lambda e: e["v"]).alias("values"))
 
 
 def noun_tokens(tokens: DataFrame, tags: tuple[str, ...] = NOUN_TAGS) -> DataFrame:
