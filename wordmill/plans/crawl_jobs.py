@@ -68,3 +68,46 @@ def crawl_sql_view(spark: SparkSession, data_dir: str, view: str = "crawl", boun
 def abbreviated_page_text(spark: SparkSession, data_dir: str, max_len: int = 30) -> DataFrame:
     """Page texts longer than ``max_len`` become ``length:<n>``."""
     return crawl(spark, data_dir).select("crawl_no", abbreviate(F.col("page_text"), max_len).alias("label"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what each job returns
+# with its default parameters; the tests compare the jobs with it.
+
+SUCCESSFUL_PAGES_SINCE_SQL = """
+SELECT crawl_no, seed_no, anchor_text, page_text, reg_date FROM crawl_pages
+WHERE seed_no = 9 AND status = 'SUCC' AND crawl_no > 0
+"""
+
+PAGE_BY_CRAWL_NO_SQL = "SELECT * FROM crawl_pages WHERE crawl_no = 1"
+
+FEED_HIGH_WATER_MARK_SQL = """
+SELECT seed_no, CAST(coalesce(max(CASE WHEN status = 'SUCC' THEN crawl_no END), 0) AS BIGINT) AS crawl_no
+FROM crawl_pages GROUP BY seed_no
+"""
+
+LATEST_FEED_PAGES_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, crawl_no, anchor_text, page_text FROM (
+  SELECT row_number() OVER (ORDER BY crawl_no DESC) AS rank, crawl_no, anchor_text, page_text
+  FROM crawl_pages WHERE seed_no = 3) WHERE rank <= 100
+"""
+
+LATEST_SUCCESSFUL_TEXTS_SQL = """
+SELECT crawl_no, anchor_text AS text FROM crawl_pages
+WHERE seed_no = 9 AND status = 'SUCC' ORDER BY crawl_no DESC LIMIT 20
+"""
+
+NEWEST_SINCE_BATCH_SQL = """
+SELECT crawl_no, page_text FROM crawl_pages
+WHERE seed_no = 9 AND status = 'SUCC' AND crawl_no > 0 ORDER BY crawl_no DESC LIMIT 100
+"""
+
+CRAWL_SQL_VIEW_SQL = """
+SELECT crawl_no, anchor_text, status, seed_no, reg_date, upd_date, page_text, parsed_page_date
+FROM crawl_pages WHERE crawl_no > 1000
+"""
+
+ABBREVIATED_PAGE_TEXT_SQL = """
+SELECT crawl_no, CASE WHEN length(page_text) > 30 THEN 'length:' || CAST(length(page_text) AS VARCHAR)
+                      ELSE page_text END AS label
+FROM crawl_pages
+"""

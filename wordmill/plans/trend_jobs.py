@@ -153,3 +153,102 @@ def points_upsert(
         upsert_points(spark, p.where(bucket == b), path)
     upsert_points(spark, p, path)
     return read_points(spark, path)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the default parameters:
+# now = 2026-10-01T00:00:00Z; the tests compare the jobs with it.
+
+_NOW = "TIMESTAMPTZ '2026-10-01 00:00:00+00'"
+_NOW_US = 1790812800000000
+
+
+def _since(hours: int) -> str:
+    return f"time >= {_NOW} - INTERVAL {hours} HOUR AND time < {_NOW}"
+
+
+POINTS_TIME_RANGE_SQL = f"SELECT * FROM term_points WHERE {_since(6)}"
+
+POINTS_TAG_FILTER_SQL = "SELECT * FROM term_points WHERE measurement = 'term_tf' AND field = 'tf'"
+
+SERIES_TOTALS_SQL = f"""
+SELECT measurement, field, seed_id, term, CAST(sum(value) AS BIGINT) AS value
+FROM term_points WHERE {_since(3)} GROUP BY measurement, field, seed_id, term
+"""
+
+SERIES_TOTALS_ABOVE_SQL = f"""
+SELECT measurement, field, seed_id, term, CAST(sum(value) AS BIGINT) AS value
+FROM term_points WHERE measurement = 'term_tf' AND field = 'tf' AND {_since(3)}
+GROUP BY measurement, field, seed_id, term HAVING sum(value) > 500
+"""
+
+TERM_TEN_MINUTE_SUMS_SQL = f"""
+SELECT measurement, field, seed_id, term,
+       make_timestamptz(least((epoch_us(time) // 600000000) * 600000000 + 600000000, {_NOW_US})) AS time,
+       CAST(sum(value) AS BIGINT) AS value
+FROM term_points WHERE measurement = 'term_tf' AND {_since(10)}
+GROUP BY ALL
+"""
+
+TERM_PEAK_WINDOWS_SQL = f"""
+SELECT measurement, field, seed_id, term, time, value, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY measurement, field, seed_id, term
+                               ORDER BY value DESC, time ASC) AS rank
+  FROM ({TERM_TEN_MINUTE_SUMS_SQL})) WHERE rank <= 3
+"""
+
+
+def _grid_sql(hours: int, every_us: int, agg: str, cast: str) -> str:
+    lo = _NOW_US - hours * 3_600_000_000
+    first = (lo // every_us) * every_us
+    last = ((_NOW_US - 1) // every_us) * every_us
+    return f"""
+WITH p AS (SELECT * FROM term_points WHERE measurement = 'term_tf' AND {_since(hours)}),
+b AS (SELECT measurement, field, seed_id, term, (epoch_us(time) // {every_us}) * {every_us} AS w,
+             {agg}(value) AS v FROM p GROUP BY ALL),
+s AS (SELECT DISTINCT measurement, field, seed_id, term FROM p),
+g AS (SELECT range AS w FROM range({first}, {last + 1}, {every_us}))
+SELECT s.measurement, s.field, s.seed_id, s.term,
+       make_timestamptz(least(g.w + {every_us}, {_NOW_US})) AS time, CAST(b.v AS {cast}) AS value
+FROM s CROSS JOIN g LEFT JOIN b
+  ON b.measurement = s.measurement AND b.field = s.field AND b.seed_id IS NOT DISTINCT FROM s.seed_id
+ AND b.term IS NOT DISTINCT FROM s.term AND b.w = g.w
+"""
+
+
+TERM_WINDOW_SUMS_SQL = _grid_sql(6, 6 * 3_600_000_000, "sum", "BIGINT")
+
+HOURLY_WINDOW_MEANS_SQL = _grid_sql(12, 3_600_000_000, "avg", "DOUBLE")
+
+TOP_TERMS_RECENT_SQL = f"""
+SELECT term, seed_id, CAST(sum(value) AS BIGINT) AS count FROM term_points
+WHERE measurement = 'term_tf' AND field = 'tf' AND term IS NOT NULL AND {_since(3)}
+GROUP BY seed_id, term HAVING sum(value) > 0
+ORDER BY count DESC, term ASC NULLS FIRST, seed_id ASC NULLS FIRST LIMIT 10
+"""
+
+FIRST_POINTS_HEAD_SQL = """
+SELECT * FROM term_points WHERE measurement = 'term_tf'
+ORDER BY seed_id ASC NULLS FIRST, term ASC NULLS FIRST, time ASC NULLS FIRST,
+         field ASC NULLS FIRST, value ASC NULLS FIRST LIMIT 20
+"""
+
+
+def _esc(col: str, chars: str) -> str:
+    out = col
+    for c in chars:
+        out = f"replace({out}, '{c}', '\\{c}')"
+    return out
+
+
+POINTS_LINE_EXPORT_SQL = f"""
+SELECT {_esc('measurement', ', ')}
+    || CASE WHEN seed_id IS NOT NULL AND seed_id <> '' THEN ',seedId=' || {_esc('seed_id', ', =')} ELSE '' END
+    || CASE WHEN term IS NOT NULL AND term <> '' THEN ',term=' || {_esc('term', ', =')} ELSE '' END
+    || ' ' || field || '=' || CAST(value AS VARCHAR) || 'i ' || CAST(epoch_us(time) * 1000 AS VARCHAR) AS line
+FROM term_points
+"""
+
+POINTS_UPSERT_SQL = """
+SELECT time, measurement, seed_id, term, field, max(value) AS value FROM term_points
+GROUP BY time, measurement, seed_id, term, field
+"""

@@ -111,3 +111,70 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     v = vectors(spark, data_dir)
     assigned = kmeans_assign_centres(spark, data_dir).join(v, "word")
     return silhouette(assigned, "vector", "cluster")
+
+
+# Reference SQL (DuckDB, tables registered as views) for the default parameters;
+# the tests compare the jobs with it.
+
+_VECTORS = """
+v AS (SELECT word, CAST(vector AS DOUBLE[]) AS v,
+             sqrt(list_inner_product(CAST(vector AS DOUBLE[]), CAST(vector AS DOUBLE[]))) AS n
+      FROM word_vectors),
+q AS (SELECT v.word AS topic, v.v, v.n FROM (SELECT DISTINCT topic FROM topic_words) t
+      JOIN v ON v.word = t.topic)"""
+
+
+def _neighbours_sql(n: int) -> str:
+    return f"""
+WITH {_VECTORS},
+s AS (SELECT q.topic AS base_term, v.word, v.v AS wv, q.v AS qv,
+             CASE WHEN q.n <> 0 AND v.n <> 0 THEN list_inner_product(q.v, v.v) / (q.n * v.n) END AS c
+      FROM q CROSS JOIN v WHERE v.word <> q.topic),
+r AS (SELECT *, row_number() OVER (PARTITION BY base_term ORDER BY c DESC, word ASC) AS rank
+      FROM s WHERE c IS NOT NULL)
+SELECT * FROM r WHERE rank <= {n}"""
+
+
+WORD_VECTOR_NORMS_SQL = f"WITH {_VECTORS} SELECT word, n AS norm FROM v"
+
+TOPIC_DOT_PRODUCTS_SQL = f"""
+WITH {_VECTORS} SELECT q.topic, v.word, list_inner_product(q.v, v.v) AS dot FROM q CROSS JOIN v
+"""
+
+TOPIC_PAIR_COSINE_SQL = f"""
+WITH {_VECTORS}
+SELECT a.topic AS a, b.topic AS b,
+       CASE WHEN a.n <> 0 AND b.n <> 0 THEN list_inner_product(a.v, b.v) / (a.n * b.n) END AS cosine
+FROM q a JOIN q b ON a.topic < b.topic
+"""
+
+NEAREST_WORDS_SQL = f"""
+SELECT base_term, CAST(rank AS INTEGER) AS rank, word, c AS similarity FROM ({_neighbours_sql(10)})
+"""
+
+NEIGHBOUR_DISTANCE_STATS_SQL = f"""
+SELECT base_term, count(*) AS cnt, avg(1 - c) AS avg_r, var_samp(1 - c) AS var_r, stddev_samp(1 - c) AS std_r
+FROM ({_neighbours_sql(200)}) GROUP BY base_term
+"""
+
+NEIGHBOUR_EUCLIDEAN_DISTANCES_SQL = f"""
+SELECT base_term, word, sqrt(list_sum(list_transform(list_zip(qv, wv), lambda x: (x[1] - x[2]) * (x[1] - x[2]))))
+       AS distance
+FROM ({_neighbours_sql(10)})
+"""
+
+WORD_NEIGHBOUR_WEIGHTS_SQL = f"""
+SELECT base_term, CAST(rank AS INTEGER) AS rank, word, c AS similarity, 1 - c AS rvsim,
+       CASE WHEN p <> 0 THEN exp(-((1 - c) * (1 - c)) / (10 * p)) END AS weight
+FROM (SELECT *, stddev_pop(1 - c) OVER (PARTITION BY base_term) AS p FROM ({_neighbours_sql(1000)}))
+"""
+
+KMEANS_ASSIGN_CENTRES_SQL = f"""
+WITH {_VECTORS},
+c AS (SELECT topic, v, CAST(row_number() OVER (ORDER BY topic) - 1 AS INTEGER) AS cluster FROM q),
+d AS (SELECT v.word, c.cluster, c.topic,
+             list_sum(list_transform(list_zip(c.v, v.v), lambda x: (x[1] - x[2]) * (x[1] - x[2]))) AS sqdist
+      FROM v CROSS JOIN c)
+SELECT word, cluster, topic AS centre_topic, sqdist FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY sqdist, cluster) AS k FROM d) WHERE k = 1
+"""
