@@ -135,19 +135,25 @@ def word_occurrences(
     """
     spans = pages.select(*keys, word_spans(F.col(text_col)).alias("w"))
     if gram_sizes:
-        words = F.col("w.word")
-
-        def extend(x: Column, i: Column) -> Column:
-            fields = [x["word"].alias("word"), x["begin"].alias("begin"), x["end"].alias("end")]
-            for n in gram_sizes:
-                fits = i + F.lit(n) <= F.size("w")
-                fields.append(
-                    F.when(fits, F.array_join(F.slice(words, i + 1, F.lit(n)), " ")).alias(f"g{n}")
-                )
-                fields.append(F.when(fits, F.element_at("w", i + n)["end"]).alias(f"e{n}"))
-            return F.struct(*fields)
-
-        spans = spans.select(*keys, F.transform("w", extend).alias("w"))
+        # n-grams from shifted copies of the word array: linear in page length
+        words, ends = F.col("w.word"), F.col("w.end")
+        cols = [F.col("w")]
+        gram = words
+        for n in range(2, max(gram_sizes) + 1):
+            shifted = F.slice(words, n, F.greatest(F.size(words) - (n - 1), F.lit(0)))
+            gram = F.zip_with(gram, shifted, lambda a, b: F.concat(a, F.lit(" "), b))
+            if n in gram_sizes:
+                cols.append(gram.alias(f"g{n}"))
+                cols.append(F.slice(ends, n, F.greatest(F.size(ends) - (n - 1), F.lit(0))).alias(f"e{n}"))
+        zipped = F.arrays_zip(*cols)
+        fields = [F.col("z.w.word").alias("word"), F.col("z.w.begin").alias("begin"), F.col("z.w.end").alias("end")]
+        for n in gram_sizes:
+            fields += [F.col(f"z.g{n}").alias(f"g{n}"), F.col(f"z.e{n}").alias(f"e{n}")]
+        return (
+            spans.select(*keys, F.posexplode(zipped).alias("wpos", "z"))
+            .where(F.col("z.w").isNotNull())
+            .select(*keys, "wpos", *fields)
+        )
     return spans.select(*keys, F.posexplode("w").alias("wpos", "s")).select(*keys, "wpos", "s.*")
 
 
