@@ -36,16 +36,20 @@ def _spans(text):
     return [(m.group(), m.start(), m.end()) for m in _WORD.finditer(norm)]
 
 
-@F.pandas_udf(T.ArrayType(WORD_SPAN))
-def word_spans(texts: pd.Series) -> pd.Series:
-    """NFKC-normalise each text and list its words with code-point offsets.
-
-    A word is a maximal run of Unicode letters and digits; ``end`` is
-    exclusive.  Null and empty texts give an empty array.
-    """
+def _word_spans(texts: pd.Series) -> pd.Series:
     return texts.map(_spans)
 
 
+# Marked non-deterministic only so the optimiser never duplicates the call
+# when it collapses projections; the result is a pure function of the text.
+word_spans = F.pandas_udf(_word_spans, T.ArrayType(WORD_SPAN)).asNondeterministic()
+word_spans.__doc__ = """NFKC-normalise each text and list its words with code-point offsets.
+
+A word is a maximal run of Unicode letters and digits; ``end`` is
+exclusive.  Null and empty texts give an empty array.
+"""
+
+
 def java_split(text: Column, separator: str) -> Column:
     """Split like Java's ``String.split``: trailing empty strings are dropped.
 

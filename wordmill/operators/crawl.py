@@ -19,8 +19,11 @@ SUCCESS = "SUCC"
 
 
 def is_success() -> F.Column:
-    """Exactly 'SUCC'; null, other case and padded values do not qualify."""
-    return F.coalesce(F.col("status") == F.lit(SUCCESS), F.lit(False))
+    """Exactly 'SUCC'; null, other case and padded values do not qualify.
+
+    A plain equality, so the filter is pushed into the scan (null is not true).
+    """
+    return F.col("status") == F.lit(SUCCESS)
 
 
 def feed_select(crawl: DataFrame, seed_no: int, cols: list[str]) -> DataFrame:

@@ -182,34 +182,60 @@ def bag_cosine_join(
     """Exact ``(a, b, cosine)`` for all document pairs a < b with cosine >= threshold.
 
     ``tf`` is ``(doc, term, tf)`` with one row per document and term.
+
+    1. Terms are ordered globally by document frequency (rarest first).  A
+       document's prefix is its terms up to the point where the remaining
+       suffix has squared normalised mass below threshold^2; ``r`` is the
+       norm of that suffix.
+    2. Candidates are pairs sharing a prefix term.  Shared prefix terms give
+       a partial dot product ``part``; every other shared term lies in the
+       suffix of the document whose prefix ends first, so
+       ``cosine <= part + max(r_a, r_b)``, and pairs below the threshold are
+       dropped without being scored.
+    3. Survivors are scored exactly from per-document count maps merged
+       with ``map_zip_with`` (linear in the two bags, no exploded rows).
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must lie in (0, 1]")
+    t2 = threshold * threshold - 1e-9
     df = tf.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
     sq = tf.groupBy(doc_col).agg(F.sum(F.col("tf") * F.col("tf")).alias("nsq"))
-    bag = tf.join(df, term_col).join(sq, doc_col)
+    bag = tf.join(df, term_col).join(sq, doc_col).withColumn(
+        "w2", F.col("tf") * F.col("tf") / F.col("nsq")
+    )
     # suffix mass: squared normalised weight of this term and all later terms
     suffix = Window.partitionBy(doc_col).orderBy(F.col("df").desc(), F.col(term_col).desc())
     bag = bag.withColumn(
-        "mass",
-        F.sum(F.col("tf") * F.col("tf") / F.col("nsq")).over(
-            suffix.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+        "mass", F.sum("w2").over(suffix.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    prefix = bag.where(F.col("mass") >= t2).select(doc_col, term_col, F.sqrt("w2").alias("w"))
+    resid = bag.groupBy(doc_col).agg(
+        F.sqrt(F.coalesce(F.max(F.when(F.col("mass") < t2, F.col("mass"))), F.lit(0.0))).alias("r")
     )
-    prefix = bag.where(F.col("mass") >= threshold * threshold - 1e-9).select(doc_col, term_col)
-    pa = prefix.select(F.col(doc_col).alias("a"), term_col)
-    pb = prefix.select(F.col(doc_col).alias("b"), term_col)
-    cands = pa.join(pb, term_col).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    fa = tf.select(F.col(doc_col).alias("a"), term_col, F.col("tf").alias("fa"))
-    fb = tf.select(F.col(doc_col).alias("b"), term_col, F.col("tf").alias("fb"))
-    dots = (
-        cands.join(fa, "a")
-        .join(fb, ["b", term_col])
+    pa = prefix.select(F.col(doc_col).alias("a"), term_col, F.col("w").alias("wa"))
+    pb = prefix.select(F.col(doc_col).alias("b"), term_col, F.col("w").alias("wb"))
+    cands = (
+        pa.join(pb, term_col)
+        .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
-        .agg(F.sum(F.col("fa") * F.col("fb")).cast("double").alias("dot"))
+        .agg(F.sum(F.col("wa") * F.col("wb")).alias("part"))
+    )
+    ra = resid.select(F.col(doc_col).alias("a"), F.col("r").alias("ra"))
+    rb = resid.select(F.col(doc_col).alias("b"), F.col("r").alias("rb"))
+    bound = F.col("part") + F.greatest("ra", "rb")
+    survivors = cands.join(ra, "a").join(rb, "b").where(bound >= threshold - 1e-9).select("a", "b")
+
+    packed = tf.groupBy(doc_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(term_col, F.col("tf").cast("long")))).alias("m"),
+        F.sum(F.col("tf") * F.col("tf")).cast("double").alias("nsq"),
+    )
+    ma = packed.select(F.col(doc_col).alias("a"), F.col("m").alias("ma"), F.col("nsq").alias("na"))
+    mb = packed.select(F.col(doc_col).alias("b"), F.col("m").alias("mb"), F.col("nsq").alias("nb"))
+    products = F.map_zip_with(
+        "ma", "mb", lambda k, x, y: F.coalesce(x, F.lit(0)) * F.coalesce(y, F.lit(0))
+    )
+    dot = F.aggregate(F.map_values(products), F.lit(0).cast("long"), lambda acc, v: acc + v)
+    scored = survivors.join(ma, "a").join(mb, "b").select(
+        "a", "b", (dot.cast("double") / F.sqrt(F.col("na") * F.col("nb"))).alias("cosine")
     )
-    na = sq.select(F.col(doc_col).alias("a"), F.col("nsq").alias("na"))
-    nb = sq.select(F.col(doc_col).alias("b"), F.col("nsq").alias("nb"))
-    scored = dots.join(na, "a").join(nb, "b")
-    cosine = F.col("dot") / F.sqrt(F.col("na").cast("double") * F.col("nb").cast("double"))
-    return scored.select("a", "b", cosine.alias("cosine")).where(F.col("cosine") >= threshold)
+    return scored.where(F.col("cosine") >= threshold)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.text import squeeze_space, trim_space, word_spans
+from wordmill.session import ensure_checkpoint_dir
 
 NOUN_TAGS = ("NNG", "NNP")
 UNKNOWN_TAG = "NA"
@@ -211,12 +212,17 @@ def tag_pages(
     text_col: str = "page_text",
     key: str = "crawl_no",
     carry: tuple[str, ...] = (),
+    materialize: bool = True,
 ) -> DataFrame:
     """Token rows ``(key, *carry, wpos, sub, morph, pos, begin, end)``, without ``idx``.
 
     ``(wpos, sub)`` orders a page's tokens; use :func:`with_token_index`
     for consecutive positions.  Pages with null or empty text give no rows.
     ``carry`` names page columns passed through to every token.
+
+    With ``materialize`` the word occurrences are checkpointed once to the
+    shared checkpoint folder: several branches of the plan read them, and
+    re-running the normalisation UDF for each would cost more than one write.
     """
     keys = [key, *carry]
     dictionary = tagging_dictionary(lexicon, user_dictionary)
@@ -227,6 +233,9 @@ def tag_pages(
         phrases = user_terms(user_dictionary).where(F.col("n_words") > 1)
         sizes = tuple(sorted(r["n_words"] for r in phrases.select("n_words").distinct().collect()))
     occ = word_occurrences(pages.select(*keys, text_col), text_col, keys, sizes)
+    if materialize:
+        ensure_checkpoint_dir(pages.sparkSession)
+        occ = occ.checkpoint(eager=True)
     phrase_tokens = None
     if sizes:
         spans = _phrase_spans(occ, phrases, keys, sizes)
