@@ -71,6 +71,11 @@ def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(p).drop("user", "item")
 
 
+def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Inner join of rating rows with per-pair predictions on (user_id, movie_id)."""
+    return ratings.join(predictions.select("user_id", "movie_id", "prediction"), ["user_id", "movie_id"])
+
+
 def _ranked(recs: DataFrame, id_col: str, other: str, out_id: str, out_other: str) -> DataFrame:
     ordered = F.sort_array(
         F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r[other].alias("o"), r["rating"].alias("s")))

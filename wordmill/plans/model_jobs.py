@@ -71,6 +71,8 @@ def page_vector_clusters(
 def _noun_counts(spark, data_dir, vocab_size: int = 1 << 18):
     pages = crawl(spark, data_dir)
     nouns = page_token_arrays(pages.select("crawl_no"), page_noun_tokens(spark, data_dir), F.col("morph"))
+    # a page without nouns has no topic mixture; it is left out of fit and output
+    nouns = nouns.where(F.size("values") > 0)
     cv = CountVectorizer(inputCol="values", outputCol="features", vocabSize=vocab_size).fit(nouns)
     counts = cv.transform(nouns).select("crawl_no", "features")
     vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
@@ -121,9 +123,12 @@ def feed_word_vector_model(
     seed_no: int = 9,
     seed: int = 1,
     model_path: str | None = None,
+    num_partitions: int = 1,
 ) -> DataFrame:
     """Train word vectors on one feed's morphemes, save, reload, list the vocabulary."""
-    model = emb.word2vec_train(_feed_sentences(spark, data_dir, seed_no), "values", seed=seed)
+    model = emb.word2vec_train(
+        _feed_sentences(spark, data_dir, seed_no), "values", seed=seed, num_partitions=num_partitions
+    )
     path = model_path or work_dir(spark, "word2vec")
     model.save(path)
     reloaded = Word2VecModel.load(path)
@@ -239,5 +244,6 @@ def movie_factor_training_mse(
     )
     if differ.limit(1).count():
         raise RuntimeError("reloaded model predicts differently")
-    pred = rec.predict_pairs(model, ratings)
+    # each rating row meets the prediction for its (user, movie) pair
+    pred = rec.join_predictions(ratings, a)
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(rec.squared_error(pred)).alias("mse"))

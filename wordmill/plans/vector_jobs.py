@@ -12,6 +12,7 @@ from wordmill.operators import similarity as sim
 from wordmill.operators import topics
 from wordmill.operators.clustering import silhouette
 from wordmill.session import work_dir
+from wordmill.sources.jdbc import jdbc_append
 from wordmill.sources.tables import read_table
 
 
@@ -75,10 +76,14 @@ def topic_term_lexicon(
     grp_ts: int | None = None,
     lexicon_path: str | None = None,
     strict: bool = False,
+    jdbc_url: str | None = None,
+    jdbc_table: str = "TOPIC_LEXICON",
 ) -> DataFrame:
     """Gaussian-weighted neighbours of every topic, appended in one write under one stamp.
 
-    With ``strict`` an unknown topic fails the job before anything is written.
+    The lexicon goes to a parquet folder, or with ``jdbc_url`` to a
+    relational table.  With ``strict`` an unknown topic fails the job before
+    anything is written.
     """
     v = vectors(spark, data_dir)
     tw = topic_words(spark, data_dir)
@@ -89,7 +94,16 @@ def topic_term_lexicon(
     chunks = sim.query_set(v, tw, "topic")
     stamp = grp_ts if grp_ts is not None else int(time.time() * 1000)
     lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, chunks), n), stamp)
-    lex.write.mode("append").parquet(lexicon_path or work_dir(spark, "topic_lexicon"))
+    if jdbc_url:
+        out = lex.select(
+            F.col("base_term").alias("BASE_TERM"),
+            F.col("comp_term").alias("COMP_TERM"),
+            F.col("dist_val").alias("DIST_VAL"),
+            F.col("grp_ts").alias("GRP_TS"),
+        )
+        jdbc_append(out, jdbc_url, jdbc_table)
+    else:
+        lex.write.mode("append").parquet(lexicon_path or work_dir(spark, "topic_lexicon"))
     return lex
 
 

@@ -34,3 +34,12 @@ def table_stream(
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def line_stream(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:
+    """A stream of text lines (``value``) from any line source, such as a socket
+    (``host``, ``port``) or a folder of text files (``path``)."""
+    reader = spark.readStream.format(fmt)
+    path = options.pop("path", None)
+    reader = reader.options(**options)
+    return reader.load(path) if path is not None else reader.load()

@@ -44,7 +44,10 @@ def stream_term_points(
     ).select("crawl_no", "seed_no", "page_text", bucket_time(F.col("reg_date"), bucket).alias("btime"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        toks = noun_tokens(tag_pages(batch, lexicon, user_dictionary, carry=("seed_no", "btime")))
+        # micro-batches are small: re-reading them beats leaving a checkpoint per batch
+        toks = noun_tokens(
+            tag_pages(batch, lexicon, user_dictionary, carry=("seed_no", "btime"), materialize=False)
+        )
         counts = toks.groupBy("btime", "seed_no", "morph").agg(F.count(F.lit(1)).alias("n"))
         points = counts_to_points(
             counts,
