@@ -224,6 +224,10 @@ def bag_cosine_join(
     rb = resid.select(F.col(doc_col).alias("b"), F.col("r").alias("rb"))
     bound = F.col("part") + F.greatest("ra", "rb")
     survivors = cands.join(ra, "a").join(rb, "b").where(bound >= threshold - 1e-9).select("a", "b")
+    # scoring is CPU-heavy per row: keep it on every shuffle partition instead of
+    # letting adaptive execution coalesce the (byte-small) pair table
+    n = int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    survivors = survivors.repartition(n, "a")
 
     packed = tf.groupBy(doc_col).agg(
         F.map_from_entries(F.collect_list(F.struct(term_col, F.col("tf").cast("long")))).alias("m"),

@@ -126,6 +126,19 @@ def _max_len(dictionary: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer partitions.
+
+    Word finding is CPU-bound Python work; a small table stored in a few
+    row groups would otherwise run on a few cores.  Large inputs already
+    have more splits than slots and are left as they are (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def word_occurrences(
     pages: DataFrame, text_col: str, keys: list[str], gram_sizes: tuple[int, ...] = ()
 ) -> DataFrame:
@@ -134,6 +147,7 @@ def word_occurrences(
     ``g<n>`` is the n words starting here joined by a space and ``e<n>`` the
     end offset of the n-th of them (null near the end of the page).
     """
+    pages = spread(pages)
     spans = pages.select(*keys, word_spans(F.col(text_col)).alias("w"))
     if gram_sizes:
         # n-grams from shifted copies of the word array: linear in page length
