@@ -42,3 +42,12 @@ def test_kmeans_words_nearest_centre(spark, sf01):
         d = [sum((float(x) - c) ** 2 for x, c in zip(r.vector, cen)) for cen in cs]
         assert d[r.cluster] <= min(d) + 1e-6
     assert sil.first().cnt == result.assignments.count()
+
+
+def test_cluster_reports(spark, sf01):
+    rep = model_jobs.kmeans_word_centres(spark, sf01).collect()
+    assert sorted(r.cluster for r in rep) == [0, 1]
+    assert sum(r.size for r in rep) == spark.read.parquet(f"{sf01}/word_vectors.parquet").count()
+    assert len({r.silhouette for r in rep}) == 1 and -1 <= rep[0].silhouette <= 1
+    pages = model_jobs.page_vector_centres(spark, sf01).collect()
+    assert sum(r.size for r in pages) == spark.read.parquet(f"{sf01}/crawl_pages.parquet").count()

@@ -19,7 +19,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 MODULES = ["crawl_jobs", "text_jobs", "term_jobs", "trend_jobs", "vector_jobs", "model_jobs", "stream_jobs"]
-REPORTS = {"kmeans_word_clusters": "kmeans_word_report", "page_vector_clusters": "page_vector_report"}
+REPORTS = {"kmeans_word_clusters": "kmeans_word_centres", "page_vector_clusters": "page_vector_centres"}
 
 
 def find_job(name: str):
@@ -74,9 +74,7 @@ def main(argv=None) -> None:
         kwargs[name] = parse_value(sig.parameters[name].default, text)
     spark = SparkSession.builder.appName(f"wordmill-{args.job}").getOrCreate()
     if args.job in REPORTS:
-        _, centres, sil = getattr(mod, REPORTS[args.job])(spark, args.data_dir, **kwargs)
-        centres.show(truncate=False)
-        sil.show()
+        getattr(mod, REPORTS[args.job])(spark, args.data_dir, **kwargs).show(truncate=80)
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

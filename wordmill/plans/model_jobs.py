@@ -39,6 +39,13 @@ def kmeans_word_report(spark: SparkSession, data_dir: str, k: int = 2, seed: int
     return result, result.centres(), cl.silhouette(result.assignments, "vector", "cluster")
 
 
+def kmeans_word_centres(
+    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
+) -> DataFrame:
+    """The k centres of the word-vector k-means, their sizes and the mean silhouette."""
+    return cl.cluster_report(cl.kmeans_fit(vectors(spark, data_dir), "word", "vector", k, seed, max_iter, tol))
+
+
 def _page_vectors(spark, data_dir):
     v = vectors(spark, data_dir)
     dim = v.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -57,6 +64,15 @@ def page_vector_report(spark: SparkSession, data_dir: str, k: int = 2, seed: int
     return result, result.centres(), cl.silhouette(result.assignments, "vector", "cluster")
 
 
+def page_vector_centres(
+    spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
+) -> DataFrame:
+    """The k centres of the page-vector k-means, their sizes and the mean silhouette."""
+    return cl.cluster_report(
+        cl.kmeans_fit(_page_vectors(spark, data_dir), "crawl_no", "vector", k, seed, max_iter, tol)
+    )
+
+
 def page_vector_clusters(
     spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> DataFrame:

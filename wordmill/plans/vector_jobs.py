@@ -102,9 +102,11 @@ def topic_term_lexicon(
             F.col("grp_ts").alias("GRP_TS"),
         )
         jdbc_append(out, jdbc_url, jdbc_table)
-    else:
-        lex.write.mode("append").parquet(lexicon_path or work_dir(spark, "topic_lexicon"))
-    return lex
+        return lex
+    path = lexicon_path or work_dir(spark, "topic_lexicon")
+    lex.write.mode("append").parquet(path)
+    # this run, read back from the one write rather than computed again
+    return spark.read.parquet(path).where(F.col("grp_ts") == stamp).select(*lex.columns)
 
 
 def word_neighbour_weights(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
