@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.vectors import as_doubles, cosine_from, dot, norm, squared_distance
+from wordmill.session import ensure_checkpoint_dir
 
 QUERY_CHUNK = 2048
 
@@ -177,7 +178,7 @@ def euclidean_to_queries(neighbours: DataFrame, vectors: DataFrame, chunks) -> D
 
 
 def bag_cosine_join(
-    tf: DataFrame, doc_col: str, term_col: str, threshold: float = 0.9
+    tf: DataFrame, doc_col: str, term_col: str, threshold: float = 0.9, head_terms: int = 64
 ) -> DataFrame:
     """Exact ``(a, b, cosine)`` for all document pairs a < b with cosine >= threshold.
 
@@ -190,13 +191,19 @@ def bag_cosine_join(
     2. Candidates are pairs sharing a prefix term.  Shared prefix terms give
        a partial dot product ``part``; every other shared term lies in the
        suffix of the document whose prefix ends first, so
-       ``cosine <= part + max(r_a, r_b)``, and pairs below the threshold are
-       dropped without being scored.
-    3. Survivors are scored exactly from per-document count maps merged
-       with ``map_zip_with`` (linear in the two bags, no exploded rows).
+       ``cosine <= part + max(r_a, r_b)``.
+    3. The ``head_terms`` most frequent terms form a short dense vector per
+       document: ``cosine <= head_a . head_b + |rest_a| |rest_b|``, which
+       separates pages whose frequent words are spread differently.
+    4. Pairs passing both bounds are scored exactly from per-document count
+       maps merged with ``map_zip_with`` (linear in the two bags).
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must lie in (0, 1]")
+    spark = tf.sparkSession
+    ensure_checkpoint_dir(spark)
+    # several branches read the counts: compute them once
+    tf = tf.select(doc_col, term_col, F.col("tf").cast("long").alias("tf")).checkpoint(eager=True)
     t2 = threshold * threshold - 1e-9
     df = tf.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
     sq = tf.groupBy(doc_col).agg(F.sum(F.col("tf") * F.col("tf")).alias("nsq"))
@@ -226,20 +233,37 @@ def bag_cosine_join(
     survivors = cands.join(ra, "a").join(rb, "b").where(bound >= threshold - 1e-9).select("a", "b")
     # scoring is CPU-heavy per row: keep it on every shuffle partition instead of
     # letting adaptive execution coalesce the (byte-small) pair table
-    n = int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     survivors = survivors.repartition(n, "a")
 
-    packed = tf.groupBy(doc_col).agg(
-        F.map_from_entries(F.collect_list(F.struct(term_col, F.col("tf").cast("long")))).alias("m"),
-        F.sum(F.col("tf") * F.col("tf")).cast("double").alias("nsq"),
+    head = [r[term_col] for r in df.orderBy(F.col("df").desc(), F.col(term_col)).limit(head_terms).collect()]
+    weight = F.sqrt(F.col("tf") * F.col("tf") / F.col("nsq"))
+    head_vec = F.array(
+        *[F.coalesce(F.max(F.when(F.col(term_col) == F.lit(h), weight)), F.lit(0.0)) for h in head]
+    ) if head else F.array().cast("array<double>")
+    head_mass = F.coalesce(F.sum(F.when(F.col(term_col).isin(head), weight * weight)), F.lit(0.0)) if head else F.lit(0.0)
+    packed = tf.join(sq, doc_col).groupBy(doc_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(term_col, "tf"))).alias("m"),
+        F.first("nsq").cast("double").alias("nsq"),
+        head_vec.alias("h"),
+        head_mass.alias("hm"),
     )
-    ma = packed.select(F.col(doc_col).alias("a"), F.col("m").alias("ma"), F.col("nsq").alias("na"))
-    mb = packed.select(F.col(doc_col).alias("b"), F.col("m").alias("mb"), F.col("nsq").alias("nb"))
+    side_a = packed.select(
+        F.col(doc_col).alias("a"), F.col("m").alias("ma"), F.col("nsq").alias("na"),
+        F.col("h").alias("ha"), F.col("hm").alias("hma"),
+    )
+    side_b = packed.select(
+        F.col(doc_col).alias("b"), F.col("m").alias("mb"), F.col("nsq").alias("nb"),
+        F.col("h").alias("hb"), F.col("hm").alias("hmb"),
+    )
+    head_dot = F.aggregate(F.zip_with("ha", "hb", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+    rest = F.sqrt(F.greatest(1.0 - F.col("hma"), F.lit(0.0))) * F.sqrt(F.greatest(1.0 - F.col("hmb"), F.lit(0.0)))
+    pairs = survivors.join(side_a, "a").join(side_b, "b").where(head_dot + rest >= threshold - 1e-9)
     products = F.map_zip_with(
         "ma", "mb", lambda k, x, y: F.coalesce(x, F.lit(0)) * F.coalesce(y, F.lit(0))
     )
     dot = F.aggregate(F.map_values(products), F.lit(0).cast("long"), lambda acc, v: acc + v)
-    scored = survivors.join(ma, "a").join(mb, "b").select(
+    scored = pairs.select(
         "a", "b", (dot.cast("double") / F.sqrt(F.col("na") * F.col("nb"))).alias("cosine")
     )
     return scored.where(F.col("cosine") >= threshold)
