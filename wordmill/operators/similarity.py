@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.vectors import as_doubles, cosine_from, dot, norm, squared_distance
+from wordmill.operators.parallel import spread
 from wordmill.session import ensure_checkpoint_dir
 
 QUERY_CHUNK = 2048
@@ -44,7 +45,7 @@ def query_set(
         .select(id_col, as_doubles(F.col("vector")).alias("v"), norm(F.col("vector")).alias("n"))
         .orderBy(id_col)
     )
-    rows = [(r[id_col], list(r["v"]), float(r["n"])) for r in q.toLocalIterator()]
+    rows = [(r[id_col], list(r["v"]), float(r["n"])) for r in q.collect()]
     return [rows[i : i + QUERY_CHUNK] for i in range(0, len(rows), QUERY_CHUNK)] or [[]]
 
 
@@ -68,6 +69,7 @@ def score_against_queries(
     vectors: DataFrame, chunks, id_col: str = "word", vec_col: str = "vector"
 ) -> DataFrame:
     """``(base_term, word, dot, cosine)`` for every query and every vector row."""
+    vectors = spread(vectors)
     out = None
     for chunk in chunks:
         qs = query_literal(chunk)
@@ -127,6 +129,7 @@ def nearest_centres(vectors: DataFrame, chunks, id_col: str = "word") -> DataFra
 
     Centres are numbered across chunks in the sorted order of their ids.
     """
+    vectors = spread(vectors)
     best = None
     offset = 0
     for chunk in chunks:

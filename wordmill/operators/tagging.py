@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.text import squeeze_space, trim_space, word_spans
+from wordmill.operators.parallel import spread
 from wordmill.session import ensure_checkpoint_dir
 
 NOUN_TAGS = ("NNG", "NNP")
@@ -126,19 +127,6 @@ def _max_len(dictionary: DataFrame) -> int:
     return int(row["m"] or 0)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer partitions.
-
-    Word finding is CPU-bound Python work; a small table stored in a few
-    row groups would otherwise run on a few cores.  Large inputs already
-    have more splits than slots and are left as they are (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def word_occurrences(
     pages: DataFrame, text_col: str, keys: list[str], gram_sizes: tuple[int, ...] = ()
 ) -> DataFrame:

@@ -70,7 +70,7 @@ def abbreviated_page_text(spark: SparkSession, data_dir: str, max_len: int = 30)
     return crawl(spark, data_dir).select("crawl_no", abbreviate(F.col("page_text"), max_len).alias("label"))
 
 
-# Reference SQL (DuckDB, tables registered as views) stating what each job returns
+# Expected results as DuckDB SQL (tables registered as views) stating what each job returns
 # with its default parameters; the tests compare the jobs with it.
 
 SUCCESSFUL_PAGES_SINCE_SQL = """

@@ -155,7 +155,7 @@ def points_upsert(
     return read_points(spark, path)
 
 
-# Reference SQL (DuckDB, tables registered as views) for the default parameters:
+# Expected results as DuckDB SQL (tables registered as views) for the default parameters:
 # now = 2026-10-01T00:00:00Z; the tests compare the jobs with it.
 
 _NOW = "TIMESTAMPTZ '2026-10-01 00:00:00+00'"

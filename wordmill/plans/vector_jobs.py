@@ -129,7 +129,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette(assigned, "vector", "cluster")
 
 
-# Reference SQL (DuckDB, tables registered as views) for the default parameters;
+# Expected results as DuckDB SQL (tables registered as views) for the default parameters;
 # the tests compare the jobs with it.
 
 _VECTORS = """
