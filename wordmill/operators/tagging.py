@@ -9,7 +9,9 @@ to right over whole words.
 
 Plan shape, chosen for very large crawls:
 
-* word finding is one Arrow-batched UDF per page (Spark SQL has no NFKC);
+* word finding is one Arrow-batched UDF per page (Spark SQL has no NFKC),
+  run once: small inputs are first spread over all task slots, and the
+  occurrence table is checkpointed because several branches read it;
 * prefix matching runs on the *distinct* words only, so the shuffle is
   vocabulary-sized and partially aggregated before it; the dictionary side
   is small and is broadcast by the planner when its size allows;
