@@ -13,6 +13,8 @@ def test_feed_filters_are_pushed_and_top_k_bounded(spark, sf01):
     plan = _plan(crawl_jobs.newest_since_batch(spark, sf01))
     assert "TakeOrderedAndProject(limit=100" in plan
     assert "PushedFilters: [IsNotNull(seed_no), IsNotNull(status), IsNotNull(crawl_no), EqualTo(seed_no,9), EqualTo(status,SUCC)" in plan
+    # the text is read only where the key can reach the newest n rows
+    assert "GreaterThanOrEqual(crawl_no," in plan
     assert "url" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 

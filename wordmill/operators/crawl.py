@@ -26,6 +26,22 @@ def is_success() -> F.Column:
     return F.col("status") == F.lit(SUCCESS)
 
 
+def newest(df: DataFrame, n: int, key: str = "crawl_no") -> DataFrame:
+    """The n rows of ``df`` with the largest (unique) ``key``, newest first.
+
+    Two passes: the n-th largest key is found from the key column alone, then
+    rows are read with ``key >= kth``, a filter parquet statistics use to skip
+    row groups, so wide columns such as page text are read for about n rows
+    instead of the whole feed.
+    """
+    if n <= 0:
+        return df.limit(0)
+    kth = df.select(key).orderBy(F.col(key).desc()).limit(n).agg(F.min(key)).first()[0]
+    if kth is None:
+        return df.limit(0)
+    return df.where(F.col(key) >= F.lit(kth)).orderBy(F.col(key).desc()).limit(n)
+
+
 def feed_select(crawl: DataFrame, seed_no: int, cols: list[str]) -> DataFrame:
     """Chosen columns of one feed's pages, whatever their status."""
     return crawl.where(F.col("seed_no") == seed_no).select(*cols)
@@ -48,7 +64,7 @@ def latest_pages(
     feed = crawl.where(F.col("seed_no") == seed_no)
     if n is not None:
         # bounded: only offset + n rows ever leave the scan tasks
-        top = feed.orderBy(F.col("crawl_no").desc()).limit(offset + n)
+        top = newest(feed, offset + n)
         ranked = top.withColumn(
             "rank", F.row_number().over(Window.orderBy(F.col("crawl_no").desc())).cast("int")
         )
@@ -71,22 +87,13 @@ def latest_successful(
     """The n newest successful rows of a feed: ``(crawl_no, text)``."""
     if col not in ("anchor_text", "page_text"):
         raise ValueError("col must be anchor_text or page_text")
-    return (
-        crawl.where((F.col("seed_no") == seed_no) & is_success())
-        .orderBy(F.col("crawl_no").desc())
-        .limit(n)
-        .select("crawl_no", F.col(col).alias("text"))
-    )
+    feed = crawl.where((F.col("seed_no") == seed_no) & is_success())
+    return newest(feed, n).select("crawl_no", F.col(col).alias("text"))
 
 
 def newest_since(crawl: DataFrame, seed_no: int, after: int = 0, n: int = 100) -> DataFrame:
     """One poll of a feed reader: the newest n successful texts above ``after``."""
-    return (
-        successful_since(crawl, seed_no, after)
-        .orderBy(F.col("crawl_no").desc())
-        .limit(n)
-        .select("crawl_no", "page_text")
-    )
+    return newest(successful_since(crawl, seed_no, after), n).select("crawl_no", "page_text")
 
 
 def high_water_mark(crawl: DataFrame) -> DataFrame:
