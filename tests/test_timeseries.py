@@ -51,3 +51,18 @@ def test_top_terms_ties_and_threshold(spark):
     rows = [(timedelta(minutes=1), "1", "b", 5), (timedelta(minutes=1), "2", "a", 5), (timedelta(minutes=1), None, "a", 5), (timedelta(minutes=1), "1", "c", 1)]
     got = [(r.term, r.seed_id, r["count"]) for r in ts.top_terms(_points(spark, rows), 3, threshold=1).collect()]
     assert got == [("a", None, 5), ("a", "2", 5), ("b", "1", 5)]
+
+
+def test_trend_lift_ranks_rising_terms(spark):
+    rows = [
+        (timedelta(minutes=30), "1", "up", 9),  # latest hour
+        (timedelta(hours=2, minutes=30), "1", "up", 1),
+        (timedelta(minutes=30), "1", "flat", 2),
+        (timedelta(hours=1, minutes=30), "1", "flat", 2),
+        (timedelta(hours=2, minutes=30), "1", "flat", 2),
+    ]
+    p = ts.ts_range(_points(spark, rows), NOW, timedelta(hours=3))
+    grid = ts.ts_window_grid(p, timedelta(hours=1), NOW, timedelta(hours=3))
+    got = {r.term: (r.rank, r.last, round(r.mean, 6), round(r.lift, 6)) for r in ts.trend_lift(grid, 5).collect()}
+    # up: earlier windows 1, 0 -> mean 0.5, sd 0.5; flat: 2, 2 -> mean 2, sd 0
+    assert got == {"up": (1, 9.0, 0.5, round(8.5 / 1.5, 6)), "flat": (2, 2.0, 2.0, 0.0)}

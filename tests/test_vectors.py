@@ -64,3 +64,15 @@ def test_kmeans_and_silhouette_example(spark):
     assert round(s.silhouette, 6) == 0.999753 and s.cnt == 6
     single = silhouette(result.assignments.withColumn("cluster", F.lit(0)), "vector", "cluster").first()
     assert single.silhouette is None
+
+
+def test_page_topic_scores(spark):
+    tf = spark.createDataFrame(
+        [(1, "a", 2), (1, "x", 1), (1, "z", 1), (2, "b", 1), (3, "q", 5)], "crawl_no long, term string, tf long"
+    )
+    lex = spark.createDataFrame(
+        [("a", "x", 0.5), ("a", "y", None), ("b", "z", 0.8), ("b", "x", 0.1)],
+        "base_term string, comp_term string, dist_val double",
+    )
+    got = [(r.crawl_no, r.rank, r.topic, round(r.score, 6)) for r in topics.page_topic_scores(tf, lex).orderBy("crawl_no", "rank").collect()]
+    assert got == [(1, 1, "a", 0.625), (1, 2, "b", 0.225), (2, 1, "b", 1.0)]

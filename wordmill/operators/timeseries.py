@@ -165,3 +165,35 @@ def ts_head(points: DataFrame, n: int = 20) -> DataFrame:
     """First n points in series order (seed_id, term, time, field, value; nulls first)."""
     order = [F.col(c).asc_nulls_first() for c in ("seed_id", "term", "time", "field", "value")]
     return points.orderBy(*order).limit(n)
+
+
+def trend_lift(windows: DataFrame, n: int = 10, keys: list[str] = SERIES_KEYS, by: str = "seed_id") -> DataFrame:
+    """Rank series by how far their latest window rises above their history.
+
+    ``windows`` is a window grid (every window of the range, empty ones null).
+    Per series: ``last`` is the value of the latest window, ``mean`` and ``sd``
+    the population mean and standard deviation of the earlier windows (empty
+    windows count as 0), and ``lift = (last - mean) / (sd + 1)``.  The n series
+    with the largest lift per ``by`` value are kept (ties by term).
+    """
+    v = F.coalesce(F.col("value").cast("double"), F.lit(0.0))
+    per = windows.groupBy(*keys).agg(
+        F.max_by(v, F.col("time")).alias("last"),
+        F.sum(v).alias("sv"),
+        F.sum(v * v).alias("sv2"),
+        F.count(F.lit(1)).alias("k"),
+    )
+    prev = F.col("k") - 1
+    mean = F.when(prev > 0, (F.col("sv") - F.col("last")) / prev).otherwise(F.lit(0.0))
+    var = F.when(
+        prev > 0, (F.col("sv2") - F.col("last") * F.col("last")) / prev - mean * mean
+    ).otherwise(F.lit(0.0))
+    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    scored = per.select(
+        *keys,
+        F.col("last").alias("last"),
+        mean.alias("mean"),
+        ((F.col("last") - mean) / (sd + 1.0)).alias("lift"),
+    )
+    w = Window.partitionBy(by).orderBy(F.col("lift").desc(), F.col("term").asc_nulls_first())
+    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)

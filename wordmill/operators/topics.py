@@ -49,3 +49,35 @@ def distance_stats(neighbours: DataFrame) -> DataFrame:
         F.var_samp(r).alias("var_r"),
         F.stddev_samp(r).alias("std_r"),
     )
+
+
+def page_topic_scores(
+    tf: DataFrame, lexicon: DataFrame, doc_col: str = "crawl_no", term_col: str = "term", n: int = 3
+) -> DataFrame:
+    """Score documents against topic lexicons: ``(doc, rank, topic, score)``.
+
+    ``tf`` is ``(doc, term, tf)``; ``lexicon`` is ``(base_term, comp_term,
+    dist_val)``, to which each topic word itself is added with weight 1.
+    score = sum of tf x weight over the document's terms, divided by its total
+    term count.  The n best topics per document (ties by topic) are kept;
+    documents matching no lexicon term give no rows.  The lexicon is bounded
+    (topics x neighbours), so it is broadcast.
+    """
+    weights = lexicon.where(F.col("dist_val").isNotNull()).select(
+        F.col("base_term").alias("topic"), F.col("comp_term").alias(term_col), F.col("dist_val").alias("w")
+    )
+    selves = lexicon.select(F.col("base_term").alias("topic")).distinct().select(
+        "topic", F.col("topic").alias(term_col), F.lit(1.0).alias("w")
+    )
+    weights = weights.unionByName(selves)
+    totals = tf.groupBy(doc_col).agg(F.sum("tf").alias("total"))
+    scored = (
+        tf.join(F.broadcast(weights), term_col)
+        .groupBy(doc_col, "topic")
+        .agg(F.sum(F.col("tf") * F.col("w")).alias("s"))
+        .join(totals, doc_col)
+        .select(doc_col, "topic", (F.col("s") / F.col("total")).alias("score"))
+    )
+    w = Window.partitionBy(doc_col).orderBy(F.col("score").desc(), F.col("topic").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select(doc_col, "rank", "topic", "score")

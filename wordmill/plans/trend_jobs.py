@@ -131,6 +131,20 @@ def first_points_head(spark: SparkSession, data_dir: str, term: str | None = Non
     return ts.ts_head(p, n).select(*POINT_COLUMNS)
 
 
+def term_trend_lift(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    lookback: timedelta = timedelta(hours=24),
+    every: timedelta = timedelta(hours=1),
+    n: int = 10,
+) -> DataFrame:
+    """Per feed, the terms whose latest window rises most above their earlier windows."""
+    p = ts.ts_filter(ts.ts_range(points(spark, data_dir), now, lookback), "term_tf", "tf")
+    grid = ts.ts_window_grid(p.where(F.col("term").isNotNull()), every, now, lookback, "sum")
+    return ts.trend_lift(grid, n).select("seed_id", "rank", "term", "last", "mean", "lift")
+
+
 def points_line_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Term points as line-protocol text, written as text files."""
     p = points(spark, data_dir)

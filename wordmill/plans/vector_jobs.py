@@ -109,6 +109,20 @@ def topic_term_lexicon(
     return spark.read.parquet(path).where(F.col("grp_ts") == stamp).select(*lex.columns)
 
 
+def page_topic_scores(
+    spark: SparkSession, data_dir: str, n_neighbours: int = 200, n: int = 3
+) -> DataFrame:
+    """Each page's n best topics by its nouns weighted with the topic lexicons."""
+    from wordmill.operators.terms import term_frequency
+    from wordmill.plans.common import page_noun_tokens
+
+    v = vectors(spark, data_dir)
+    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, chunks), n_neighbours), 0)
+    toks = page_noun_tokens(spark, data_dir).select("crawl_no", F.col("morph").alias("term"))
+    return topics.page_topic_scores(term_frequency(toks, "crawl_no", "term"), lex, "crawl_no", "term", n)
+
+
 def word_neighbour_weights(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """Each topic's n nearest words, ranked and weighted with the population spread."""
     _, _, scored = _scored(spark, data_dir)
