@@ -100,3 +100,32 @@ def test_line_protocol_escapes_tags(spark):
         "term\\ tf,term=a\\ b\\,c\\=d tf=7i 1000000000",
         "m tf=1i 1000000000",
     ]
+
+
+def test_store_range_reads_only_needed_days(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from wordmill.sources.points import read_points_range, write_points
+
+    base = datetime(2026, 9, 1, tzinfo=timezone.utc)
+    rows = [(base + timedelta(hours=h), "term_tf", "1", "a", "tf", h) for h in range(0, 96, 5)]
+    path = _scratch() + "/store"
+    write_points(spark.createDataFrame(rows, POINTS_SCHEMA), path)
+    now = base + timedelta(days=2, hours=3)
+    got = read_points_range(spark, path, now, timedelta(hours=6))
+    assert sorted(r.value for r in got.collect()) == [h for h in range(0, 96, 5) if 45 <= h < 51]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2026-09-02" in plan
+
+
+def test_trend_jobs_read_a_points_store(spark, sf01):
+    from wordmill.plans import trend_jobs
+    from wordmill.sources.points import write_points
+
+    path = _scratch() + "/store"
+    write_points(trend_jobs.points(spark, sf01), path)
+    for job in (trend_jobs.top_terms_recent, trend_jobs.term_window_sums, trend_jobs.series_totals):
+        a = job(spark, sf01)
+        b = job(spark, sf01, store_path=path)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

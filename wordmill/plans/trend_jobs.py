@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from wordmill.operators import timeseries as ts
 from wordmill.session import work_dir
-from wordmill.sources.points import export_lines, line_protocol, read_points, upsert_points
+from wordmill.sources.points import (
+    export_lines,
+    line_protocol,
+    read_points,
+    read_points_range,
+    upsert_points,
+)
 from wordmill.sources.schemas import POINT_COLUMNS
 from wordmill.sources.tables import read_table
 
@@ -21,11 +27,23 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "term_points")
 
 
+def ranged(spark: SparkSession, data_dir: str, now, lookback, store_path: str | None = None) -> DataFrame:
+    """Points in ``[now - lookback, now)``: from the term_points table, or from a
+    day-partitioned points store (reading only the days in range) when given."""
+    if store_path:
+        return read_points_range(spark, store_path, now, lookback)
+    return ts.ts_range(points(spark, data_dir), now, lookback)
+
+
 def points_time_range(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, lookback: timedelta = timedelta(hours=6)
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    lookback: timedelta = timedelta(hours=6),
+    store_path: str | None = None,
 ) -> DataFrame:
     """Points in ``[now - lookback, now)``."""
-    return ts.ts_range(points(spark, data_dir), now, lookback)
+    return ranged(spark, data_dir, now, lookback, store_path)
 
 
 def points_tag_filter(
@@ -41,10 +59,14 @@ def points_tag_filter(
 
 
 def series_totals(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, lookback: timedelta = timedelta(hours=3)
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    lookback: timedelta = timedelta(hours=3),
+    store_path: str | None = None,
 ) -> DataFrame:
     """One total per series over the look-back range."""
-    return ts.series_sum(ts.ts_range(points(spark, data_dir), now, lookback))
+    return ts.series_sum(ranged(spark, data_dir, now, lookback, store_path))
 
 
 def series_totals_above(
@@ -53,15 +75,15 @@ def series_totals_above(
     now: datetime = NOW,
     lookback: timedelta = timedelta(hours=3),
     threshold: float = 500,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Term series whose total over the range is strictly above ``threshold``."""
-    p = ts.ts_filter(ts.ts_range(points(spark, data_dir), now, lookback), "term_tf", "tf")
+    p = ts.ts_filter(ranged(spark, data_dir, now, lookback, store_path), "term_tf", "tf")
     return ts.sum_above(ts.series_sum(p), threshold)
 
 
-def _term_points(spark, data_dir, now, lookback, term=None):
-    p = ts.ts_filter(ts.ts_range(points(spark, data_dir), now, lookback), "term_tf", None, {"term": term})
-    return p
+def _term_points(spark, data_dir, now, lookback, term=None, store_path=None):
+    return ts.ts_filter(ranged(spark, data_dir, now, lookback, store_path), "term_tf", None, {"term": term})
 
 
 def term_ten_minute_sums(
@@ -71,9 +93,10 @@ def term_ten_minute_sums(
     lookback: timedelta = timedelta(hours=10),
     every: timedelta = timedelta(minutes=10),
     term: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Ten-minute sums per series stamped with the (clipped) window end."""
-    return ts.ts_rebucket(_term_points(spark, data_dir, now, lookback, term), every, now)
+    return ts.ts_rebucket(_term_points(spark, data_dir, now, lookback, term, store_path), every, now)
 
 
 def term_peak_windows(
@@ -84,9 +107,10 @@ def term_peak_windows(
     every: timedelta = timedelta(minutes=10),
     term: str | None = None,
     n: int = 3,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Each series' n busiest windows; sorting and limiting are per series."""
-    sums = term_ten_minute_sums(spark, data_dir, now, lookback, every, term)
+    sums = term_ten_minute_sums(spark, data_dir, now, lookback, every, term, store_path)
     return ts.top_per_series(sums, n)
 
 
@@ -96,9 +120,11 @@ def term_window_sums(
     now: datetime = NOW,
     lookback: timedelta = timedelta(hours=6),
     every: timedelta = timedelta(hours=6),
+    store_path: str | None = None,
 ) -> DataFrame:
     """Sum per epoch-aligned window over the range; empty windows as null."""
-    return ts.ts_window_grid(_term_points(spark, data_dir, now, lookback), every, now, lookback, "sum")
+    p = _term_points(spark, data_dir, now, lookback, store_path=store_path)
+    return ts.ts_window_grid(p, every, now, lookback, "sum")
 
 
 def hourly_window_means(
@@ -107,9 +133,11 @@ def hourly_window_means(
     now: datetime = NOW,
     lookback: timedelta = timedelta(hours=12),
     every: timedelta = timedelta(hours=1),
+    store_path: str | None = None,
 ) -> DataFrame:
     """Mean per hourly window over the range; empty windows as null."""
-    return ts.ts_window_grid(_term_points(spark, data_dir, now, lookback), every, now, lookback, "mean")
+    p = _term_points(spark, data_dir, now, lookback, store_path=store_path)
+    return ts.ts_window_grid(p, every, now, lookback, "mean")
 
 
 def top_terms_recent(
@@ -119,9 +147,10 @@ def top_terms_recent(
     lookback: timedelta = timedelta(hours=3),
     threshold: float = 0,
     n: int = 10,
+    store_path: str | None = None,
 ) -> DataFrame:
     """The n largest (feed, term) totals over the range, above ``threshold``."""
-    p = ts.ts_filter(ts.ts_range(points(spark, data_dir), now, lookback), "term_tf", "tf")
+    p = ts.ts_filter(ranged(spark, data_dir, now, lookback, store_path), "term_tf", "tf")
     return ts.top_terms(p, n, threshold)
 
 
@@ -138,9 +167,10 @@ def term_trend_lift(
     lookback: timedelta = timedelta(hours=24),
     every: timedelta = timedelta(hours=1),
     n: int = 10,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Per feed, the terms whose latest window rises most above their earlier windows."""
-    p = ts.ts_filter(ts.ts_range(points(spark, data_dir), now, lookback), "term_tf", "tf")
+    p = ts.ts_filter(ranged(spark, data_dir, now, lookback, store_path), "term_tf", "tf")
     grid = ts.ts_window_grid(p.where(F.col("term").isNotNull()), every, now, lookback, "sum")
     return ts.trend_lift(grid, n).select("seed_id", "rank", "term", "last", "mean", "lift")
 

@@ -74,6 +74,27 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], POINTS_SCHEMA)
 
 
+def read_points_range(spark: SparkSession, path: str, now, lookback) -> DataFrame:
+    """Points of a store with ``now - lookback <= time < now``.
+
+    The range is also stated on the ``day`` partition column, so only the
+    day folders that can hold such points are listed and read.
+    """
+    from datetime import timedelta, timezone
+
+    schema = T.StructType([*POINTS_SCHEMA.fields, T.StructField("day", T.DateType())])
+    hi = now if now.tzinfo else now.replace(tzinfo=timezone.utc)
+    lo = hi - lookback
+    last_day = (hi - timedelta(microseconds=1)).astimezone(timezone.utc).date()
+    first_day = lo.astimezone(timezone.utc).date()
+    p = spark.read.schema(schema).parquet(path)
+    return (
+        p.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
+        .where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
+        .select(*POINT_COLUMNS)
+    )
+
+
 def upsert_points(spark: SparkSession, points: DataFrame, path: str) -> None:
     """Merge ``points`` into the store: one row per identity with the largest value.
 
