@@ -36,12 +36,15 @@ def test_lda_mixtures_sum_to_one(spark, sf01):
 
 
 def test_kmeans_words_nearest_centre(spark, sf01):
-    result, centres, sil = model_jobs.kmeans_word_report(spark, sf01, k=2, seed=1)
-    cs = [r.centre for r in centres.orderBy("cluster").collect()]
+    from wordmill.operators.clustering import kmeans_fit
+
+    result = kmeans_fit(spark.read.parquet(f"{sf01}/word_vectors.parquet"), "word", "vector", 2, 1)
+    cs = [r.centre for r in result.centres().orderBy("cluster").collect()]
     for r in result.assignments.collect():
         d = [sum((float(x) - c) ** 2 for x, c in zip(r.vector, cen)) for cen in cs]
         assert d[r.cluster] <= min(d) + 1e-6
-    assert sil.first().cnt == result.assignments.count()
+    same = model_jobs.kmeans_word_clusters(spark, sf01)
+    assert {(r.word, r.cluster) for r in same.collect()} == {(r.word, r.cluster) for r in result.assignments.collect()}
 
 
 def test_cluster_reports(spark, sf01):

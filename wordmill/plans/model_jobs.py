@@ -33,12 +33,6 @@ def kmeans_word_clusters(
     return result.assignments.select("word", "cluster")
 
 
-def kmeans_word_report(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1):
-    """Clusters, the k centres and the mean silhouette of a word-vector k-means."""
-    result = cl.kmeans_fit(vectors(spark, data_dir), "word", "vector", k, seed)
-    return result, result.centres(), cl.silhouette(result.assignments, "vector", "cluster")
-
-
 def kmeans_word_centres(
     spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> DataFrame:
@@ -58,12 +52,6 @@ def page_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _page_vectors(spark, data_dir)
 
 
-def page_vector_report(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1):
-    """Page clusters, the k centres and the mean silhouette of a page-vector k-means."""
-    result = cl.kmeans_fit(_page_vectors(spark, data_dir), "crawl_no", "vector", k, seed)
-    return result, result.centres(), cl.silhouette(result.assignments, "vector", "cluster")
-
-
 def page_vector_centres(
     spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> DataFrame:
