@@ -12,6 +12,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.session import ensure_checkpoint_dir
+
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -45,7 +47,12 @@ def split_sides(
 def als_fit(
     ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 1
 ) -> ALSModel:
-    """Explicit-feedback factorisation; unknown ids are dropped when scoring."""
+    """Explicit-feedback factorisation; unknown ids are dropped when scoring.
+
+    The factor lineage is checkpointed every 10 iterations into the session's
+    checkpoint folder, so a lost executor does not replay the whole fit.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
     data = ratings.select(
         F.col("user_id").cast("int").alias("user"),
         F.col("movie_id").cast("int").alias("item"),
