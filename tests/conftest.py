@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from datadirs import data_dir
 
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from datadirs import data_dir
 from wordmill.functions.hashing import term_bucket_value
 from wordmill.plans import model_jobs, term_jobs, text_jobs
 

@@ -41,7 +41,7 @@ def _rows(rows):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
-    from conftest import data_dir
+    from datadirs import data_dir
 
     d = data_dir(request.param)
     con = duckdb.connect()

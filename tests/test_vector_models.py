@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from datadirs import data_dir
 from wordmill.operators import recommend as rec
 from wordmill.plans import model_jobs, term_jobs, vector_jobs
 
