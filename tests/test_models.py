@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from wordmill.operators.embeddings import document_vectors
+from wordmill.operators.embeddings import document_vectors, training_tasks, word2vec_train
 from wordmill.plans import model_jobs, text_jobs
 
 
@@ -19,6 +19,26 @@ def test_word_vectors_vocabulary_and_repeatability(spark, sf01):
     assert again == rows
 
 
+def test_training_tasks_follow_token_count(spark):
+    sentences = spark.createDataFrame(
+        [(["a"] * 5,), (["b"] * 4,), ([],), (None,)], "values array<string>"
+    )
+    assert training_tasks(sentences, "values") == 1
+    assert training_tasks(sentences, "values", per_task=4) == 3
+    assert training_tasks(sentences, "values", per_task=9) == 1
+    assert training_tasks(sentences.where("false"), "values") == 1
+
+
+def test_word_vectors_spread_training_keeps_vocabulary(spark):
+    sentences = spark.createDataFrame(
+        [(["x", "y", "z", "x", "y"],)] * 40 + [(["rare"],)], "values array<string>"
+    )
+    one = word2vec_train(sentences, "values", min_count=8, seed=5)
+    four = word2vec_train(sentences, "values", min_count=8, seed=5, num_partitions=4)
+    words = {r.word for r in one.getVectors().collect()}
+    assert words == {r.word for r in four.getVectors().collect()} == {"x", "y", "z"}
+
+
 def test_document_vector_is_mean_over_all_tokens(spark):
     vectors = spark.createDataFrame([("a", [2.0, 4.0])], "word string, vector array<float>")
     tokens = spark.createDataFrame([(1, "a"), (1, "unknown"), (2, "a")], "crawl_no long, morph string")

@@ -127,9 +127,12 @@ def feed_word_vector_model(
     seed_no: int = 9,
     seed: int = 1,
     model_path: str | None = None,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Train word vectors on one feed's morphemes, save, reload, list the vocabulary."""
+    """Train word vectors on one feed's morphemes, save, reload, list the vocabulary.
+
+    Training tasks follow the feed's token count unless ``num_partitions`` is given.
+    """
     model = emb.word2vec_train(
         _feed_sentences(spark, data_dir, seed_no), "values", seed=seed, num_partitions=num_partitions
     )
