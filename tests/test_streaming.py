@@ -47,3 +47,20 @@ def test_stream_term_points_equal_batch_counts(spark, odd):
     toks = noun_tokens(tag_pages(pages, lex, ud, carry=("btime",)))
     exp = {(r.btime, r.morph): r["count"] for r in toks.groupBy("btime", "morph").count().collect()}
     assert got == exp and len(exp) > 0
+
+
+def test_line_stream_from_text_folder_counts_words_per_window(spark):
+    from wordmill.streaming.sources import line_stream
+    from wordmill.streaming.word_count import run_word_count
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ["a b  a", "", "B a", " c"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{d}/in")
+    stream = line_stream(spark, "text", path=f"{d}/in").withColumn(
+        "ts", F.lit("2024-01-01 00:00:07").cast("timestamp")
+    )
+    run_word_count(stream, f"{d}/out", f"{d}/cp").awaitTermination()
+    got = {(r.word, r["count"]) for r in spark.read.parquet(f"{d}/out").collect()}
+    assert got == {("a", 3), ("b", 1), ("B", 1), ("c", 1)}
+    starts = {str(r.window_start) for r in spark.read.parquet(f"{d}/out").collect()}
+    assert starts == {"2024-01-01 00:00:00"}

@@ -61,7 +61,7 @@ def latest_pages(
     crawl: DataFrame, seed_no: int, n: int | None = 100, offset: int = 0
 ) -> DataFrame:
     """A feed newest first, any status, with a 1-based ``rank`` and paging."""
-    feed = crawl.where(F.col("seed_no") == seed_no)
+    feed = feed_select(crawl, seed_no, crawl.columns)
     if n is not None:
         # bounded: only offset + n rows ever leave the scan tasks
         top = newest(feed, offset + n)
