@@ -91,6 +91,22 @@ def test_upsert_keeps_max_and_is_idempotent(spark):
     assert sorted((r.seed_id or "", r.value) for r in read_points(spark, path).collect()) == first
 
 
+def test_upsert_reads_and_rewrites_only_its_days(spark):
+    from datetime import datetime
+
+    from wordmill.sources.points import _store
+
+    d1, d2 = datetime(2026, 9, 1, 23, 59), datetime(2026, 9, 2, 0, 1)
+    path = _scratch() + "/store"
+    upsert_points(spark, spark.createDataFrame(
+        [(d1, "term_tf", "1", "a", "tf", 5), (d2, "term_tf", "1", "a", "tf", 7)], POINTS_SCHEMA), path)
+    upsert_points(spark, spark.createDataFrame([(d2, "term_tf", "1", "a", "tf", 9)], POINTS_SCHEMA), path)
+    got = sorted((r.time, r.value) for r in read_points(spark, path).collect())
+    assert got == [(d1, 5), (d2, 9)]
+    plan = _store(spark, path).where("day IN (DATE '2026-09-02')")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2026-09-02" in plan
+
+
 def test_line_protocol_escapes_tags(spark):
     from datetime import datetime, timezone
 

@@ -65,13 +65,23 @@ def append_points(points: DataFrame, path: str) -> None:
     _with_day(points).write.mode("append").partitionBy("day").parquet(path)
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Points of a store; an absent store reads as empty."""
+STORE_SCHEMA = T.StructType([*POINTS_SCHEMA.fields, T.StructField("day", T.DateType())])
+
+
+def _store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The store with its ``day`` partition column; None when it does not exist yet."""
     try:
-        schema = T.StructType([*POINTS_SCHEMA.fields, T.StructField("day", T.DateType())])
-        return spark.read.schema(schema).parquet(path).select(*POINT_COLUMNS)
+        return spark.read.schema(STORE_SCHEMA).parquet(path)
     except AnalysisException:
+        return None
+
+
+def read_points(spark: SparkSession, path: str) -> DataFrame:
+    """Points of a store; an absent store reads as empty."""
+    store = _store(spark, path)
+    if store is None:
         return spark.createDataFrame([], POINTS_SCHEMA)
+    return store.select(*POINT_COLUMNS)
 
 
 def read_points_range(spark: SparkSession, path: str, now, lookback) -> DataFrame:
@@ -82,12 +92,11 @@ def read_points_range(spark: SparkSession, path: str, now, lookback) -> DataFram
     """
     from datetime import timedelta, timezone
 
-    schema = T.StructType([*POINTS_SCHEMA.fields, T.StructField("day", T.DateType())])
     hi = now if now.tzinfo else now.replace(tzinfo=timezone.utc)
     lo = hi - lookback
     last_day = (hi - timedelta(microseconds=1)).astimezone(timezone.utc).date()
     first_day = lo.astimezone(timezone.utc).date()
-    p = spark.read.schema(schema).parquet(path)
+    p = spark.read.schema(STORE_SCHEMA).parquet(path)
     return (
         p.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
         .where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
@@ -98,16 +107,25 @@ def read_points_range(spark: SparkSession, path: str, now, lookback) -> DataFram
 def upsert_points(spark: SparkSession, points: DataFrame, path: str) -> None:
     """Merge ``points`` into the store: one row per identity with the largest value.
 
-    Only the days present in ``points`` are read and rewritten.  The merged
-    days are checkpointed first, which cuts their lineage to the files about
-    to be replaced.  Merging the same points again leaves the store unchanged.
+    Only the days present in ``points`` are read and rewritten: the days
+    (a calendar-bounded list, not data-sized) are stated on the store's
+    ``day`` partition column, so the scan lists and reads those folders
+    only.  The merged days are checkpointed first, which cuts their lineage
+    to the files about to be replaced.  Merging the same points again leaves
+    the store unchanged.
     """
     ensure_checkpoint_dir(spark)
-    days = _with_day(points).select("day").distinct()
-    current = _with_day(read_points(spark, path)).join(days, "day", "left_semi").drop("day")
+    days = [r["day"] for r in _with_day(points).select("day").distinct().collect()]
+    store = _store(spark, path)
+    parts = [points.select(*POINT_COLUMNS)]
+    if store is not None and days:
+        on_days = F.col("day").isin([d for d in days if d is not None])
+        if None in days:
+            on_days = on_days | F.col("day").isNull()
+        parts.append(store.where(on_days).select(*POINT_COLUMNS))
+    current = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
     merged = (
-        current.unionByName(points.select(*POINT_COLUMNS))
-        .groupBy(*IDENTITY)
+        current.groupBy(*IDENTITY)
         .agg(F.max("value").alias("value"))
         .select(*POINT_COLUMNS)
         .checkpoint(eager=True)
