@@ -57,6 +57,19 @@ def parse_value(default, text: str):
     return text
 
 
+def _typed_default(param: inspect.Parameter):
+    """The default, or for a None default a stand-in of the annotated type
+    (``int | None`` parses as an int), so values are parsed alike."""
+    if param.default is not None:
+        return param.default
+    note = str(param.annotation)
+    for kind, stand_in in (("datetime", datetime(1970, 1, 1)), ("timedelta", timedelta()),
+                           ("float", 0.0), ("int", 0), ("bool", False)):
+        if re.search(rf"\b{kind}\b", note):
+            return stand_in
+    return None
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="wordmill")
     ap.add_argument("job")
@@ -71,7 +84,8 @@ def main(argv=None) -> None:
         name, _, text = item.partition("=")
         if name not in sig.parameters:
             raise SystemExit(f"{args.job} has no parameter {name!r}")
-        kwargs[name] = parse_value(sig.parameters[name].default, text)
+        param = sig.parameters[name]
+        kwargs[name] = parse_value(_typed_default(param), text)
     spark = SparkSession.builder.appName(f"wordmill-{args.job}").getOrCreate()
     if args.job in REPORTS:
         getattr(mod, REPORTS[args.job])(spark, args.data_dir, **kwargs).show(truncate=80)
