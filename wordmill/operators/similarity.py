@@ -245,23 +245,26 @@ def bag_cosine_join(
         *[F.coalesce(F.max(F.when(F.col(term_col) == F.lit(h), weight)), F.lit(0.0)) for h in head]
     ) if head else F.array().cast("array<double>")
     head_mass = F.coalesce(F.sum(F.when(F.col(term_col).isin(head), weight * weight)), F.lit(0.0)) if head else F.lit(0.0)
-    packed = tf.join(sq, doc_col).groupBy(doc_col).agg(
+    # the head bound needs only the short head vectors; full count maps are
+    # joined afterwards, for the few pairs that pass it
+    norms = tf.join(sq, doc_col)
+    heads = norms.groupBy(doc_col).agg(head_vec.alias("h"), head_mass.alias("hm"))
+    head_a = heads.select(F.col(doc_col).alias("a"), F.col("h").alias("ha"), F.col("hm").alias("hma"))
+    head_b = heads.select(F.col(doc_col).alias("b"), F.col("h").alias("hb"), F.col("hm").alias("hmb"))
+    head_dot = F.aggregate(F.zip_with("ha", "hb", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+    rest = F.sqrt(F.greatest(1.0 - F.col("hma"), F.lit(0.0))) * F.sqrt(F.greatest(1.0 - F.col("hmb"), F.lit(0.0)))
+    bounded = (
+        survivors.join(head_a, "a").join(head_b, "b")
+        .where(head_dot + rest >= threshold - 1e-9)
+        .select("a", "b")
+    )
+    bags = norms.groupBy(doc_col).agg(
         F.map_from_entries(F.collect_list(F.struct(term_col, "tf"))).alias("m"),
         F.first("nsq").cast("double").alias("nsq"),
-        head_vec.alias("h"),
-        head_mass.alias("hm"),
-    )
-    side_a = packed.select(
-        F.col(doc_col).alias("a"), F.col("m").alias("ma"), F.col("nsq").alias("na"),
-        F.col("h").alias("ha"), F.col("hm").alias("hma"),
     )
-    side_b = packed.select(
-        F.col(doc_col).alias("b"), F.col("m").alias("mb"), F.col("nsq").alias("nb"),
-        F.col("h").alias("hb"), F.col("hm").alias("hmb"),
-    )
-    head_dot = F.aggregate(F.zip_with("ha", "hb", lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-    rest = F.sqrt(F.greatest(1.0 - F.col("hma"), F.lit(0.0))) * F.sqrt(F.greatest(1.0 - F.col("hmb"), F.lit(0.0)))
-    pairs = survivors.join(side_a, "a").join(side_b, "b").where(head_dot + rest >= threshold - 1e-9)
+    side_a = bags.select(F.col(doc_col).alias("a"), F.col("m").alias("ma"), F.col("nsq").alias("na"))
+    side_b = bags.select(F.col(doc_col).alias("b"), F.col("m").alias("mb"), F.col("nsq").alias("nb"))
+    pairs = bounded.join(side_a, "a").join(side_b, "b")
     products = F.map_zip_with(
         "ma", "mb", lambda k, x, y: F.coalesce(x, F.lit(0)) * F.coalesce(y, F.lit(0))
     )
