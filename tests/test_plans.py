@@ -30,3 +30,17 @@ def test_neighbours_use_partial_group_limit_without_joins(spark, sf01):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python"):
         assert banned not in plan
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from wordmill.operators.parallel import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 10), "k"))
+        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 10, limit=5), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -17,3 +18,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+# Rows a broadcast side may have; a dictionary of this many short terms is
+# tens of megabytes, well within executor memory.
+BROADCAST_ROW_LIMIT = 1 << 20
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when ``max_rows`` is within ``limit``.
+
+    ``max_rows`` is an upper bound on the rows of ``df`` that follows from how
+    it was built (a vocabulary size limit, topics times neighbours), so the
+    decision needs no extra pass over the data.  Beyond the limit the side is
+    left unmarked: the planner shuffles it, or broadcasts it anyway when its
+    measured size at run time allows.
+    """
+    return F.broadcast(df) if max_rows <= limit else df

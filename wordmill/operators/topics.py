@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordmill.operators.parallel import bounded_broadcast
+
 
 def topic_term_weights(neighbours: DataFrame, grp_ts: int) -> DataFrame:
     """``(base_term, comp_term, dist_val, grp_ts)``: exp(-r^2 / (10 s)), s = stddev_samp(r)."""
@@ -52,7 +54,12 @@ def distance_stats(neighbours: DataFrame) -> DataFrame:
 
 
 def page_topic_scores(
-    tf: DataFrame, lexicon: DataFrame, doc_col: str = "crawl_no", term_col: str = "term", n: int = 3
+    tf: DataFrame,
+    lexicon: DataFrame,
+    doc_col: str = "crawl_no",
+    term_col: str = "term",
+    n: int = 3,
+    lexicon_rows: int | None = None,
 ) -> DataFrame:
     """Score documents against topic lexicons: ``(doc, rank, topic, score)``.
 
@@ -60,8 +67,9 @@ def page_topic_scores(
     dist_val)``, to which each topic word itself is added with weight 1.
     score = sum of tf x weight over the document's terms, divided by its total
     term count.  The n best topics per document (ties by topic) are kept;
-    documents matching no lexicon term give no rows.  The lexicon is bounded
-    (topics x neighbours), so it is broadcast.
+    documents matching no lexicon term give no rows.  ``lexicon_rows`` bounds
+    the lexicon (topics x neighbours); within the broadcast bound the lexicon
+    is broadcast, otherwise the planner chooses.
     """
     weights = lexicon.where(F.col("dist_val").isNotNull()).select(
         F.col("base_term").alias("topic"), F.col("comp_term").alias(term_col), F.col("dist_val").alias("w")
@@ -72,7 +80,7 @@ def page_topic_scores(
     weights = weights.unionByName(selves)
     totals = tf.groupBy(doc_col).agg(F.sum("tf").alias("total"))
     scored = (
-        tf.join(F.broadcast(weights), term_col)
+        tf.join(weights if lexicon_rows is None else bounded_broadcast(weights, lexicon_rows), term_col)
         .groupBy(doc_col, "topic")
         .agg(F.sum(F.col("tf") * F.col("w")).alias("s"))
         .join(totals, doc_col)

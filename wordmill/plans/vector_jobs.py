@@ -120,7 +120,11 @@ def page_topic_scores(
     chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
     lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, chunks), n_neighbours), 0)
     toks = page_noun_tokens(spark, data_dir).select("crawl_no", F.col("morph").alias("term"))
-    return topics.page_topic_scores(term_frequency(toks, "crawl_no", "term"), lex, "crawl_no", "term", n)
+    n_topics = sum(len(c) for c in chunks)
+    return topics.page_topic_scores(
+        term_frequency(toks, "crawl_no", "term"), lex, "crawl_no", "term", n,
+        lexicon_rows=n_topics * (n_neighbours + 1),
+    )
 
 
 def word_neighbour_weights(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
