@@ -187,6 +187,50 @@ def bag_cosine_join(
 
     ``tf`` is ``(doc, term, tf)`` with one row per document and term.
 
+    Documents with identical bags (copies of a page) are first collapsed to
+    one representative, keyed by a SHA-256 signature of the sorted bag, so a
+    large group of copies enters candidate generation once.  The join runs on
+    the distinct bags (:func:`_distinct_bag_join`); its pairs are then
+    expanded to the members of both groups, and members of one group pair
+    with each other at cosine 1.  Only the expansion, whose rows are all part
+    of the answer, grows with the group sizes.
+    """
+    if not 0.0 < threshold <= 1.0:
+        raise ValueError("threshold must lie in (0, 1]")
+    spark = tf.sparkSession
+    ensure_checkpoint_dir(spark)
+    # the signatures and the distinct bags both read the counts
+    tf = tf.select(doc_col, term_col, F.col("tf").cast("long").alias("tf")).checkpoint(eager=True)
+    entry = F.concat(F.col(term_col), F.lit("\u0001"), F.col("tf").cast("string"))
+    sigs = tf.groupBy(doc_col).agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list(entry)), "\u0002"), 256).alias("sig")
+    )
+    # the representative is the smallest member: a partial aggregate, so a
+    # large group of copies costs one row per task before the shuffle
+    first = sigs.groupBy("sig").agg(F.min(doc_col).alias("rep"))
+    members = sigs.join(first, "sig").select(doc_col, "sig", "rep")
+    reps = members.where(F.col(doc_col) == F.col("rep")).select(doc_col)
+    # several branches of the join read the distinct bags: compute them once
+    distinct_bags = tf.join(reps, doc_col, "left_semi").checkpoint(eager=True)
+    rep_pairs = _distinct_bag_join(distinct_bags, doc_col, term_col, threshold, head_terms)
+    ma = members.select(F.col("rep").alias("a"), F.col(doc_col).alias("x"))
+    mb = members.select(F.col("rep").alias("b"), F.col(doc_col).alias("y"))
+    across = rep_pairs.join(ma, "a").join(mb, "b").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "cosine"
+    )
+    wa = members.select("sig", F.col(doc_col).alias("a"))
+    wb = members.select("sig", F.col(doc_col).alias("b"))
+    within = wa.join(wb, "sig").where(F.col("a") < F.col("b")).select(
+        "a", "b", F.lit(1.0).alias("cosine")
+    )
+    return across.unionByName(within)
+
+
+def _distinct_bag_join(
+    tf: DataFrame, doc_col: str, term_col: str, threshold: float, head_terms: int
+) -> DataFrame:
+    """The exact join of :func:`bag_cosine_join` over documents with distinct bags.
+
     1. Terms are ordered globally by document frequency (rarest first).  A
        document's prefix is its terms up to the point where the remaining
        suffix has squared normalised mass below threshold^2; ``r`` is the
@@ -201,12 +245,7 @@ def bag_cosine_join(
     4. Pairs passing both bounds are scored exactly from per-document count
        maps merged with ``map_zip_with`` (linear in the two bags).
     """
-    if not 0.0 < threshold <= 1.0:
-        raise ValueError("threshold must lie in (0, 1]")
     spark = tf.sparkSession
-    ensure_checkpoint_dir(spark)
-    # several branches read the counts: compute them once
-    tf = tf.select(doc_col, term_col, F.col("tf").cast("long").alias("tf")).checkpoint(eager=True)
     t2 = threshold * threshold - 1e-9
     df = tf.groupBy(term_col).agg(F.count(F.lit(1)).alias("df"))
     sq = tf.groupBy(doc_col).agg(F.sum(F.col("tf") * F.col("tf")).alias("nsq"))
