@@ -44,3 +44,34 @@ def test_broadcast_only_within_the_row_bound(spark):
         assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 10, limit=5), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_number_rows_counts_across_partitions_without_python(spark):
+    from pyspark.sql import functions as F
+
+    from wordmill.operators.crawl import number_rows
+
+    keys = [(k * 7919) % 10007 for k in range(5000)] + [None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(7)
+    # keep the sort's eight range partitions, as on a large input
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = number_rows(df.orderBy(F.col("k").desc_nulls_last()), "rank")
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
+        assert "Python" not in _plan(got)
+        rows = sorted((r["rank"], r.k) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted(keys, key=lambda k: (k is None, -(k or 0)))
+    assert [r for r, _ in rows] == list(range(1, len(keys) + 1))
+    assert [k for _, k in rows] == want
+
+
+def test_unlimited_feed_listing_matches_sorted_feed(spark, odd):
+    from wordmill.operators.crawl import latest_pages
+    from wordmill.sources.tables import read_table
+
+    crawl = read_table(spark, odd, "crawl_pages")
+    got = [(r["rank"], r.crawl_no) for r in latest_pages(crawl, 9, n=None, offset=3).orderBy("rank").collect()]
+    keys = sorted((r.crawl_no for r in crawl.where("seed_no = 9").collect()), reverse=True)
+    assert got == [(i + 1, k) for i, k in enumerate(keys)][3:] and len(got) > 0

@@ -12,9 +12,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from wordmill.session import ensure_checkpoint_dir
+
 SUCCESS = "SUCC"
 
 
@@ -75,10 +76,25 @@ def latest_pages(
 
 
 def number_rows(sorted_df: DataFrame, name: str) -> DataFrame:
-    """Append a 1-based position in the sort order, computed across partitions."""
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField(name, T.IntegerType(), False)])
-    rdd = sorted_df.rdd.zipWithIndex().map(lambda ri: (*ri[0], ri[1] + 1))
-    return sorted_df.sparkSession.createDataFrame(rdd, schema)
+    """Append a 1-based position in the sort order, computed across partitions.
+
+    A global sort leaves range partitions in order; ``monotonically_increasing_id``
+    holds each row's partition in its upper bits and its place within the
+    partition in the lower 33.  The tagged rows are checkpointed so the ids
+    stay fixed, and a position is the row's place plus the sizes of all
+    earlier partitions, from a table with one row per partition.
+    """
+    ensure_checkpoint_dir(sorted_df.sparkSession)
+    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    place = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = tagged.groupBy(part.alias("_part")).agg((F.max(place) + 1).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    return numbered.select(
+        *sorted_df.columns, (F.col("_offset") + place + 1).cast("int").alias(name)
+    )
 
 
 def latest_successful(
