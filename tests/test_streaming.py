@@ -64,3 +64,22 @@ def test_line_stream_from_text_folder_counts_words_per_window(spark):
     assert got == {("a", 3), ("b", 1), ("B", 1), ("c", 1)}
     starts = {str(r.window_start) for r in spark.read.parquet(f"{d}/out").collect()}
     assert starts == {"2024-01-01 00:00:00"}
+
+
+def test_word_count_refuses_a_folder_it_did_not_write(spark):
+    import pytest
+
+    from wordmill.streaming.sources import line_stream
+    from wordmill.streaming.word_count import run_word_count
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([("a b",)], "value string").write.text(f"{d}/in")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{d}/taken")
+    stream = line_stream(spark, "text", path=f"{d}/in").withColumn("ts", F.current_timestamp())
+    with pytest.raises(FileExistsError):
+        run_word_count(stream, f"{d}/taken", f"{d}/cp")
+    assert spark.read.parquet(f"{d}/taken").count() == 1
+    # a restart with its own checkpoint may replace its own output
+    run_word_count(stream, f"{d}/out", f"{d}/cp2").awaitTermination()
+    run_word_count(stream, f"{d}/out", f"{d}/cp2").awaitTermination()
+    assert {r.word for r in spark.read.parquet(f"{d}/out").collect()} == {"a", "b"}

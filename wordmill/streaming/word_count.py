@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def windowed_word_count(
     lines: DataFrame, every: str = "10 seconds", ts_col: str = "ts", watermark: str | None = None
 ) -> DataFrame:
@@ -49,6 +55,11 @@ def run_word_count(
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(out_path)
 
+    # each trigger replaces the previous result, so the folder must be this
+    # query's own: new, or left by an earlier run with the same checkpoint
+    if _exists(lines.sparkSession, out_path) and not _exists(lines.sparkSession, checkpoint):
+        raise FileExistsError(f"{out_path} exists and was not written by this query")
+
     def overwrite(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_path)
 
