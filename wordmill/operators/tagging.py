@@ -243,6 +243,9 @@ def tag_pages(
     phrase_tokens = None
     if sizes:
         spans = _phrase_spans(occ, phrases, keys, sizes)
+        if materialize:
+            # two branches read the accepted phrases: find them once
+            spans = spans.checkpoint(eager=True)
         covered = spans.select(
             *keys, F.explode(F.sequence("wpos", F.col("wpos") + F.col("n") - 1)).alias("wpos")
         )
