@@ -201,9 +201,13 @@ def bag_cosine_join(
     ensure_checkpoint_dir(spark)
     # the signatures and the distinct bags both read the counts
     tf = tf.select(doc_col, term_col, F.col("tf").cast("long").alias("tf")).checkpoint(eager=True)
-    entry = F.concat(F.col(term_col), F.lit("\u0001"), F.col("tf").cast("string"))
+    # "<length>:<term>:<count>" entries: the length prefix makes the joined
+    # bag text decodable whatever characters a term holds
+    entry = F.concat_ws(
+        ":", F.char_length(term_col).cast("string"), F.col(term_col), F.col("tf").cast("string")
+    )
     sigs = tf.groupBy(doc_col).agg(
-        F.sha2(F.array_join(F.array_sort(F.collect_list(entry)), "\u0002"), 256).alias("sig")
+        F.sha2(F.array_join(F.array_sort(F.collect_list(entry)), ","), 256).alias("sig")
     )
     # the representative is the smallest member: a partial aggregate, so a
     # large group of copies costs one row per task before the shuffle
