@@ -101,3 +101,11 @@ def test_similarity_join_with_large_groups_of_copies(spark):
         assert set(got) == set(exp)
         assert all(abs(got[k] - exp[k]) < 1e-12 for k in exp)
         assert got[(100, 129)] == 1.0 and got[(0, 100)] == 1.0 and (0, 200) in got
+
+
+def test_similarity_join_tells_apart_bags_whose_terms_hold_separators(spark):
+    # made-up terms: joined as plain "term:count" text, both bags would read "a:1,b:1"
+    rows = [(1, "a:1,b", 1), (2, "a", 1), (2, "b", 1), (3, "a", 1), (3, "b", 1)]
+    tf = spark.createDataFrame(rows, "doc long, term string, tf long")
+    got = {(r.a, r.b): r.cosine for r in bag_cosine_join(tf, "doc", "term", 0.5).collect()}
+    assert got == {(2, 3): 1.0}
