@@ -34,6 +34,9 @@ TRACKING = r"^(utm_[^=]*|ref|fbclid|gclid)(=|$)"
 #: Labels in front of a host that name another view of the same site.
 VIEWS = r"^(www|m|amp)\."
 
+#: Words between dots and hyphens of a host name that mark advertising, gambling, adult and spam sites.
+FLAGGED_HOST_WORDS = ["ads", "adult", "bets", "betting", "casino", "doubleclick", "pills", "porn", "spam", "tracker", "viagra", "xxx"]
+
 
 def host_of(url: str) -> Column:
     """Lower-cased text after the first ``://`` up to ``/``, ``?``, ``#`` or the end; else empty."""
@@ -115,16 +118,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str =
     )
 
 
-def mirror_addresses(pages: DataFrame) -> DataFrame:
-    """Canonical addresses whose page is served under another address with a smaller page_id: rows (address)."""
-    seen = pages.filter("html is not null and url is not null").select("page_id", canonical("url").alias("address"), F.sha2("html", 256).alias("body"))
-    first = seen.groupBy("body").agg(F.min(F.struct("page_id", "address")).alias("first"))
-    return seen.join(first, "body").filter(F.col("address") != F.col("first.address")).select("address").distinct()
+def flagged_addresses(pages: DataFrame, url: str = "url") -> DataFrame:
+    """Canonical addresses of pages on hosts that have a flagged word in their name: rows (address)."""
+    words = F.split(host_of(url), "[.-]")
+    flagged = F.arrays_overlap(words, F.array(*[F.lit(w) for w in FLAGGED_HOST_WORDS]))
+    return pages.filter(flagged).select(canonical(url).alias("address")).distinct()
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the host rules, and mirrors of other pages where no rule fits."""
+    """Allow or block every page by the host rules, and by the list of flagged addresses where no rule fits."""
     pages = read_table(spark, data_dir, "pages")
     rules = spark.createDataFrame(RULES, "verdict string, host string, start string")
-    judged = judge_urls(pages.select("page_id", "url"), rules, mirror_addresses(pages))
+    judged = judge_urls(pages.select("page_id", "url"), rules, flagged_addresses(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
