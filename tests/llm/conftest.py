@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 
@@ -10,3 +12,8 @@ def docs(spark):
         return spark.createDataFrame(rows, "doc_id long, text string, source string")
 
     return make
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def data_folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
