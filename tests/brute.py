@@ -98,3 +98,18 @@ def java_split(text, sep_chars):
 
 def idf(n, df):
     return math.log((n + 1) / (df + 1))
+
+
+def term_bucket(term: str, num_features: int) -> int:
+    """Bucket of one term under MurmurHash3 (x86, 32 bits, seed 42) of its UTF-8 bytes."""
+    data, mask = term.encode("utf-8"), 0xFFFFFFFF
+    turn = lambda x, r: ((x << r) | (x >> (32 - r))) & mask
+    mix = lambda k: turn(k * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
+    h, full = 42, len(data) - len(data) % 4
+    for i in range(0, full, 4):
+        h = (turn(h ^ mix(int.from_bytes(data[i : i + 4], "little")), 13) * 5 + 0xE6546B64) & mask
+    h ^= mix(int.from_bytes(data[full:], "little")) ^ len(data)
+    h = (h ^ h >> 16) * 0x85EBCA6B & mask
+    h = (h ^ h >> 13) * 0xC2B2AE35 & mask
+    h ^= h >> 16
+    return (h - (1 << 32) if h >> 31 else h) % num_features

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 import brute
 from datadirs import data_dir
-from wordmill.functions.hashing import term_bucket_value
 from wordmill.plans import model_jobs, term_jobs, text_jobs
 
 
@@ -105,7 +104,7 @@ def test_term_weighting_jobs(spark, odd_data):
     hashed = collections.Counter()
     for c, b in bags.items():
         for t, k in b.items():
-            hashed[(c, term_bucket_value(t, 20))] += k
+            hashed[(c, brute.term_bucket(t, 20))] += k
     bdf = collections.Counter(bk for (_, bk) in hashed)
     got = {(r.crawl_no, r.bucket): (r.tf, r.idf) for r in term_jobs.idf_rescaled_vectors(spark, d).collect()}
     assert _close(got, {k: (float(v), brute.idf(n, bdf[k[1]])) for k, v in hashed.items()})

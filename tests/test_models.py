@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from wordmill.operators.embeddings import document_vectors, training_tasks, word2vec_train
+from wordmill.operators.embeddings import document_vectors, has_vocabulary, word2vec_train
 from wordmill.plans import model_jobs, text_jobs
 
 
@@ -19,14 +19,17 @@ def test_word_vectors_vocabulary_and_repeatability(spark, sf01):
     assert again == rows
 
 
-def test_training_tasks_follow_token_count(spark):
-    sentences = spark.createDataFrame(
-        [(["a"] * 5,), (["b"] * 4,), ([],), (None,)], "values array<string>"
-    )
-    assert training_tasks(sentences, "values") == 1
-    assert training_tasks(sentences, "values", per_task=4) == 3
-    assert training_tasks(sentences, "values", per_task=9) == 1
-    assert training_tasks(sentences.where("false"), "values") == 1
+def test_feed_without_frequent_morphemes_has_no_vectors(spark, sf01):
+    sentences = spark.createDataFrame([(["a"] * 5,), (["b"] * 4,), ([],), (None,)], "values array<string>")
+    assert has_vocabulary(sentences, "values", 5) and not has_vocabulary(sentences, "values", 6)
+    assert model_jobs.feed_word_vector_model(spark, sf01, seed_no=-1).count() == 0
+
+
+def test_topic_model_sees_every_noun(spark, sf01):
+    _, some = model_jobs._noun_counts(spark, sf01, vocab_size=50)
+    _, every = model_jobs._noun_counts(spark, sf01)
+    nouns = text_jobs.page_nouns(spark, sf01).select(F.explode("nouns").alias("n")).distinct().count()
+    assert some.count() == 50 < every.count() == nouns
 
 
 def test_word_vectors_spread_training_keeps_vocabulary(spark):

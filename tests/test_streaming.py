@@ -1,9 +1,11 @@
 import shutil
 import tempfile
 
+from datadirs import data_dir
 from pyspark.sql import functions as F
 
 from wordmill.operators.crawl import successful_since
+from wordmill.plans import stream_jobs
 from wordmill.sources.schemas import CRAWL_SCHEMA
 from wordmill.sources.tables import read_table
 from wordmill.streaming.ingest import land_new_pages
@@ -83,3 +85,20 @@ def test_word_count_refuses_a_folder_it_did_not_write(spark):
     run_word_count(stream, f"{d}/out", f"{d}/cp2").awaitTermination()
     run_word_count(stream, f"{d}/out", f"{d}/cp2").awaitTermination()
     assert {r.word for r in spark.read.parquet(f"{d}/out").collect()} == {"a", "b"}
+
+
+def test_jobs_rerun_on_the_same_output_take_only_new_pages(spark, tmp_path):
+    source = spark.read.parquet(f"{data_dir('sf0.01')}/crawl_pages.parquet").where("seed_no = 9")
+    for table in ("morph_lexicon", "user_dictionary"):
+        spark.read.parquet(f"{data_dir('sf0.01')}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    middle = source.approxQuantile("crawl_no", [0.5], 0.0)[0]
+    pages, landing, points = f"{tmp_path}/crawl_pages.parquet", f"{tmp_path}/landing", f"{tmp_path}/points"
+    assert middle and source.where(f"crawl_no > {middle}").count()
+    for half in (f"crawl_no <= {middle}", f"crawl_no > {middle}"):
+        source.where(half).write.mode("append").parquet(pages)
+        landed = stream_jobs.ingest_new_pages(spark, str(tmp_path), landing_path=landing)
+        counted = stream_jobs.stream_feed_term_points(spark, str(tmp_path), points_path=points)
+    assert landed.count() == landed.select("crawl_no").distinct().count() == source.where("status = 'SUCC'").count()
+    fresh = stream_jobs.stream_feed_term_points(spark, str(tmp_path))
+    assert sorted(counted.collect()) == sorted(fresh.collect())
+    assert stream_jobs.stream_feed_term_points(spark, str(tmp_path), seed_no=-1).count() == 0

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from wordmill.functions.hashing import term_bucket_value
+from brute import term_bucket
 from wordmill.operators import terms
 from wordmill.operators.similarity import bag_cosine_join
 
@@ -29,7 +29,7 @@ def test_hash_buckets_match_ml_hashing(spark):
     df = spark.createDataFrame([([w],) for w in words], "t array<string>")
     for n in (20, 1 << 20):
         vecs = HashingTF(inputCol="t", outputCol="v", numFeatures=n).transform(df).collect()
-        assert [int(r.v.indices[0]) for r in vecs] == [term_bucket_value(w, n) for w in words]
+        assert [int(r.v.indices[0]) for r in vecs] == [term_bucket(w, n) for w in words]
     tf = spark.createDataFrame([(1, w, 2) for w in words], "doc long, term string, tf long")
     out = terms.hashed_counts(tf, "doc", "term", 20)
     assert out.agg(F.sum("tf")).first()[0] == 2 * len(words)

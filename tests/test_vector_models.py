@@ -4,6 +4,7 @@ import collections
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import brute
@@ -74,9 +75,7 @@ def test_document_vectors_and_hashed_counts(spark):
     hashed = collections.Counter()
     for c, text in pages.items():
         for t in brute.nouns(text, lex):
-            from wordmill.functions.hashing import term_bucket_value
-
-            hashed[(c, term_bucket_value(t, 1 << 20))] += 1
+            hashed[(c, brute.term_bucket(t, 1 << 20))] += 1
     got = {(r.crawl_no, r.bucket): r.tf for r in term_jobs.hashed_term_counts(spark, d).collect()}
     assert got == {k: float(v) for k, v in hashed.items()}
 
@@ -110,3 +109,11 @@ def test_split_share_on_stored_ratings(spark):
     share = sides.where("side = 'test'").count() / sides.count()
     assert abs(share - 0.2) <= 0.015
     assert sides.drop("side").exceptAll(valid).count() == 0
+
+
+def test_a_lexicon_stamp_names_one_run(spark, tmp_path):
+    run = lambda stamp: vector_jobs.topic_term_lexicon(spark, data_dir("odd"), n=3, grp_ts=stamp, lexicon_path=str(tmp_path / "lexicon"))
+    first = run(7).count()
+    assert run(8).count() == first > 0
+    with pytest.raises(Exception, match="(?i)exist"):
+        run(7)

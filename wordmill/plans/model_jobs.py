@@ -72,11 +72,14 @@ def page_vector_clusters(
 # ---- LDA -----------------------------------------------------------------------------
 
 
-def _noun_counts(spark, data_dir, vocab_size: int = 1 << 18):
+def _noun_counts(spark, data_dir, vocab_size: int | None = None):
+    """Count vectors over all nouns, or over the ``vocab_size`` most frequent ones."""
     pages = crawl(spark, data_dir)
     nouns = page_token_arrays(pages.select("crawl_no"), page_noun_tokens(spark, data_dir), F.col("morph"))
     # a page without nouns has no topic mixture; it is left out of fit and output
     nouns = nouns.where(F.size("values") > 0)
+    if vocab_size is None:
+        vocab_size = max(1, nouns.select(F.explode("values").alias("noun")).distinct().count())
     cv = CountVectorizer(inputCol="values", outputCol="features", vocabSize=vocab_size).fit(nouns)
     counts = cv.transform(nouns).select("crawl_no", "features")
     vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
@@ -127,15 +130,16 @@ def feed_word_vector_model(
     seed_no: int = 9,
     seed: int = 1,
     model_path: str | None = None,
-    num_partitions: int | None = None,
+    num_partitions: int = 1,
 ) -> DataFrame:
     """Train word vectors on one feed's morphemes, save, reload, list the vocabulary.
 
-    Training tasks follow the feed's token count unless ``num_partitions`` is given.
+    A feed without a morpheme that occurs 8 times gives an empty list and no model.
     """
-    model = emb.word2vec_train(
-        _feed_sentences(spark, data_dir, seed_no), "values", seed=seed, num_partitions=num_partitions
-    )
+    sentences = _feed_sentences(spark, data_dir, seed_no)
+    if not emb.has_vocabulary(sentences, "values"):
+        return spark.createDataFrame([], "word string, vector array<double>")
+    model = emb.word2vec_train(sentences, "values", seed=seed, num_partitions=num_partitions)
     path = model_path or work_dir(spark, "word2vec")
     model.save(path)
     reloaded = Word2VecModel.load(path)

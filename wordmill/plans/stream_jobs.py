@@ -22,13 +22,16 @@ def ingest_new_pages(
     landing_path: str | None = None,
     checkpoint: str | None = None,
 ) -> DataFrame:
-    """Land a feed's new successful pages; reruns resume from the checkpoint."""
-    base = work_dir(spark, "ingest")
-    landing = landing_path or f"{base}/landing"
+    """Land a feed's new successful pages.
+
+    Progress is kept beside the landing folder unless ``checkpoint`` names
+    another place, so a rerun with the same folder lands only what is new.
+    """
+    landing = (landing_path or f"{work_dir(spark, 'ingest')}/landing").rstrip("/")
     q = land_new_pages(
         table_stream(spark, data_dir, "crawl_pages", CRAWL_SCHEMA),
         landing,
-        checkpoint or f"{base}/checkpoint",
+        checkpoint or f"{landing}_progress",
         seed_no,
         after,
     )
@@ -46,15 +49,18 @@ def stream_feed_term_points(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a feed's new pages into time-bucketed noun points, then sum them."""
-    base = work_dir(spark, "stream_points")
-    path = points_path or f"{base}/points"
+    """Stream a feed's new pages into time-bucketed noun points, then sum them.
+
+    Progress is kept beside the points unless ``checkpoint`` names another
+    place, so a rerun over the same points counts each page once.
+    """
+    path = (points_path or f"{work_dir(spark, 'stream_points')}/points").rstrip("/")
     q = stream_term_points(
         table_stream(spark, data_dir, "crawl_pages", CRAWL_SCHEMA, max_files_per_trigger),
         lexicon(spark, data_dir),
         user_dictionary(spark, data_dir),
         path,
-        checkpoint or f"{base}/checkpoint",
+        checkpoint or f"{path}_progress",
         seed_no,
         after,
         bucket,

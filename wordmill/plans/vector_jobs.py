@@ -104,9 +104,10 @@ def topic_term_lexicon(
         jdbc_append(out, jdbc_url, jdbc_table)
         return lex
     path = lexicon_path or work_dir(spark, "topic_lexicon")
-    lex.write.mode("append").parquet(path)
+    # each run has a folder of its own, so a stamp that was used before is refused
+    lex.drop("grp_ts").write.parquet(f"{path.rstrip('/')}/grp_ts={stamp}")
     # this run, read back from the one write rather than computed again
-    return spark.read.parquet(path).where(F.col("grp_ts") == stamp).select(*lex.columns)
+    return spark.read.schema(lex.schema).parquet(path).where(F.col("grp_ts") == stamp).select(*lex.columns)
 
 
 def page_topic_scores(

@@ -73,6 +73,6 @@ def stream_term_points(
 
 
 def summed_term_points(spark: SparkSession, points_path: str) -> DataFrame:
-    """``(time, seed_id, term, tf)``: partial rows of all batches added up."""
-    p = spark.read.parquet(points_path)
+    """``(time, seed_id, term, tf)``: partial rows of all batches added up; none if no page had a noun yet."""
+    p = spark.read.schema("time timestamp, seed_id string, term string, value bigint").parquet(points_path)
     return p.groupBy("time", "seed_id", "term").agg(F.sum("value").cast("bigint").alias("tf"))
