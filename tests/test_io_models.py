@@ -25,10 +25,10 @@ def test_ratings_csv_scan_fails_on_malformed_lines(spark):
     _write(f"{d}/good/part.csv", "1,2,3.5\n1,2,3.5\n4,5,0\n")
     got = sorted(tuple(r) for r in files.ratings_csv_scan(spark, f"{d}/good").collect())
     assert got == [(1, 2, 3.5), (1, 2, 3.5), (4, 5, 0.0)]
-    for bad in ("1,2,\n", "1,2,3,4\n", "1,x,3\n", "1,2\n"):
-        _write(f"{d}/bad{len(bad)}{bad[2]}/part.csv", "1,2,3.5\n" + bad)
+    for i, bad in enumerate(("\n", "1,2,\n", "1,2,3,4\n", "1,x,3\n", "1,2\n")):
+        _write(f"{d}/bad{i}/part.csv", "1,2,3.5\n" + bad)
         with pytest.raises(Exception):
-            files.ratings_csv_scan(spark, f"{d}/bad{len(bad)}{bad[2]}").collect()
+            files.ratings_csv_scan(spark, f"{d}/bad{i}").collect()
 
 
 def test_delimited_scan_requires_four_fields(spark):
@@ -76,6 +76,20 @@ def test_als_user_with_zero_ratings_predicts_zero(spark):
     assert [r.rank for r in top] == [1, 2, 3] and top[0].score >= top[1].score >= top[2].score
 
 
+def test_recommendation_ties_go_to_the_smaller_id_whatever_its_size(spark):
+    big = 1 << 40
+    rows = [(big + u, big + i, float((u * i) % 5 + 1)) for u in range(1, 20) for i in range(1, 15)]
+    rows += [(5, big + i, 0.0) for i in range(1, 15)] + [(big + u, 7, 0.0) for u in range(1, 20)]
+    model = rec.als_fit(spark.createDataFrame(rows, "user_id long, movie_id long, rating float"), rank=5, seed=3)
+    items, users = rec.recommend_items(model, 4), rec.recommend_users(model, 4)
+    unrated = items.where("user_id = 5").orderBy("rank").collect()
+    assert [(r.rank, r.movie_id, r.score) for r in unrated] == [(1, 7, 0), (2, big + 1, 0), (3, big + 2, 0), (4, big + 3, 0)]
+    assert [r.user_id for r in users.where("movie_id = 7").orderBy("rank").collect()] == [5, big + 1, big + 2, big + 3]
+    assert items.count() == 20 * 4 and users.count() == 15 * 4
+    chosen = spark.createDataFrame([(5,), (big + 3,), (1,)], "user_id long")
+    assert {r.user_id for r in rec.recommend_items(model, 4, chosen).collect()} == {5, big + 3}
+
+
 def test_upsert_keeps_max_and_is_idempotent(spark):
     from datetime import datetime
 

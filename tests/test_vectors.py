@@ -30,8 +30,8 @@ def _vectors(spark, rows):
 def test_neighbours_skip_zero_vectors_and_self(spark):
     v = _vectors(spark, [("a", [1.0, 0.0]), ("b", [1.0, 0.1]), ("c", [0.0, 1.0]), ("z", [0.0, 0.0]), ("d", [1.0, 0.1])])
     topics_df = spark.createDataFrame([("a",), ("a",), ("z",), ("missing",)], "topic string")
-    chunks = sim.query_set(v, topics_df, "topic")
-    got = [(r.base_term, r.rank, r.word) for r in sim.top_neighbours(sim.score_against_queries(v, chunks), 2).orderBy("rank").collect()]
+    queries = sim.query_set(v, topics_df, "topic")
+    got = [(r.base_term, r.rank, r.word) for r in sim.top_neighbours(sim.score_against_queries(v, queries), 2).orderBy("rank").collect()]
     assert got == [("a", 1, "b"), ("a", 2, "d")]
     norms = {r.word: r.norm for r in sim.vector_norms(v).collect()}
     assert norms["z"] == 0.0 and math.isclose(norms["b"], math.sqrt(1.0 + 0.1**2 * 1.0), rel_tol=1e-6)
@@ -39,19 +39,20 @@ def test_neighbours_skip_zero_vectors_and_self(spark):
 
 def test_unequal_lengths_fail(spark):
     v = _vectors(spark, [("a", [1.0, 0.0]), ("b", [1.0, 0.0, 2.0])])
-    chunks = sim.query_set(v, spark.createDataFrame([("a",)], "topic string"), "topic")
+    queries = sim.query_set(v, spark.createDataFrame([("a",)], "topic string"), "topic")
     with pytest.raises(Exception):
-        sim.score_against_queries(v, chunks).collect()
-
-
-def test_query_chunks_cover_every_query(spark, monkeypatch):
-    monkeypatch.setattr(sim, "QUERY_CHUNK", 2)
-    v = _vectors(spark, [(f"w{i}", [float(i), 1.0]) for i in range(7)])
-    chunks = sim.query_set(v, v.select(F.col("word").alias("topic")), "topic")
-    assert len(chunks) == 4
-    assert sim.score_against_queries(v, chunks).count() == 49
-    centres = sim.nearest_centres(v, chunks)
-    assert all(r.word == r.centre_topic and r.sqdist == 0 for r in centres.collect())
+        sim.score_against_queries(v, queries).collect()
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_query_sets_of_any_size_are_scored_whole(spark, limit):
+    v = _vectors(spark, [(f"w{i}", [float(i), 1.0]) for i in range(12)] + [("w3", [3.0, 1.0])])
+    queries = sim.query_set(v.distinct(), v.select(F.col("word").alias("topic")), "topic", limit=limit)
+    assert sim.score_against_queries(v, queries).count() == 13 * 12
+    assert sim.topic_pairs(queries).count() == 12 * 11 / 2
+    centres = sim.nearest_centres(v, queries).collect()
+    assert len(centres) == 13 and all(r.word == r.centre_topic and r.sqdist == 0 for r in centres)
+    assert {r.word: r.cluster for r in centres} == {w: i for i, w in enumerate(sorted(f"w{i}" for i in range(12)))}
 
 
 def test_kmeans_and_silhouette_example(spark):

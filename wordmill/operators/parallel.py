@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_L
     measured size at run time allows.
     """
     return F.broadcast(df) if max_rows <= limit else df
+
+
+# Bytes a side may measure to be sent to every executor.
+BROADCAST_BYTE_LIMIT = 64 << 20
+
+
+def broadcast_within(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its rows, ``row_bytes`` each, sum to at most ``limit``.
+
+    The sum reads ``df`` once, so pass a checkpointed or stored table.
+    """
+    size = df.agg(F.sum(row_bytes).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(df) if size <= limit else df

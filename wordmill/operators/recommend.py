@@ -2,18 +2,24 @@
 
 The train/test split hashes each row's values with a seed, so it does not
 depend on partitioning or reruns and identical rows land together.
-All-users and all-items recommendations use MLlib's blocked top-k; ties
-inside the returned lists are ordered by id.
+Recommendations use MLlib's blocked top-k; ties go to the smaller id.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from wordmill.functions.vectors import dot
+from wordmill.operators.crawl import number_rows
 from wordmill.session import ensure_checkpoint_dir
 
+#: Scores that differ by less than this share may be equal but for rounding.
+TIE = 1e-5
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -44,38 +50,62 @@ def split_sides(
     return df.withColumn("side", side)
 
 
+@dataclass
+class FactorModel:
+    """A fitted factorisation and the factors by the caller's ids.
+
+    MLlib takes ids of 32 bits, so users and movies are numbered in the order
+    of their ids, which may be any long.
+    """
+
+    als: ALSModel
+    users: DataFrame  # (user_id, user, factors)
+    movies: DataFrame  # (movie_id, item, factors)
+
+    def save(self, path: str) -> None:
+        self.als.save(f"{path}/als")
+        self.users.write.parquet(f"{path}/users")
+        self.movies.write.parquet(f"{path}/movies")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FactorModel:
+        return cls(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/movies"))
+
+
+def _numbered(ratings: DataFrame, col: str, number: str) -> DataFrame:
+    ids = ratings.select(F.col(col).cast("long").alias(col)).distinct().orderBy(col)
+    return number_rows(ids, number)
+
+
 def als_fit(
     ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 1
-) -> ALSModel:
+) -> FactorModel:
     """Explicit-feedback factorisation; unknown ids are dropped when scoring.
 
     The factor lineage is checkpointed every 10 iterations into the session's
     checkpoint folder, so a lost executor does not replay the whole fit.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    data = ratings.select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("movie_id").cast("int").alias("item"),
-        F.col("rating").cast("float").alias("rating"),
+    users, movies = _numbered(ratings, "user_id", "user"), _numbered(ratings, "movie_id", "item")
+    data = ratings.join(users, "user_id").join(movies, "movie_id").select("user", "item", F.col("rating").cast("float"))
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user", itemCol="item", ratingCol="rating").fit(data)
+    return FactorModel(
+        als,
+        users.join(als.userFactors.select(F.col("id").alias("user"), F.col("features").alias("factors")), "user"),
+        movies.join(als.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("factors")), "item"),
     )
-    return ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        seed=seed,
-        userCol="user",
-        itemCol="item",
-        ratingCol="rating",
-        coldStartStrategy="drop",
-    ).fit(data)
-
-
-def predict_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:
+
+
+def _score(a: str, b: str) -> Column:
+    return dot(F.col(a), F.col(b)).cast("float")
+
+
+def predict_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add ``prediction`` (factor dot product); pairs with an unknown id are dropped."""
-    p = pairs.withColumn("user", F.col("user_id").cast("int")).withColumn(
-        "item", F.col("movie_id").cast("int")
+    known = pairs.join(model.users.select("user_id", F.col("factors").alias("_u")), "user_id").join(
+        model.movies.select("movie_id", F.col("factors").alias("_m")), "movie_id"
     )
-    return model.transform(p).drop("user", "item")
+    return known.select(*pairs.columns, _score("_u", "_m").alias("prediction"))
 
 
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -83,36 +113,46 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     return ratings.join(predictions.select("user_id", "movie_id", "prediction"), ["user_id", "movie_id"])
 
 
-def _ranked(recs: DataFrame, id_col: str, other: str, out_id: str, out_other: str) -> DataFrame:
-    ordered = F.sort_array(
-        F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r[other].alias("o"), r["rating"].alias("s")))
-    )
-    return recs.select(F.col(id_col).cast("bigint").alias(out_id), F.posexplode(ordered).alias("pos", "r")).select(
-        out_id,
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.o").cast("bigint").alias(out_other),
-        F.col("r.s").alias("score"),
-    )
-
+def _top(recs: DataFrame, n: int, whose: DataFrame, others: DataFrame) -> DataFrame:
+    """``(id, rank, other, score)``: the n best others of each row of ``recs``, ties by id.
 
-def recommend_items(model: ALSModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+    ``recs`` holds the n + 1 best by MLlib, which breaks ties at will.  Where
+    the last two score alike, all others are ranked again.  Rows with equal
+    factors, such as those with no rating above 0, are ranked as one.
+    ``whose`` and ``others`` are (number, id, factors).
+    """
+    whose, others = whose.toDF("number", "id", "factors"), others.toDF("other_number", "other", "other_factors")
+    found = recs.toDF("number", "best").withColumn("best", F.col("best").cast("array<struct<o:int,s:float>>"))
+    last, next_one = F.get("best", F.lit(n - 1))["s"], F.get("best", F.lit(n))["s"]
+    tied = F.coalesce(last - next_one <= TIE * F.abs(last), F.lit(False))
+    listed = found.filter(~tied).select("number", F.inline("best")).join(others, F.col("o") == F.col("other_number"))
+    again = found.filter(tied).select("number").join(whose, "number")
+    scored = again.select("factors").distinct().crossJoin(others).select("factors", "other", _score("factors", "other_factors").alias("score"))
+    place = F.row_number().over(Window.partitionBy("factors").orderBy(F.col("score").desc(), "other"))
+    ranked = scored.withColumn("rank", place).filter(F.col("rank") <= n)
+    by_row = F.row_number().over(Window.partitionBy("number").orderBy(F.col("s").desc(), "other"))
+    plain = listed.withColumn("rank", by_row).filter(F.col("rank") <= n).join(whose, "number")
+    return plain.select("id", "rank", "other", F.col("s").alias("score")).union(again.join(ranked, "factors").select("id", "rank", "other", "score"))
+
+
+def recommend_items(model: FactorModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: top n movies per user (all or a subset)."""
-    recs = (
-        model.recommendForAllUsers(n)
-        if users is None
-        else model.recommendForUserSubset(users.select(F.col("user_id").cast("int").alias("user")), n)
-    )
-    return _ranked(recs, "user", "item", "user_id", "movie_id")
+    if users is None:
+        recs = model.als.recommendForAllUsers(n + 1)
+    else:
+        recs = model.als.recommendForUserSubset(model.users.join(users, "user_id", "left_semi"), n + 1)
+    best = _top(recs, n, model.users.select("user", "user_id", "factors"), model.movies.select("item", "movie_id", "factors"))
+    return best.toDF("user_id", "rank", "movie_id", "score")
 
 
-def recommend_users(model: ALSModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
+def recommend_users(model: FactorModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
     """``(movie_id, rank, user_id, score)``: top n users per movie (all or a subset)."""
-    recs = (
-        model.recommendForAllItems(n)
-        if items is None
-        else model.recommendForItemSubset(items.select(F.col("movie_id").cast("int").alias("item")), n)
-    )
-    return _ranked(recs, "item", "user", "movie_id", "user_id")
+    if items is None:
+        recs = model.als.recommendForAllItems(n + 1)
+    else:
+        recs = model.als.recommendForItemSubset(model.movies.join(items, "movie_id", "left_semi"), n + 1)
+    best = _top(recs, n, model.movies.select("item", "movie_id", "factors"), model.users.select("user", "user_id", "factors"))
+    return best.toDF("movie_id", "rank", "user_id", "score")
 
 
 def squared_error(pred: DataFrame) -> F.Column:

@@ -1,11 +1,9 @@
 """Vector similarity: norms, dot products, cosines, distances, and an exact
 cosine similarity join between documents' term-count bags.
 
-Scoring every stored vector against a *query set* (topic words, centres)
-embeds the query vectors as one constant array in the plan: each vector row
-is scored against every query in a single pass, with no join and no
-shuffle.  The query set is bounded; larger sets are processed in chunks
-whose results are unioned, so nothing is dropped.
+Every stored vector is scored against a *query set* (topic words, centres).
+While the set is small it is broadcast, so each vector row meets all queries
+in one pass without a shuffle; a larger set is joined in blocks.
 
 The document similarity join uses prefix filtering: with terms in a global
 order (rarest first) and bags normalised, two documents can only reach
@@ -18,139 +16,69 @@ rarely generate candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.vectors import as_doubles, cosine_from, dot, norm, squared_distance
-from wordmill.operators.parallel import spread
+from wordmill.operators.crawl import number_rows
+from wordmill.operators.parallel import BROADCAST_BYTE_LIMIT, broadcast_within, spread
 from wordmill.session import ensure_checkpoint_dir
 
-QUERY_CHUNK = 2048
-
 
 def vector_norms(vectors: DataFrame, id_col: str = "word", vec_col: str = "vector") -> DataFrame:
     return vectors.select(id_col, norm(F.col(vec_col)).alias("norm"))
 
 
 def query_set(
-    vectors: DataFrame, queries: DataFrame, query_col: str, id_col: str = "word"
-) -> list[list[tuple[str, list[float], float]]]:
-    """Distinct queries present in ``vectors``, as sorted chunks of
-    ``(id, vector, norm)``.  Only the query set reaches the driver."""
-    q = (
+    vectors: DataFrame, queries: DataFrame, query_col: str, id_col: str = "word", limit: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """``(q, qv, qn)``: the distinct queries present in ``vectors``, with vector and norm.
+
+    Kept in the shared checkpoint folder, so that scoring reads it without
+    looking the queries up again, and marked for broadcast while it measures at
+    most ``limit`` bytes.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    found = (
         queries.select(F.col(query_col).alias(id_col))
         .distinct()
         .join(vectors, id_col)
-        .select(id_col, as_doubles(F.col("vector")).alias("v"), norm(F.col("vector")).alias("n"))
-        .orderBy(id_col)
+        .select(F.col(id_col).alias("q"), as_doubles(F.col("vector")).alias("qv"), norm(F.col("vector")).alias("qn"))
+        .checkpoint(eager=True)
     )
-    rows = [(r[id_col], list(r["v"]), float(r["n"])) for r in q.collect()]
-    return [rows[i : i + QUERY_CHUNK] for i in range(0, len(rows), QUERY_CHUNK)] or [[]]
-
-
-def query_literal(chunk: list[tuple[str, list[float], float]]) -> Column:
-    """The chunk as a constant ``array<struct<q, qi, qv, qn>>`` (qi: index in chunk)."""
-    elems = [
-        F.struct(
-            F.lit(w).alias("q"),
-            F.lit(i).alias("qi"),
-            F.lit(v).cast("array<double>").alias("qv"),
-            F.lit(n).alias("qn"),
-        )
-        for i, (w, v, n) in enumerate(chunk)
-    ]
-    if not elems:
-        return F.array().cast("array<struct<q:string,qi:int,qv:array<double>,qn:double>>")
-    return F.array(*elems)
+    return broadcast_within(found, F.octet_length("q") + 8 * F.size("qv") + 64, limit)
 
 
 def score_against_queries(
-    vectors: DataFrame, chunks, id_col: str = "word", vec_col: str = "vector"
+    vectors: DataFrame, queries: DataFrame, id_col: str = "word", vec_col: str = "vector"
 ) -> DataFrame:
     """``(base_term, word, dot, cosine)`` for every query and every vector row."""
-    vectors = spread(vectors)
-    out = None
-    for chunk in chunks:
-        qs = query_literal(chunk)
-        rows = vectors.select(
-            F.col(id_col).alias("word"),
-            norm(F.col(vec_col)).alias("wn"),
-            F.explode(
-                F.transform(
-                    qs,
-                    lambda q: F.struct(
-                        q["q"].alias("base_term"),
-                        dot(q["qv"], F.col(vec_col)).alias("dot"),
-                        q["qn"].alias("qn"),
-                    ),
-                )
-            ).alias("s"),
-        ).select(
-            F.col("s.base_term").alias("base_term"),
-            "word",
-            F.col("s.dot").alias("dot"),
-            cosine_from(F.col("s.dot"), F.col("s.qn"), F.col("wn")).alias("cosine"),
-        )
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    sides = spread(vectors).select(F.col(id_col).alias("word"), F.col(vec_col).alias("v"), norm(F.col(vec_col)).alias("n"))
+    scored = sides.crossJoin(queries).select(F.col("q").alias("base_term"), "word", dot(F.col("qv"), F.col("v")).alias("dot"), "qn", "n")
+    return scored.select("base_term", "word", "dot", cosine_from(F.col("dot"), F.col("qn"), F.col("n")).alias("cosine"))
 
 
-def topic_pairs(vectors: DataFrame, chunks, id_col: str = "word") -> DataFrame:
-    """``(a, b, cosine)`` for every pair a < b of query words."""
-    out = None
-    present = [w for c in chunks for (w, _, _) in c]
-    base = vectors.where(F.col(id_col).isin(present)) if present else vectors.limit(0)
-    for chunk in chunks:
-        qs = query_literal(chunk)
-        rows = base.select(
-            F.col(id_col).alias("a"),
-            norm(F.col("vector")).alias("an"),
-            F.explode(
-                F.filter(
-                    F.transform(
-                        qs,
-                        lambda q: F.struct(
-                            q["q"].alias("b"),
-                            dot(q["qv"], F.col("vector")).alias("dot"),
-                            q["qn"].alias("bn"),
-                        ),
-                    ),
-                    lambda s: s["b"] > F.col(id_col),
-                )
-            ).alias("s"),
-        ).select("a", F.col("s.b").alias("b"), cosine_from(F.col("s.dot"), F.col("an"), F.col("s.bn")).alias("cosine"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+def topic_pairs(queries: DataFrame) -> DataFrame:
+    """``(a, b, cosine)`` for every pair a < b of a query set."""
+    left = queries.select(F.col("q").alias("a"), F.col("qv").alias("av"), F.col("qn").alias("an"))
+    return left.join(queries, F.col("a") < F.col("q")).select(
+        "a", F.col("q").alias("b"), cosine_from(dot(F.col("av"), F.col("qv")), F.col("an"), F.col("qn")).alias("cosine")
+    )
 
 
-def nearest_centres(vectors: DataFrame, chunks, id_col: str = "word") -> DataFrame:
+def nearest_centres(vectors: DataFrame, centres: DataFrame, id_col: str = "word") -> DataFrame:
     """``(word, cluster, centre_topic, sqdist)``: nearest centre, ties to the lower number.
 
-    Centres are numbered across chunks in the sorted order of their ids.
+    Centres are a query set, numbered from 0 in the order of their ids.  All
+    distances of a row arise in one task, so only its least one is shuffled.
     """
-    vectors = spread(vectors)
-    best = None
-    offset = 0
-    for chunk in chunks:
-        qs = query_literal(chunk)
-        m = F.array_min(
-            F.transform(
-                qs,
-                lambda q: F.struct(
-                    squared_distance(q["qv"], F.col("vector")).alias("d"),
-                    (q["qi"] + F.lit(offset)).alias("i"),
-                    q["q"].alias("t"),
-                ),
-            )
-        )
-        best = m if best is None else F.least(best, m)
-        offset += len(chunk)
-    return vectors.select(F.col(id_col).alias("word"), best.alias("b")).select(
-        "word",
-        F.col("b.i").cast("int").alias("cluster"),
-        F.col("b.t").alias("centre_topic"),
-        F.col("b.d").alias("sqdist"),
+    numbers = number_rows(centres.select(F.col("q").alias("centre_topic")).orderBy("centre_topic"), "number")
+    rows = spread(vectors).select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("word"), "vector")
+    near = F.struct(squared_distance(F.col("qv"), F.col("vector")).alias("d"), F.col("q").alias("t"))
+    best = rows.crossJoin(centres).groupBy("row", "word").agg(F.min(near).alias("b"))
+    return best.select("word", F.col("b.t").alias("centre_topic"), F.col("b.d").alias("sqdist")).join(numbers, "centre_topic").select(
+        "word", (F.col("number") - 1).alias("cluster"), "centre_topic", "sqdist"
     )
 
 
@@ -168,16 +96,10 @@ def top_neighbours(scored: DataFrame, n: int) -> DataFrame:
     )
 
 
-def euclidean_to_queries(neighbours: DataFrame, vectors: DataFrame, chunks) -> DataFrame:
+def euclidean_to_queries(neighbours: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """Add ``distance`` between each neighbour row's word and its query word."""
-    lookup = None
-    for chunk in chunks:
-        qs = query_literal(chunk)
-        v = F.filter(qs, lambda q: q["q"] == F.col("base_term"))
-        lookup = v if lookup is None else F.concat(lookup, v)
-    qv = F.element_at(lookup, 1)["qv"]
-    joined = neighbours.join(vectors.select("word", "vector"), "word")
-    return joined.withColumn("distance", F.sqrt(squared_distance(qv, F.col("vector"))))
+    joined = neighbours.join(vectors.select("word", "vector"), "word").join(queries, F.col("base_term") == F.col("q"))
+    return joined.withColumn("distance", F.sqrt(squared_distance(F.col("qv"), F.col("vector")))).drop("q", "qv", "qn")
 
 
 def bag_cosine_join(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import time
 
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.recommendation import ALSModel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,8 +156,8 @@ def trained_topic_lexicon(
     """End to end: train vectors on a feed, then weight each topic's neighbours."""
     model = emb.word2vec_train(_feed_sentences(spark, data_dir, seed_no), "values", seed=seed)
     v = emb.model_vectors(model)
-    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
-    scored = sim.score_against_queries(v, chunks)
+    queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    scored = sim.score_against_queries(v, queries)
     stamp = grp_ts if grp_ts is not None else int(time.time() * 1000)
     return topics.topic_term_weights(sim.top_neighbours(scored, n), stamp)
 
@@ -246,7 +245,7 @@ def movie_factor_training_mse(
     stamp = run_ts if run_ts is not None else int(time.time() * 1000)
     path = f"{model_root or work_dir(spark, 'als')}/{stamp}"
     model.save(path)
-    reloaded = ALSModel.load(path)
+    reloaded = rec.FactorModel.load(spark, path)
     pairs = ratings.select("user_id", "movie_id").distinct()
     a = rec.predict_pairs(model, pairs)
     b = rec.predict_pairs(reloaded, pairs).withColumnRenamed("prediction", "p2")

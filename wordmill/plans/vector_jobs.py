@@ -26,8 +26,8 @@ def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark, data_dir):
     v = vectors(spark, data_dir)
-    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
-    return v, chunks, sim.score_against_queries(v, chunks)
+    queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    return v, queries, sim.score_against_queries(v, queries)
 
 
 def word_vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def topic_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_pair_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine for every pair a < b of distinct topic words."""
     v = vectors(spark, data_dir)
-    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
-    return sim.topic_pairs(v, chunks)
+    queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    return sim.topic_pairs(queries)
 
 
 def nearest_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -64,9 +64,9 @@ def neighbour_distance_stats(spark: SparkSession, data_dir: str, n: int = 200) -
 
 def neighbour_euclidean_distances(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Euclidean distance from each topic word to each of its n nearest words."""
-    v, chunks, scored = _scored(spark, data_dir)
+    v, queries, scored = _scored(spark, data_dir)
     near = sim.top_neighbours(scored, n).select("base_term", "word")
-    return sim.euclidean_to_queries(near, v, chunks).select("base_term", "word", "distance")
+    return sim.euclidean_to_queries(near, v, queries).select("base_term", "word", "distance")
 
 
 def topic_term_lexicon(
@@ -91,9 +91,9 @@ def topic_term_lexicon(
         missing = tw.join(v.select(F.col("word").alias("topic")), "topic", "left_anti").limit(1).collect()
         if missing:
             raise ValueError(f"topic word not in the vocabulary: {missing[0]['topic']}")
-    chunks = sim.query_set(v, tw, "topic")
+    queries = sim.query_set(v, tw, "topic")
     stamp = grp_ts if grp_ts is not None else int(time.time() * 1000)
-    lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, chunks), n), stamp)
+    lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, queries), n), stamp)
     if jdbc_url:
         out = lex.select(
             F.col("base_term").alias("BASE_TERM"),
@@ -118,10 +118,10 @@ def page_topic_scores(
     from wordmill.plans.common import page_noun_tokens
 
     v = vectors(spark, data_dir)
-    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
-    lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, chunks), n_neighbours), 0)
+    queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    lex = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, queries), n_neighbours), 0)
     toks = page_noun_tokens(spark, data_dir).select("crawl_no", F.col("morph").alias("term"))
-    n_topics = sum(len(c) for c in chunks)
+    n_topics = queries.count()
     return topics.page_topic_scores(
         term_frequency(toks, "crawl_no", "term"), lex, "crawl_no", "term", n,
         lexicon_rows=n_topics * (n_neighbours + 1),
@@ -137,8 +137,8 @@ def word_neighbour_weights(spark: SparkSession, data_dir: str, n: int = 1000) ->
 def kmeans_assign_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word to its nearest topic-word centre (centres numbered by topic text)."""
     v = vectors(spark, data_dir)
-    chunks = sim.query_set(v, topic_words(spark, data_dir), "topic")
-    return sim.nearest_centres(v, chunks)
+    queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
+    return sim.nearest_centres(v, queries)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,27 +11,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RATINGS_CSV_SCHEMA = "user int, item int, rating double"
-
 
 def _fail_unless(ok: Column, message: Column) -> Column:
     return F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
 
 
 def ratings_csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """``user,item,rating`` lines with a declared schema.
+    """``user,item,rating`` lines as int, int and double.
 
-    A missing, extra, empty or unparsable field fails the job.
+    A missing, extra, empty or unparsable field fails the job, and so does a
+    blank line.
     """
-    raw = (
-        spark.read.schema(RATINGS_CSV_SCHEMA)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
-    ok = F.col("user").isNotNull() & F.col("item").isNotNull() & F.col("rating").isNotNull()
-    checked = _fail_unless(ok, F.lit("malformed ratings line: empty field"))
-    return raw.where(checked).select("user", "item", "rating")
+    p = spark.read.text(path).select("value", F.split("value", ",", -1).alias("p"))
+    user, item = F.expr("try_cast(p[0] AS INT)"), F.expr("try_cast(p[1] AS INT)")
+    rating = F.expr("try_cast(p[2] AS DOUBLE)")
+    ok = (F.size("p") == 3) & user.isNotNull() & item.isNotNull() & rating.isNotNull()
+    checked = _fail_unless(ok, F.concat(F.lit("malformed ratings line: "), F.col("value")))
+    return p.where(checked).select(user.alias("user"), item.alias("item"), rating.alias("rating"))
 
 
 def ratings_delimited_scan(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
