@@ -16,6 +16,27 @@ def test_idf_two_documents(spark):
     assert got == {(1, "a"): (1, 0.405465, 0.405465), (1, "b"): (2, 0.0, 0.0), (2, "b"): (2, 0.0, 0.0)}
 
 
+def test_rows_of_a_hot_term_spread_over_tasks(spark):
+    settings = {  # sizes at which so small a table counts as large
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {k: spark.conf.get(f"spark.sql.{k}", None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(f"spark.sql.{k}", v)
+    try:
+        term = F.when(F.col("id") % 3 > 0, "the").otherwise(F.concat(F.lit("w"), F.col("id") % 500))
+        tf = terms.term_frequency(spark.range(60000).select(F.col("id").alias("doc"), term.alias("term")), "doc", "term")
+        scored = terms.tfidf(tf, 60000, "doc", "term").withColumn("task", F.spark_partition_id())
+        hot = scored.groupBy("task").agg(F.sum((F.col("term") == "the").cast("int")).alias("n"), F.max("doc")).where("n > 0").collect()
+        assert len(hot) > 2 and sum(r.n for r in hot) == 40000
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(f"spark.sql.{k}") if v is None else spark.conf.set(f"spark.sql.{k}", v)
+
+
 def test_idf_rescale_min_doc_freq(spark):
     counts = spark.createDataFrame([(1, 0, 1.0), (1, 1, 1.0), (2, 1, 3.0)], "doc long, bucket int, tf double")
     got = {(r.doc, r.bucket): round(r.idf, 6) for r in terms.idf_rescale(counts, 2, "bucket", 0).collect()}

@@ -48,3 +48,13 @@ def broadcast_within(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BY
     """
     size = df.agg(F.sum(row_bytes).alias("bytes")).first()["bytes"] or 0
     return F.broadcast(df) if size <= limit else df
+
+
+def splittable(df: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of what ``df`` is joined to.
+
+    Spark splits a hot key only where both sides of a join come straight from
+    a shuffle.  A table just aggregated by the join key does not, so it is
+    dealt out once more; it has one row per key, few beside the other side.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.text import squeeze_space, trim_space, word_spans
-from wordmill.operators.parallel import spread
+from wordmill.operators.parallel import splittable, spread
 from wordmill.session import ensure_checkpoint_dir
 
 NOUN_TAGS = ("NNG", "NNP")
@@ -255,7 +255,7 @@ def tag_pages(
         )
     occ = occ.select(*keys, "wpos", "word", "begin", "end")
     tags = word_tags(occ.select("word").distinct(), dictionary, max_len)
-    t = occ.join(tags, "word")
+    t = occ.join(splittable(tags), "word")
     cut = F.col("begin") + F.col("head_len")
     head = F.struct(
         F.lit(0).alias("sub"),
