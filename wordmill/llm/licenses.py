@@ -1,9 +1,9 @@
 """Naming the licence notices in texts by conditional compression.
 
-A block of text that mentions a licence is compressed alone and again with
-each template as zstandard dictionary.  The template that saves most bytes is
-the closest wording; comparing the two word by word then confirms it and
-lists exactly which words differ.
+The words around every mention of a licence are compared with each template,
+which confirms a notice, finds its ends and lists exactly which words differ.
+The notice is then compressed alone and again with each confirmed template as
+zstandard dictionary; the one that saves most bytes is the closest wording.
 """
 
 from __future__ import annotations
@@ -35,73 +35,103 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]
-#: A block is worth compressing if one of these, in lower case, is in it.
+#: A notice holds one of these, in lower case.
 CUES = ("licen", "copyright", "permission is", "redistribut", "free software", "rights reserved")
-#: Share of a template's words that a block must hold in order.
+#: Share of a template's words that a notice must hold in order.
 LIKENESS = 0.8
 
+#: A number takes a "version" or "v." before it along, so that all ways to write a version are one word.
+_WORD = re.compile(r"(?:\b(?:version|v)[\W_]{0,12})?\b(\d+(?:\.\d+)*)\b|v(\d+(?:\.\d+)*)\b|[^\W_]+(?:\.[^\W_]+)*", re.IGNORECASE)
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[\w.-]*\w", text.lower())
+
+class _Words:
+    """Words of a text in lower case, the same with spellings levelled, and their places."""
+
+    def __init__(self, text: str, start: int = 0, end: int | None = None):
+        found = list(_WORD.finditer(text, start, len(text) if end is None else end))
+        self.own = [(m[1] or m[2] or m[0]).lower() for m in found]
+        self.level = [w.replace("licence", "license") if w[0].isalpha() else w.removesuffix(".0") for w in self.own]
+        self.places = [m.span() for m in found]
 
 
 @lru_cache(maxsize=1)
-def _coders() -> tuple:
-    plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-    primed = []
-    for name, wording in TEMPLATES:
-        known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        primed.append((name, wording, _words(wording), zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)))
-    return plain, primed
-
-
-@lru_cache(maxsize=4096)
-def match_block(block: str) -> tuple[str, float, str] | None:
-    """(licence, share of bytes saved, differing words) of the closest confirmed template, or None.
-
-    Templates are tried in the order of the bytes they save; ties go to the
-    longer wording.  Differences read ``-left out +put in``, within the stretch of the block that
-    the notice covers.
+def _templates() -> list[tuple[str, str, _Words]]:
+    return [(name, wording, _Words(wording)) for name, wording in TEMPLATES]
+
+
+@lru_cache(maxsize=1024)
+def _coder(wording: str | None) -> zstandard.ZstdCompressor:
+    if wording is None:
+        return zstandard.ZstdCompressor(level=19, write_content_size=False)
+    known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
+
+
+def _aligned(words: _Words, text: _Words, cue: int) -> tuple[int, int, str] | None:
+    """(first word, end, differing words) of the notice around the word ``cue`` that follows a template, or None."""
+    reach = len(words.own) * 5 // 4 + 2
+    low = max(0, cue - reach)
+    parts = difflib.SequenceMatcher(None, words.level, text.level[low : cue + reach], autojunk=False)
+    same = [(m.a, m.b + low, m.size) for m in parts.get_matching_blocks() if m.size]
+    # single words far from the rest are chance
+    while len(same) > 1 and (same[1][1] - same[0][1]) - (same[1][0] - same[0][0]) > same[0][2]:
+        del same[0]
+    while len(same) > 1 and (same[-1][1] - same[-2][1]) - (same[-1][0] - same[-2][0]) > same[-1][2]:
+        del same[-1]
+    if sum(size for *_, size in same) < LIKENESS * len(words.own):
+        return None
+    start, end = same[0][1], same[-1][1] + same[-1][2]
+    if not start <= cue < end:
+        return None
+    changes, a, b = [], 0, start
+    for i, j, size in [*same, (len(words.own), end, 0)]:
+        changes += [f"-{w}" for w in words.own[a:i]] + [f"+{w}" for w in text.own[b:j]]
+        for x, y in zip(words.own[i : i + size], text.own[j : j + size], strict=True):
+            changes += [f"-{x}", f"+{y}"] if x != y else []
+        a, b = i + size, j + size
+    return start, end, " ".join(changes)
+
+
+def match_notice(text: str, place: int, start: int, end: int) -> tuple[str, int, int, float, str] | None:
+    """(licence, start, end, share of bytes saved, differing words) of the notice around the cue at ``place``, or None.
+
+    Of all templates that the words confirm, the one that saves most bytes
+    names the notice; ties go to the longer wording.  Differences read
+    ``-left out +put in``.
     """
-    plain, primed = _coders()
-    data = block.encode("utf-8", "replace")
-    alone = len(plain.compress(data))
-    ranked = sorted(((alone - len(c.compress(data)), len(wording), name, words) for name, wording, words, c in primed), reverse=True)
-    own = _words(block)
-    for saved, _, name, words in ranked:
-        if saved <= 0:
-            return None
-        parts = difflib.SequenceMatcher(None, words, own, autojunk=False)
-        same = [m for m in parts.get_matching_blocks() if m.size]
-        if sum(m.size for m in same) < LIKENESS * len(words):
+    near = 25 * max(len(words.own) for *_, words in _templates())
+    own = _Words(text, max(start, place - near), min(end, place + near))
+    cue = next((i for i, (_, e) in enumerate(own.places) if e > place), None)
+    if cue is None:
+        return None
+    known, best = set(own.level), None
+    for name, wording, words in _templates():
+        if sum(w in known for w in words.level) < LIKENESS * len(words.level) or not (found := _aligned(words, own, cue)):
             continue
-        start, end = same[0].b, same[-1].b + same[-1].size
-        changes = []
-        for kind, a, b, c, d in parts.get_opcodes():
-            if kind != "equal":
-                changes += [f"-{w}" for w in words[a:b]] + [f"+{w}" for w in own[max(c, start) : min(d, end)]]
-        return name, saved / alone, " ".join(changes)
-    return None
+        first, last = own.places[found[0]][0], own.places[found[1] - 1][1]
+        data = " ".join(re.split(r"[\s*#/;]+", text[first:last])).encode("utf-8", "replace")
+        alone = len(_coder(None).compress(data))
+        saved = alone - len(_coder(wording).compress(data))
+        if saved > 0 and (best is None or (saved, len(wording)) > best[0]):
+            best = (saved, len(wording)), (name, first, last, saved / alone, found[2])
+    return best and best[1]
 
 
 def license_notices(text: str | None) -> list[tuple[str, int, int, float, str]]:
-    """(licence, start, end, saved, differences) of every block of a whole text that holds a notice."""
+    """(licence, start, end, saved, differences) of every notice of a whole text."""
     text, found, at = text or "", [], 0
     lowered = text.lower()
-    if len(lowered) != len(text) or not any(c in lowered for c in CUES):
-        if not any(c in lowered for c in CUES):
-            return []
+    if not any(c in lowered for c in CUES):
+        return []
+    if len(lowered) != len(text):
         lowered = "".join(c.lower() if c.isascii() else c for c in text)
-    places = sorted({m.start() for c in CUES for m in re.finditer(re.escape(c), lowered)})
-    for place in places:
+    for place in sorted({m.start() for c in CUES for m in re.finditer(re.escape(c), lowered)}):
         if place < at:
             continue
         start, end = text.rfind("\n", 0, place) + 1, text.find("\n", place)
-        end = at = len(text) if end < 0 else end
-        # a long line is cut around the cue: notices are short
-        start, end = max(start, place - 300), min(end, place + 1200)
-        if match := match_block(text[start:end]):
-            found.append((match[0], start, end, match[1], match[2]))
+        if match := match_notice(text, place, max(at, start), len(text) if end < 0 else end):
+            found.append(match)
+            at = match[2]
     return found
 
 
