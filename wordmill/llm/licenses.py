@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import difflib
 import re
+import sys
 from functools import lru_cache
 
 import pandas as pd
@@ -47,8 +48,8 @@ _WORD = re.compile(r"(?:\b(?:version|v)[\W_]{0,12})?\b(\d+(?:\.\d+)*)\b|v(\d+(?:
 class _Words:
     """Words of a text in lower case, the same with spellings levelled, and their places."""
 
-    def __init__(self, text: str, start: int = 0, end: int | None = None):
-        found = list(_WORD.finditer(text, start, len(text) if end is None else end))
+    def __init__(self, text: str, start: int = 0, end: int = sys.maxsize):
+        found = list(_WORD.finditer(text, start, end))
         self.own = [(m[1] or m[2] or m[0]).lower() for m in found]
         self.level = [w.replace("licence", "license") if w[0].isalpha() else w.removesuffix(".0") for w in self.own]
         self.places = [m.span() for m in found]
@@ -92,15 +93,17 @@ def _aligned(words: _Words, text: _Words, cue: int) -> tuple[int, int, str] | No
     return start, end, " ".join(changes)
 
 
-def match_notice(text: str, place: int, start: int, end: int) -> tuple[str, int, int, float, str] | None:
+def match_notice(text: str, place: int, start: int = 0) -> tuple[str, int, int, float, str] | None:
     """(licence, start, end, share of bytes saved, differing words) of the notice around the cue at ``place``, or None.
 
+    It begins at ``start`` or later and may run over several lines; comment
+    marks between its words do not count.
     Of all templates that the words confirm, the one that saves most bytes
     names the notice; ties go to the longer wording.  Differences read
     ``-left out +put in``.
     """
     near = 25 * max(len(words.own) for *_, words in _templates())
-    own = _Words(text, max(start, place - near), min(end, place + near))
+    own = _Words(text, max(start, place - near), place + near)
     cue = next((i for i, (_, e) in enumerate(own.places) if e > place), None)
     if cue is None:
         return None
@@ -128,8 +131,7 @@ def license_notices(text: str | None) -> list[tuple[str, int, int, float, str]]:
     for place in sorted({m.start() for c in CUES for m in re.finditer(re.escape(c), lowered)}):
         if place < at:
             continue
-        start, end = text.rfind("\n", 0, place) + 1, text.find("\n", place)
-        if match := match_notice(text, place, max(at, start), len(text) if end < 0 else end):
+        if match := match_notice(text, place, at):
             found.append(match)
             at = match[2]
     return found
