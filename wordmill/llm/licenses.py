@@ -20,24 +20,75 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.common import documents
 
-#: Usual wordings of notices by licence; the first sentences of long texts.
+_BSD_GRANT = (
+    "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided "
+)
+_BSD_ADVERTISING = (
+    "3. All {advertising materials} mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization. "
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote products} derived from this "
+    "software without specific prior written permission."
+)
+_MIT_GRANT = (
+    "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    '(the "Software"), to {%s the Software} without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is {furnished to do so, %s"
+)
+_GPL_GRANT = "This program is free software: you can redistribute it and/or modify it under the terms of "
+
+#: Names in short notices, and what stands for them in the result.  Names without a version are unknown variants.
+_NAMES = [
+    *[(f"Apache-{v}", f"Apache {n}") for v in ("1.0", "1.1", "2.0") for n in (f"License, Version {v}", f"Software License, Version {v}", f"{v} License")],
+    ("MIT", "MIT License"), ("MIT-0", "MIT No Attribution License"), ("MIT-0", "MIT-0 License"), ("ISC", "ISC License"),
+    *[(f"BSD-{n}-Clause", f"{name} License") for n, w in ((2, "two"), (3, "three"), (4, "four")) for name in (f"BSD {n}-Clause", f"{n}-Clause BSD", f"{w}-clause BSD")],
+    *[(f"MPL-{v}", f"Mozilla Public License, version {v}") for v in ("1.0", "1.1", "2.0")],
+    *[(f"EPL-{v}", f"Eclipse Public License, version {v}") for v in ("1.0", "2.0")],
+    *[(f"CC-{c}-{v}", f"CC {c} {v}") for c in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")],
+    ("CC0-1.0", "CC0 1.0"),
+    ("Apache-unknown-variant", "Apache License"), ("Apache-unknown-variant", "Apache Software License"), ("BSD-unknown-variant", "BSD License"),
+    ("MPL-unknown-variant", "Mozilla Public License"), ("EPL-unknown-variant", "Eclipse Public License"), ("CC-unknown-variant", "CC"),
+]
+_GNU = [
+    *[(f"GPL-{v}.0", "General", v) for v in "123"], ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]
+_CC = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    *[(c, n + d) for c, n in (("BY-ND", "Attribution-"), ("BY-NC-ND", "Attribution-NonCommercial-")) for d in ("NoDerivatives", "NoDerivs")],
+]
+
+#: Usual wordings of notices by licence.  Words in braces decide which licence it is: they must stand in the notice exactly and together.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("all-rights-reserved", "All rights reserved."),
-]
+    *[(name, f"{verb} under the {{{title}}}.") for name, title in _NAMES if not title.startswith("CC") for verb in ("Licensed", "Released")],
+    *[(name, f"Licensed under {{{title}}}.") for name, title in _NAMES if title.startswith("CC")],
+    ("Apache-2.0", 'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in compliance with the License.'),
+    ("MIT", _MIT_GRANT % ("deal in", "subject to the following conditions}: The above copyright notice and this permission notice shall be included in all copies")),
+    ("MIT-0", _MIT_GRANT % ("deal in", "THE SOFTWARE IS PROVIDED} AS IS")),
+    ("NCSA", _MIT_GRANT % ("deal with", "subject to the following conditions}: Redistributions of source code must retain the above copyright notice")),
+    ("MIT-unknown-variant", "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and {associated documentation files}"),
+    ("ISC", "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or without fee is hereby granted, {provided that the above copyright notice} and this permission notice appear in all copies."),
+    ("BSD-2-Clause", _BSD_GRANT + "{with the distribution. THIS SOFTWARE IS PROVIDED} BY"),
+    ("BSD-3-Clause", _BSD_GRANT + "with the distribution. 3. " + _BSD_NAMES),
+    ("BSD-4-Clause", _BSD_GRANT + "with the distribution. " + _BSD_ADVERTISING + "4. " + _BSD_NAMES),
+    ("BSD-unknown-variant", "{Redistribution and use in source and binary forms}, with or without modification, are permitted"),
+    *[(name, f"This work is licensed under the {{GNU {kind} Public License, version {v}}}.") for name, kind, v in _GNU],
+    *[(name, f"{_GPL_GRANT}the {{GNU {kind} Public License}} as published by the Free Software Foundation, either {{version {v} of the License}}, or (at your option) any later version.") for name, kind, v in _GNU],
+    *[(name, f"{_GPL_GRANT}the {{GNU {kind} Public License version {v}}} as published by the Free Software Foundation.") for name, kind, v in _GNU],
+    *[(f"{name}-unknown-variant", f"{start}the {{GNU {kind} Public License}}") for name, kind in (("GPL", "General"), ("LGPL", "Lesser General"), ("LGPL", "Library General"), ("AGPL", "Affero General")) for start in (_GPL_GRANT, "This work is licensed under ")],
+    *[("MPL-" + v, f"This Source Code Form is subject to the terms of the {{Mozilla Public License, v. {v}}}.") for v in ("1.1", "2.0")],
+    *[(f"CC-{c}-{v}", f"This work is licensed under a {{Creative Commons {title} {v}}} {'International' if v == '4.0' else 'Unported'} License.") for c, title in _CC for v in ("1.0", "2.0", "2.5", "3.0", "4.0")],
+    ("CC-unknown-variant", "This work is licensed under a {Creative Commons}"),
+    ("all-rights-reserved", "{All rights reserved}."),
+]
 #: A notice holds one of these, in lower case.
-CUES = ("licen", "copyright", "permission is", "redistribut", "free software", "rights reserved")
+CUES = ("licen", "copyright", "permission is", "permission to use", "redistribut", "free software", "rights reserved")
+#: End of the names of notices whose licence is known but not its variant or version.
+UNKNOWN = "-unknown-variant"
 #: Share of a template's words that a notice must hold in order.
 LIKENESS = 0.8
 
@@ -56,8 +107,18 @@ class _Words:
 
 
 @lru_cache(maxsize=1)
-def _templates() -> list[tuple[str, str, _Words]]:
-    return [(name, wording, _Words(wording)) for name, wording in TEMPLATES]
+def _templates() -> list[tuple[str, str, _Words, list[range]]]:
+    """(licence, wording, its words, the places of its deciding words) of every template."""
+    out = []
+    for name, marked in TEMPLATES:
+        before, deciding = 0, []
+        for i, part in enumerate(re.split("[{}]", marked)):
+            size = len(_Words(part).own)
+            deciding += [range(before, before + size)] * (i % 2)
+            before += size
+        wording = re.sub("[{}]", "", marked)
+        out.append((name, wording, _Words(wording), deciding))
+    return out
 
 
 @lru_cache(maxsize=1024)
@@ -68,7 +129,7 @@ def _coder(wording: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
 
 
-def _aligned(words: _Words, text: _Words, cue: int) -> tuple[int, int, str] | None:
+def _aligned(words: _Words, deciding: list[range], text: _Words, cue: int) -> tuple[int, int, str] | None:
     """(first word, end, differing words) of the notice around the word ``cue`` that follows a template, or None."""
     reach = len(words.own) * 5 // 4 + 2
     low = max(0, cue - reach)
@@ -81,6 +142,8 @@ def _aligned(words: _Words, text: _Words, cue: int) -> tuple[int, int, str] | No
         del same[-1]
     if sum(size for *_, size in same) < LIKENESS * len(words.own):
         return None
+    if not all(any(a <= d.start and d.stop <= a + size for a, _, size in same) for d in deciding):
+        return None
     start, end = same[0][1], same[-1][1] + same[-1][2]
     if not start <= cue < end:
         return None
@@ -99,24 +162,28 @@ def match_notice(text: str, place: int, start: int = 0) -> tuple[str, int, int,
     It begins at ``start`` or later and may run over several lines; comment
     marks between its words do not count.
     Of all templates that the words confirm, the one that saves most bytes
-    names the notice; ties go to the longer wording.  Differences read
+    names the notice; ties go to the longer wording, and unknown variants come
+    last.  Differences read
     ``-left out +put in``.
     """
-    near = 25 * max(len(words.own) for *_, words in _templates())
+    near = 25 * max(len(words.own) for _, _, words, _ in _templates())
     own = _Words(text, max(start, place - near), place + near)
     cue = next((i for i, (_, e) in enumerate(own.places) if e > place), None)
     if cue is None:
         return None
     known, best = set(own.level), None
-    for name, wording, words in _templates():
-        if sum(w in known for w in words.level) < LIKENESS * len(words.level) or not (found := _aligned(words, own, cue)):
+    for name, wording, words, deciding in _templates():
+        if not all(words.level[i] in known for d in deciding for i in d) or sum(w in known for w in words.level) < LIKENESS * len(words.level):
+            continue
+        if not (found := _aligned(words, deciding, own, cue)):
             continue
         first, last = own.places[found[0]][0], own.places[found[1] - 1][1]
         data = " ".join(re.split(r"[\s*#/;]+", text[first:last])).encode("utf-8", "replace")
         alone = len(_coder(None).compress(data))
         saved = alone - len(_coder(wording).compress(data))
-        if saved > 0 and (best is None or (saved, len(wording)) > best[0]):
-            best = (saved, len(wording)), (name, first, last, saved / alone, found[2])
+        rank = not name.endswith(UNKNOWN), saved, len(wording)
+        if saved > 0 and (best is None or rank > best[0]):
+            best = rank, (name, first, last, saved / alone, found[2])
     return best and best[1]
 
 
