@@ -76,6 +76,14 @@ def added_bytes(candidate: str, surrounding: str) -> int:
     return len(coder.compress(candidate.encode("utf-8", "replace"))) - len(coder.compress(b""))
 
 
+def _without_copies(surrounding: str, candidate: str) -> str:
+    """The surrounding text without the candidate's own copies, which explain nothing, also where a name or full stop adjoins them."""
+    for part in sorted({candidate, *re.split(r"[=.!?]+", candidate)}, key=len, reverse=True):
+        if len(part) >= 8:
+            surrounding = surrounding.replace(part, " ")
+    return surrounding
+
+
 def _explained(candidate: str) -> bool:
     """One kind of character only: a word, a constant's name or a number, whatever its cost."""
     return not (any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate))
@@ -91,7 +99,7 @@ def novel_spans(text: str, known: list[Span], novelty: float = NOVELTY) -> list[
             if _explained(c[0]) or any(s < c.end() and c.start() < e for s, e, _ in known):
                 continue
             around = text[max(0, c.start() - SURROUNDING) : c.start()] + " " + text[c.end() : c.end() + SURROUNDING]
-            if added_bytes(c[0], around) >= novelty * len(c[0]):
+            if added_bytes(c[0], _without_copies(around, c[0])) >= novelty * len(c[0]):
                 found.append((c.start(), c.end(), "novel"))
     return found
 
