@@ -4,14 +4,19 @@ Known forms are assignments to a name like ``password``, access keys and long
 hexadecimal numbers.  Other secrets are strings near a word such as
 ``credential`` that nothing around them explains: each candidate's cost is the
 number of bytes it adds to a zstandard frame whose dictionary holds common
-identifiers and the text around it.  Words, paths and repeated names cost
-little there; random strings cost nearly their full entropy.
+identifiers and the text around it, or the size of its letters coded one after
+the other, if that is less.  Words, paths, numbers and repeated names cost
+little in one of the two; random strings cost nearly their full entropy.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import Counter
+from functools import lru_cache
+from itertools import pairwise
 
 import pandas as pd
 import zstandard
@@ -35,7 +40,7 @@ CONTEXT_WORDS = [
 _CONTEXT = re.compile("|".join(map(re.escape, CONTEXT_WORDS)))
 #: How far after such a word a secret may start, and the characters of text on each side that may explain it.
 REACH, SURROUNDING = 80, 400
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.!@#$%^&*?-]{12,}")
 #: Bytes per character that a candidate must add.  Random letters and digits need 0.75, words and names under 0.5.
 NOVELTY = 0.62
 #: Common names and words of source code and configuration, as compressor dictionary.
@@ -54,6 +59,41 @@ IDENTIFIERS = (
     "update url user username utility value variable version password_reset your_api_key_here xxxxxxxxxxxxxxxx .json .yaml .py .com"
 )
 
+#: Words of several languages, from which the pairs of letters in words and names are counted.
+WORDS = (
+    "about above across action active actually after again against almost already although always among another answer anything around "
+    "available because become before behind being believe below better between beyond black board bring brought building business called "
+    "cannot carefully center certain change character children choose clear close common community company complete computer condition "
+    "consider continue country course current daily data decision department describe different difficult discussion during early easily "
+    "education effect either emergency employee encryption engineering enough entirely especially every everything evidence exactly expected "
+    "experience explain family father feature figure final finish follow foreign forward friend further general getting government great "
+    "ground growing happen having health history holding household however human hundred immediately important including increase independent "
+    "individual industry information inside instead interesting international internationalization investment itself judge keeping kitchen "
+    "knowledge known language large later leave letter level light likely little living machine making management market material matter "
+    "maybe meaning measure medical meeting member might million minute moment money month morning mother movement music myself national "
+    "nature necessary network never night nothing notice often opening operation opportunity order other outside particularly passing patient "
+    "pattern people perhaps person physical picture place plan play point policy political popular position possible power practice prepare "
+    "present pressure pretty prevent private probably problem produce professional program project protect provide public purpose quality "
+    "question quickly quiet quite rather reach ready really reason receive recently recognize record reduce relationship remain remember "
+    "report representative require research responsibility result return right running science season second section security seem sense "
+    "series serious several should simple simply since situation small social society someone something sometimes soon source south special "
+    "specific standard start statement station still story straight street strong structure student study subject success such suddenly "
+    "suggest summer support sure surface system taking teacher technology telephone themselves there therefore these thing think though "
+    "thought thousand through throughout together tomorrow toward traditional training travel treatment trouble truth trying turning "
+    "understand unfortunately university until usually various view visit voice waiting walking wanted watch water weather website week "
+    "weight welcome western whatever whether which while white whole why window winter wish within without woman wonder word working world "
+    "worth would writing wrong yellow yesterday young yourself zero auch aber nicht werden wurde haben einen zwischen geschichte gesellschaft "
+    "sicherheit schluessel benutzer kennwort verwaltung entwicklung deutschland wirtschaft schiff fahrt donau moeglich verschiedene jahrhundert "
+    "cuando donde tambien entre desde hasta porque siempre informacion desarrollo contrasena usuario nuestro trabajo gobierno ciudad durante "
+    "avec dans pour mais leurs toujours aujourd quelques developpement utilisateur connaissance gouvernement plusieurs entreprise premier "
+    "della nella sono anche questo perche informazione sviluppo citta niet voor maar deze worden ontwikkeling gebruiker przez ktory "
+    "jest bardzo wszystko uzytkownik haslo szczegolnie rzeczpospolita http https www example.com example.org mail github.com index.html "
+    "2020-01-01 2021-12-31 2024-06-15 10:20:30 1000 100 200 2000 user_name file_name src/main/java test_case get_value set_value"
+)
+#: Bits for a capital within a word, for telling a digit or a separator from others of its kind, and pairs that each character is granted beforehand.
+CAPITAL, DIGIT, SEPARATOR, GRANTED = 3.0, math.log2(10), 1.5, 4.0
+_LEVEL = str.maketrans("123456789_-./=\n\t:,;()\"'", "0" * 9 + " " * 14)
+
 Span = tuple[int, int, str]
 
 
@@ -84,9 +124,34 @@ def _without_copies(surrounding: str, candidate: str) -> str:
     return surrounding
 
 
-def _explained(candidate: str) -> bool:
-    """One kind of character only: a word, a constant's name or a number, whatever its cost."""
-    return not (any(c.isdigit() for c in candidate) and any(c.isalpha() for c in candidate))
+@lru_cache(maxsize=1)
+def _usual_pairs() -> Counter:
+    return Counter(pairwise(f" {IDENTIFIERS[IDENTIFIERS.index('access') :]} {WORDS} ".lower().translate(_LEVEL)))
+
+
+def letter_bytes(candidate: str, surrounding: str) -> float:
+    """Bytes of the candidate when each character is coded by how often it follows the one before, in known words and in the surrounding text.
+
+    A byte-wise compressor cannot foresee a word it has not seen; its letters
+    still follow each other as in other words, and those of a random string do not.
+    """
+    pairs = _usual_pairs() + Counter(pairwise(surrounding.lower().translate(_LEVEL)))
+    before, single = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        single[b] += n
+    total, bits = sum(single.values()), 0.0
+    for a, b in pairwise(" " + candidate.lower().translate(_LEVEL)):
+        alone = (single[b] + 1) / (total + 95)
+        bits -= math.log2((pairs[a, b] + GRANTED * alone) / (before[a] + GRANTED))
+        bits += DIGIT if b == "0" else SEPARATOR if b == " " else 0
+    return (bits + CAPITAL * len(re.findall("[a-z0-9][A-Z]", candidate))) / 8
+
+
+def _is_novel(candidate: str, surrounding: str, novelty: float) -> bool:
+    """Whether neither way to compress the candidate foresees it."""
+    around, least = _without_copies(surrounding, candidate), novelty * len(candidate)
+    return added_bytes(candidate, around) >= least and letter_bytes(candidate, around) >= least
 
 
 def novel_spans(text: str, known: list[Span], novelty: float = NOVELTY) -> list[Span]:
@@ -96,10 +161,11 @@ def novel_spans(text: str, known: list[Span], novelty: float = NOVELTY) -> list[
         at = max(m.end(), done)
         while (c := _CANDIDATE.search(text, at, len(text))) and c.start() <= m.end() + REACH:
             at = done = c.end()
-            if _explained(c[0]) or any(s < c.end() and c.start() < e for s, e, _ in known):
+            # a value that goes on with a password sign after its known part is measured as a whole
+            if any(s < c.end() and c.start() < e and not (kind == "assign" and e < c.end() and text[e] in "!@#$%^&*?") for s, e, kind in known):
                 continue
             around = text[max(0, c.start() - SURROUNDING) : c.start()] + " " + text[c.end() : c.end() + SURROUNDING]
-            if added_bytes(c[0], _without_copies(around, c[0])) >= novelty * len(c[0]):
+            if _is_novel(c[0], around, novelty):
                 found.append((c.start(), c.end(), "novel"))
     return found
 
