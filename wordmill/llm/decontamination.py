@@ -10,7 +10,9 @@ threshold, no item of the block can, and it is skipped; the few blocks left
 are scored exactly.
 
 A retrieved item counts as leaked once the words of both its parts, question
-and answer, are found in the passage in their order, as shingles.
+and answer, are found in the passage in their order, as shingles.  Short items
+say too little for that: they count only where question and answer follow
+each other word for word, and are looked up as whole sequences.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from wordmill.sources.tables import read_table
 
 #: Text of test items in one index; larger benchmarks are searched in several indexes, one after the other.
 INDEX_BYTES = 16 << 20
-#: Shorter items say too little to tell a leak from chance.
+#: Shorter items must be found as one exact sequence of words.
 LEAST_WORDS = 8
 #: Share of its own best score from which an item is retrieved.
 SCORE_SHARE = 0.6
@@ -98,22 +100,71 @@ class _Index:
     block_needs: np.ndarray
 
 
-def build_index(items: list[tuple[int, str]], score_share: float = SCORE_SHARE) -> list[_Index]:
-    """Indexes of (item_id, text) rows, one per length class.  Items under ``LEAST_WORDS`` words are left out."""
-    known = [(i, t, w) for i, t in items if i is not None and len(w := plain_words(t)) >= LEAST_WORDS]
+@dataclass
+class _ShortItems:
+    """Items of few words: (item_id, score) by word sequence, and the sorted sums of the words' codes by length."""
+
+    items: dict[tuple[bytes, ...], list[tuple[int, float]]]
+    codes: dict[bytes, int]
+    sums: dict[int, np.ndarray]
+
+
+#: Weight of a word's code by its place in a sequence, modulo 2**64.
+_PLACES = [np.uint64(pow(0x9E3779B97F4A7C15, i, 1 << 64)) for i in range(LEAST_WORDS)]
+
+
+def _sums(codes: np.ndarray, n: int) -> np.ndarray:
+    """One number for every sequence of ``n`` words."""
+    return sum(codes[i : len(codes) - n + 1 + i] * _PLACES[i] for i in range(n))
+
+
+def _short_items(members: list, idf: dict[bytes, float], mean: float) -> _ShortItems:
+    items, sums = defaultdict(list), defaultdict(list)
+    codes = {x: i for i, x in enumerate(sorted({x for *_, w in members for x in w}), 1)}
+    for i, _, words in members:
+        items[tuple(words)].append((i, sum(_impacts(words, idf, mean).values())))
+    for words in items:
+        sums[len(words)].append(_sums(np.array([codes[x] for x in words], dtype=np.uint64), len(words))[0])
+    return _ShortItems(dict(items), codes, {n: np.unique(np.array(x, dtype=np.uint64)) for n, x in sums.items()})
+
+
+def _exact_items(short: _ShortItems, words: list[bytes]) -> Iterator[tuple[int, float]]:
+    """(item_id, score) of every short item that stands in ``words``."""
+    codes = np.fromiter(map(short.codes.get, words, repeat(0)), np.uint64, len(words))
+    for n, wanted in short.sums.items():
+        if n <= len(words):
+            own = _sums(codes, n)
+            near = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
+            for at in np.flatnonzero(wanted[near] == own).tolist():
+                yield from short.items.get(tuple(words[at : at + n]), ())
+
+
+def _impacts(words: list[bytes], idf: dict[bytes, float], mean: float) -> dict[bytes, float]:
+    norm = K1 * (1 - B + B * len(words) / mean)
+    return {x: idf[x] * f * (K1 + 1) / (f + norm) for x, f in Counter(words).items()}
+
+
+def build_index(items: list[tuple[int, str]], score_share: float = SCORE_SHARE) -> list[_Index | _ShortItems]:
+    """Indexes of (item_id, text) rows, one per length class, and one of all items under ``LEAST_WORDS`` words.
+
+    A single word is no question with an answer and is left out.
+    """
+    known = [(i, t, w) for i, t in items if i is not None and len(w := plain_words(t)) >= 2]
     n, mean = len(known), sum(len(w) for *_, w in known) / max(len(known), 1)
     frequency = Counter(x for *_, w in known for x in set(w))
     idf = {x: math.log(1 + (n - f + 0.5) / (f + 0.5)) for x, f in frequency.items()}
     classes = defaultdict(list)
+    short = [item for item in known if len(item[2]) < LEAST_WORDS]
     for item in known:
-        classes[max(6, math.ceil(math.log2(len(item[2]))))].append(item)
-    return [_index(members, 2**size, idf, mean, score_share) for size, members in sorted(classes.items())]
+        if len(item[2]) >= LEAST_WORDS:
+            classes[max(6, math.ceil(math.log2(len(item[2]))))].append(item)
+    indexes = [_index(members, 2**size, idf, mean, score_share) for size, members in sorted(classes.items())]
+    return indexes + ([_short_items(short, idf, mean)] if short else [])
 
 
 def _index(members: list, stride: int, idf: dict[bytes, float], mean: float, score_share: float) -> _Index:
     members = sorted(members, key=lambda m: (sorted(m[2], key=idf.get)[-1], m[0]))
-    norm = [K1 * (1 - B + B * len(w) / mean) for *_, w in members]
-    impacts = [{x: idf[x] * f * (K1 + 1) / (f + k) for x, f in Counter(w).items()} for (*_, w), k in zip(members, norm, strict=True)]
+    impacts = [_impacts(w, idf, mean) for *_, w in members]
     needs = [score_share * sum(x.values()) for x in impacts]
     postings, block_needs = defaultdict(dict), []
     for block, at in enumerate(range(0, len(members), BLOCK_ITEMS)):
@@ -162,11 +213,16 @@ def _candidates(index: _Index, docs: list[list[bytes]]) -> Iterator[tuple[int, i
         yield doc, key // n - int(stretches[doc]), key % n
 
 
-def find_items(indexes: list[_Index], texts: list[str | None], overlap: float = OVERLAP) -> list[list[tuple]]:
+def find_items(indexes: list[_Index | _ShortItems], texts: list[str | None], overlap: float = OVERLAP) -> list[list[tuple]]:
     """For each text the leaked items as (item_id, score, question_overlap, answer_overlap), by item_id."""
     docs = [plain_words(t) for t in texts]
     best: list[dict] = [{} for _ in docs]
     for index in indexes:
+        if isinstance(index, _ShortItems):
+            for own, words in zip(best, docs, strict=True):
+                for i, score in _exact_items(index, words):
+                    own[i] = max((i, score, 1.0, 1.0), own.get(i, (i, score, 1.0, 1.0)))
+            continue
         for doc, stretch, block in _candidates(index, docs):
             passage = docs[doc][max(0, stretch - 1) * index.stride : (stretch + 2) * index.stride]
             words, shingles = set(passage), {}
@@ -186,7 +242,7 @@ def find_items(indexes: list[_Index], texts: list[str | None], overlap: float =
     return [[x[i] for i in sorted(x)] for x in best]
 
 
-def leaked_items(text: Column, indexes: list[_Index], spark: SparkSession) -> Column:
+def leaked_items(text: Column, indexes: list[_Index | _ShortItems], spark: SparkSession) -> Column:
     """The items leaked into each whole text, an array of ``MATCH``; empty for null and empty texts."""
     shared = spark.sparkContext.broadcast(indexes)
 
@@ -205,7 +261,7 @@ def leaked_items(text: Column, indexes: list[_Index], spark: SparkSession) -> Co
     return found.asNondeterministic()(text)
 
 
-def benchmark_indexes(benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[list[_Index]]:
+def benchmark_indexes(benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[list[_Index | _ShortItems]]:
     """Indexes over (item_id, text), each holding about ``index_bytes`` of text at most."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(size / index_bytes)
@@ -218,7 +274,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """Rows (doc_id, item_id, score, question_overlap, answer_overlap), one per document row and leaked item.
 
     Items that share an id are told apart by text, and the best one is
-    returned.  Null ids of items and items without text are not searched; an
+    returned.  Items without id and items of less than two words are not searched; an
     empty table on either side gives an empty result.
     """
     out = docs.sparkSession.createDataFrame([], T.StructType([docs.schema[doc_id], *MATCH.fields]))
@@ -229,9 +285,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
+    """``docs`` without the documents that hold a test item, whether it has an id or not."""
     columns = docs.columns
-    for indexes in benchmark_indexes(benchmark):
+    for indexes in benchmark_indexes(benchmark.select(F.lit(0).alias("item_id"), "text")):
         docs = docs.withColumn("_leaks", F.size(leaked_items(F.col(text), indexes, docs.sparkSession))).filter("_leaks = 0").select(*columns)
     return docs
 
