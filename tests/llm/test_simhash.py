@@ -79,3 +79,9 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert kept.columns == table.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 3, 4, 9]
     assert simhash.near_duplicates(docs([])).count() == 0
+
+
+def test_repeated_rows_and_ids_leave_one_row_of_each_group(docs):
+    text, other = " ".join(f"word{i}" for i in range(400)), "quite another text " * 30
+    kept = simhash.drop_near_duplicates(docs([(1, text), (1, text), (2, other), (2, text), (3, text), (4, "alone"), (None, text)]))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, text), (1, text), (2, other), (4, "alone")]

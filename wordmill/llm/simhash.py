@@ -163,6 +163,18 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, group_limit: int = GRO
         depth += 1
 
 
+def _grouped_prints(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """``doc`` and ``fp`` of every row, with ``first``: the smallest (doc, fp) of its group, null where all ids are."""
+    prints = shared_copy(docs.select(F.col(doc_id).cast("long").alias("doc"), fingerprints(F.col(text), shingle_words).alias("fp")))
+    first = prints.filter("doc is not null").groupBy("fp").agg(F.min("doc").alias("doc"))
+    # an id may name several rows: fingerprints get names of their own, and components their smallest id after it
+    named = first.select("fp", F.col("fp").alias("doc"))
+    parts = connected_components(fingerprint_links(named, radius))
+    joined = first.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("part", F.coalesce("component", "fp"))
+    least = joined.groupBy("part").agg(F.min(F.struct("doc", "fp")).alias("first"))
+    return prints.join(joined.select("fp", "part").join(least, "part").select("fp", "first"), "fp", "left")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
@@ -175,27 +187,30 @@ def near_duplicates(
     without id takes part in nothing: its component is null.  An empty table
     gives an empty result; other columns are not read.
     """
-    prints = shared_copy(docs.select(F.col(doc_id).cast("long").alias("doc"), fingerprints(F.col(text), shingle_words).alias("fp")))
-    first = prints.filter("doc is not null").groupBy("fp").agg(F.min("doc").alias("doc"))
-    # an id may name several rows: fingerprints get names of their own, and components their smallest id after it
-    named = first.select("fp", F.col("fp").alias("doc"))
-    parts = connected_components(fingerprint_links(named, radius))
-    joined = first.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn("part", F.coalesce("component", "fp"))
-    least = joined.groupBy("part").agg(F.min("doc").alias("component_id"))
-    of_print = joined.select("fp", "part").join(least, "part").select("fp", "component_id")
-    return prints.join(of_print, "fp", "left").select(
-        F.col("doc").alias(doc_id), F.col("fp").alias("fingerprint"), F.when(F.col("doc").isNotNull(), F.col("component_id")).alias("component_id")
+    return _grouped_prints(docs, doc_id, text, shingle_words, radius).select(
+        F.col("doc").alias(doc_id), F.col("fp").alias("fingerprint"), F.when(F.col("doc").isNotNull(), F.col("first.doc")).alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one of smallest id.
+    """``docs`` with exactly one row of each group of near duplicates, one of smallest id.
 
-    Rows that share that id all stay, as do rows without id.
+    Rows that share an id are told apart by fingerprint.  Rows without id all
+    stay.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, radius)
-    extra = found.filter(F.col("component_id") != F.col(doc_id)).select(F.col(doc_id).alias("_extra")).distinct()
-    return docs.join(extra, docs[doc_id] == extra["_extra"], "left_anti")
+    rows = _grouped_prints(docs, doc_id, text, shingle_words, radius).filter("doc is not null")
+    rows = shared_copy(rows.select("doc", "fp", (F.struct("doc", "fp") == F.col("first")).alias("stays")))
+    ids = rows.groupBy("doc").agg(F.count("*").alias("n"), F.bool_or("stays").alias("stays"))
+    extra = ids.filter("n > 1 or not stays").select(F.col("doc").alias("_extra"))
+    kept = docs.join(extra, docs[doc_id] == extra["_extra"], "left_anti")
+    repeated = shared_copy(ids.filter("n > 1 and stays").select(F.col("doc").alias("_doc")))
+    if repeated.isEmpty():
+        return kept
+    # only rows of repeated ids need their fingerprints again
+    several = docs.join(repeated, docs[doc_id] == repeated["_doc"], "left_semi").withColumn("_fp", fingerprints(F.col(text), shingle_words))
+    staying = rows.filter("stays").select(F.col("doc").alias("_doc"), F.col("fp").alias("_print"))
+    one = several.join(staying, (several[doc_id] == staying["_doc"]) & (several["_fp"] == staying["_print"]), "left_semi")
+    return kept.unionByName(one.dropDuplicates([doc_id, "_fp"]).drop("_fp"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
