@@ -152,9 +152,10 @@ def trained_topic_lexicon(
     seed: int = 1,
     n: int = 200,
     grp_ts: int | None = None,
+    num_partitions: int = 1,
 ) -> DataFrame:
     """End to end: train vectors on a feed, then weight each topic's neighbours."""
-    model = emb.word2vec_train(_feed_sentences(spark, data_dir, seed_no), "values", seed=seed)
+    model = emb.word2vec_train(_feed_sentences(spark, data_dir, seed_no), "values", seed=seed, num_partitions=num_partitions)
     v = emb.model_vectors(model)
     queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
     scored = sim.score_against_queries(v, queries)
