@@ -130,8 +130,11 @@ def format_conversations(
     ways = _ways(links, spans).withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
     path = shared_copy(ways).select("tree", F.col("leaf").alias("node"), F.col("replies").alias("place"), "leaf", "branch", "score")
     for k, span in reversed(list(enumerate(spans[:-1]))):
-        up = path.join(span.select("tree", "node", "above"), ["tree", "node"])
-        path = path.unionByName(up.select("tree", F.col("above").alias("node"), (F.col("place") - (1 << k)).alias("place"), "leaf", "branch", "score"))
+        # each message found so far stays and adds the one 2^k replies up, if there is one
+        both = path.join(span.select("tree", "node", "above"), ["tree", "node"], "left")
+        here, up = F.struct("node", "place"), F.struct(F.col("above").alias("node"), (F.col("place") - (1 << k)).alias("place"))
+        steps = F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, up))
+        path = both.select("tree", "leaf", "branch", "score", F.inline(steps))
 
     turns = known.drop("above", "score").join(path, ["tree", "node"])
     formatted = turns.groupBy("tree", "leaf", "branch", "score").agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
