@@ -34,3 +34,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, run-unique folder for one job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/wordmill/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever store its path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

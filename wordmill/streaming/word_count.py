@@ -13,11 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+from wordmill.session import path_exists
 
 
 def windowed_word_count(
@@ -57,7 +53,7 @@ def run_word_count(
 
     # each trigger replaces the previous result, so the folder must be this
     # query's own: new, or left by an earlier run with the same checkpoint
-    if _exists(lines.sparkSession, out_path) and not _exists(lines.sparkSession, checkpoint):
+    if path_exists(lines.sparkSession, out_path) and not path_exists(lines.sparkSession, checkpoint):
         raise FileExistsError(f"{out_path} exists and was not written by this query")
 
     def overwrite(batch: DataFrame, _batch_id: int) -> None:
