@@ -102,3 +102,49 @@ def test_jobs_rerun_on_the_same_output_take_only_new_pages(spark, tmp_path):
     fresh = stream_jobs.stream_feed_term_points(spark, str(tmp_path))
     assert sorted(counted.collect()) == sorted(fresh.collect())
     assert stream_jobs.stream_feed_term_points(spark, str(tmp_path), seed_no=-1).count() == 0
+
+
+def test_trends_of_a_store_that_grows_equal_those_of_all_pages(spark, tmp_path):
+    source = spark.read.parquet(f"{data_dir('odd')}/crawl_pages.parquet")
+    lex, user = (read_table(spark, data_dir("odd"), t) for t in ("morph_lexicon", "user_dictionary"))
+    lex.write.parquet(f"{tmp_path}/morph_lexicon.parquet")
+    user.write.parquet(f"{tmp_path}/user_dictionary.parquet")
+    for rest in (0, 1):
+        source.where(F.col("crawl_no") % 2 == rest).write.mode("append").parquet(f"{tmp_path}/crawl_pages.parquet")
+        got = stream_jobs.streamed_term_trends(spark, str(tmp_path), points_path=f"{tmp_path}/points", max_files_per_trigger=1)
+    # the last batch ran but its end was not noted: a restart runs it again
+    last = max(int(p.name) for p in (tmp_path / "points_progress/commits").iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (tmp_path / "points_progress/commits" / name).unlink()
+    got = stream_jobs.streamed_term_trends(spark, str(tmp_path), points_path=f"{tmp_path}/points")
+    pages = source.where("status = 'SUCC' AND reg_date IS NOT NULL")
+    nouns = noun_tokens(tag_pages(pages, lex, user, carry=("seed_no", "reg_date"))).select("seed_no", "reg_date", "morph").collect()
+    totals = {}
+    for r in nouns:
+        window = int(r.reg_date.timestamp()) // 10800
+        totals.setdefault(window, {}).setdefault((r.morph, str(r.seed_no)), []).append(1)
+    exp = set()
+    for window, own in totals.items():
+        best = sorted((-len(v), *k) for k, v in own.items())[:10]
+        exp |= {((window + 1) * 10800, rank + 1, term, feed, -c) for rank, (c, term, feed) in enumerate(best)}
+    assert {(int(r.window_end.timestamp()), *r[1:]) for r in got.collect()} == exp and exp
+
+
+def test_each_file_of_the_feed_folders_counts_once(spark, tmp_path):
+    def add(feed, name, text):
+        folder = tmp_path / f"in/seed_no={feed}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+    def counts():
+        df = stream_jobs.text_folder_word_counts(spark, str(tmp_path / "in"), str(tmp_path / "counts"), max_files_per_trigger=1)
+        return {tuple(r) for r in df.collect()}
+
+    add(3, "a.txt", "a b  a\r\nB\ta\ra \u00a0\n")
+    add(9, "a.txt", "a\na\n\n")
+    first = {(3, "a", 3), (3, "b", 1), (3, "B\ta", 1), (3, "\u00a0", 1), (9, "a", 2)}
+    assert counts() == first
+    assert counts() == first
+    add(9, "b.txt", "a c")
+    add(11, "b.txt", "  ")
+    assert counts() == {*first - {(9, "a", 2)}, (9, "a", 3), (9, "c", 1)}

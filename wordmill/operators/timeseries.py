@@ -161,6 +161,21 @@ def top_terms(
     ).limit(n).select("term", "seed_id", "count")
 
 
+def top_terms_by_window(points: DataFrame, every: timedelta, n: int = 10) -> DataFrame:
+    """``(window_end, rank, term, seed_id, count)``: the n largest totals of every window that has points.
+
+    Totals are per feed and term; ties go to the smaller term, then feed.
+    """
+    totals = (
+        points.where(F.col("term").isNotNull())
+        .groupBy(_window_start(every).alias("start"), "term", "seed_id")
+        .agg(F.sum("value").cast("bigint").alias("count"))
+    )
+    order = Window.partitionBy("start").orderBy(F.col("count").desc(), "term", F.col("seed_id").asc_nulls_first())
+    ranked = totals.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)
+    return ranked.select(F.timestamp_micros(F.col("start") + F.lit(_us(every))).alias("window_end"), "rank", "term", "seed_id", "count")
+
+
 def ts_head(points: DataFrame, n: int = 20) -> DataFrame:
     """First n points in series order (seed_id, term, time, field, value; nulls first)."""
     order = [F.col(c).asc_nulls_first() for c in ("seed_id", "term", "time", "field", "value")]

@@ -10,8 +10,10 @@ from wordmill.plans.common import lexicon, user_dictionary
 from wordmill.session import work_dir
 from wordmill.sources.schemas import CRAWL_SCHEMA
 from wordmill.streaming.ingest import land_new_pages
-from wordmill.streaming.sources import table_stream
-from wordmill.streaming.term_points import stream_term_points, summed_term_points
+from wordmill.operators.timeseries import top_terms_by_window
+from wordmill.streaming.sources import line_stream, table_stream
+from wordmill.streaming.term_points import stream_term_points, streamed_points, summed_term_points
+from wordmill.streaming.word_count import count_words, summed_counts
 
 
 def ingest_new_pages(
@@ -67,3 +69,53 @@ def stream_feed_term_points(
     )
     q.awaitTermination()
     return summed_term_points(spark, path)
+
+
+def streamed_term_trends(
+    spark: SparkSession,
+    data_dir: str,
+    every: timedelta = timedelta(hours=3),
+    n: int = 10,
+    points_path: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The n top terms of every window, from a points store that new pages of all feeds keep filling.
+
+    Each run first adds the pages that are new since the last one over the same
+    points, then answers from the store alone.  Pages are stored in buckets of
+    ten minutes, or of a whole window where that is no multiple of them.
+    """
+    path = (points_path or f"{work_dir(spark, 'term_trends')}/points").rstrip("/")
+    ten = timedelta(minutes=10)
+    q = stream_term_points(
+        table_stream(spark, data_dir, "crawl_pages", CRAWL_SCHEMA, max_files_per_trigger),
+        lexicon(spark, data_dir),
+        user_dictionary(spark, data_dir),
+        path,
+        checkpoint or f"{path}_progress",
+        seed_no=None,
+        bucket=every if every % ten else ten,
+    )
+    q.awaitTermination()
+    return top_terms_by_window(streamed_points(spark, path), every, n)
+
+
+def text_folder_word_counts(
+    spark: SparkSession,
+    folder: str,
+    counts_path: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Words of the text files below ``folder``, counted per feed: ``(seed_no, word, count)``.
+
+    Each feed has its own folder ``seed_no=<id>``.  A run counts the files that
+    are new since the last one over the same counts; files must appear whole,
+    so write them elsewhere and move them in.
+    """
+    path = (counts_path or f"{work_dir(spark, 'folder_words')}/counts").rstrip("/")
+    files = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    lines = line_stream(spark, "text", "value string, seed_no long", path=folder, **files)
+    count_words(lines, ["seed_no"], path, checkpoint or f"{path}_progress").awaitTermination()
+    return summed_counts(spark, path, "seed_no long")

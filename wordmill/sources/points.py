@@ -44,16 +44,21 @@ def counts_to_points(
     )
 
 
-def _with_day(points: DataFrame) -> DataFrame:
+def with_day(points: DataFrame) -> DataFrame:
     """Add the UTC day of ``time``, whatever the session time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("time") / F.lit(86_400_000_000)).cast("int"))
     return points.withColumn("day", day)
 
 
+def _one_file_a_day(points: DataFrame) -> DataFrame:
+    """Points with their day, dealt so that a day is written by one task, a large one by several."""
+    return with_day(points).hint("rebalance", "day")
+
+
 def write_points(points: DataFrame, path: str) -> None:
     """Write points partitioned by day; days present in ``points`` are replaced."""
     (
-        _with_day(points)
+        _one_file_a_day(points)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -62,7 +67,7 @@ def write_points(points: DataFrame, path: str) -> None:
 
 
 def append_points(points: DataFrame, path: str) -> None:
-    _with_day(points).write.mode("append").partitionBy("day").parquet(path)
+    _one_file_a_day(points).write.mode("append").partitionBy("day").parquet(path)
 
 
 STORE_SCHEMA = T.StructType([*POINTS_SCHEMA.fields, T.StructField("day", T.DateType())])
@@ -115,7 +120,7 @@ def upsert_points(spark: SparkSession, points: DataFrame, path: str) -> None:
     the store unchanged.
     """
     ensure_checkpoint_dir(spark)
-    days = [r["day"] for r in _with_day(points).select("day").distinct().collect()]
+    days = [r["day"] for r in with_day(points).select("day").distinct().collect()]
     store = _store(spark, path)
     parts = [points.select(*POINT_COLUMNS)]
     if store is not None and days:

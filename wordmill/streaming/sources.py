@@ -36,10 +36,13 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def line_stream(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:
+def line_stream(spark: SparkSession, fmt: str = "socket", schema: str | None = None, **options) -> DataFrame:
     """A stream of text lines (``value``) from any line source, such as a socket
-    (``host``, ``port``) or a folder of text files (``path``)."""
+    (``host``, ``port``) or a folder of text files (``path``).  With folders
+    named ``<column>=<value>`` in between, ``schema`` declares their columns too."""
     reader = spark.readStream.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     path = options.pop("path", None)
     reader = reader.options(**options)
     return reader.load(path) if path is not None else reader.load()

@@ -1,9 +1,7 @@
 """Streaming noun counts written as time-bucketed term points.
 
 Each micro-batch is tagged, counted per (bucket, feed, noun) and written
-under its own ``batch_id`` partition (and by day) with dynamic partition
-overwrite, so a replayed batch replaces exactly its earlier output.
-Readers add partial rows of the same time and term.
+under its own batch and day, see :mod:`wordmill.streaming.batches`.
 """
 
 from __future__ import annotations
@@ -16,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.operators.crawl import is_success
 from wordmill.operators.tagging import noun_tokens, tag_pages
-from wordmill.sources.points import counts_to_points
+from wordmill.session import path_exists
+from wordmill.sources.points import counts_to_points, with_day
+from wordmill.sources.schemas import POINTS_SCHEMA
+from wordmill.streaming.batches import run_in_batches
 
 
 def bucket_time(ts: F.Column, bucket: timedelta) -> F.Column:
@@ -30,49 +31,39 @@ def stream_term_points(
     user_dictionary: DataFrame | None,
     points_path: str,
     checkpoint: str,
-    seed_no: int = 9,
+    seed_no: int | None = 9,
     after: int = 0,
     bucket: timedelta = timedelta(seconds=10),
     available_now: bool = True,
     interval: str = "10 seconds",
 ) -> StreamingQuery:
+    """Count the nouns of a feed's new successful pages, or of all feeds' (``seed_no`` None)."""
     taken = pages.where(
-        (F.col("seed_no") == seed_no)
+        (F.lit(True) if seed_no is None else F.col("seed_no") == seed_no)
         & is_success()
         & (F.col("crawl_no") > after)
         & F.col("reg_date").isNotNull()
     ).select("crawl_no", "seed_no", "page_text", bucket_time(F.col("reg_date"), bucket).alias("btime"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def points(batch: DataFrame) -> DataFrame:
         # micro-batches are small: re-reading them beats leaving a checkpoint per batch
         toks = noun_tokens(
             tag_pages(batch, lexicon, user_dictionary, carry=("seed_no", "btime"), materialize=False)
         )
         counts = toks.groupBy("btime", "seed_no", "morph").agg(F.count(F.lit(1)).alias("n"))
-        points = counts_to_points(
-            counts,
-            F.col("btime"),
-            "term_tf",
-            {"seed_id": F.col("seed_no").cast("string"), "term": F.col("morph")},
-            "tf",
-            F.col("n"),
-        )
-        day = F.date_from_unix_date(F.floor(F.unix_micros("time") / F.lit(86_400_000_000)).cast("int"))
-        (
-            points.withColumn("batch_id", F.lit(batch_id))
-            .withColumn("day", day)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "day")
-            .parquet(points_path)
-        )
+        tags = {"seed_id": F.col("seed_no").cast("string"), "term": F.col("morph")}
+        return with_day(counts_to_points(counts, F.col("btime"), "term_tf", tags, "tf", F.col("n")))
+
+    return run_in_batches(taken, points, points_path, checkpoint, ("day",), available_now, interval)
+
 
-    writer = taken.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def streamed_points(spark: SparkSession, points_path: str) -> DataFrame:
+    """The points of all batches; several of them may have one time and term, and add up."""
+    if not path_exists(spark, points_path):
+        return spark.createDataFrame([], POINTS_SCHEMA)
+    return spark.read.schema(POINTS_SCHEMA).parquet(points_path)
 
 
 def summed_term_points(spark: SparkSession, points_path: str) -> DataFrame:
     """``(time, seed_id, term, tf)``: partial rows of all batches added up; none if no page had a noun yet."""
-    p = spark.read.schema("time timestamp, seed_id string, term string, value bigint").parquet(points_path)
-    return p.groupBy("time", "seed_id", "term").agg(F.sum("value").cast("bigint").alias("tf"))
+    return streamed_points(spark, points_path).groupBy("time", "seed_id", "term").agg(F.sum("value").cast("bigint").alias("tf"))

@@ -1,66 +1,55 @@
-"""Windowed word counts over a stream of text lines.
+"""Word counts over a stream of text lines.
 
-Words are split at single spaces (empty words dropped) and counted per
-epoch-aligned window of the line's time stamp.  Without a watermark the
-query keeps every window (complete mode), so late lines still count in
-their own window; with one, old windows are finalised and dropped from
-state (append mode), which bounds state on endless streams.
+Words are split at single spaces (empty words dropped).  Every micro-batch
+keeps its own counts, and reading adds them up: late lines still count, and
+however long the stream runs, no count is held in its state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.session import path_exists
+from wordmill.streaming.batches import run_in_batches
+from wordmill.streaming.term_points import bucket_time
+
+
+def count_words(lines: DataFrame, keys: list[str], path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Count the words of ``lines`` (``value``) per combination of the ``keys`` columns.
+
+    ``trigger`` options as in :func:`wordmill.streaming.batches.run_in_batches`.
+    """
 
+    def partial(batch: DataFrame) -> DataFrame:
+        words = batch.select(*keys, F.explode(F.split("value", " ", -1)).alias("word")).where(F.col("word") != "")
+        return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
-def windowed_word_count(
-    lines: DataFrame, every: str = "10 seconds", ts_col: str = "ts", watermark: str | None = None
-) -> DataFrame:
-    words = lines.select(F.col(ts_col).alias("ts"), F.explode(F.split(F.col("value"), " ", -1)).alias("word"))
-    words = words.where(F.col("word") != "")
-    if watermark:
-        words = words.withWatermark("ts", watermark)
-    counts = words.groupBy(F.window("ts", every), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "word",
-        "count",
-    )
+    return run_in_batches(lines, partial, path, checkpoint, **trigger)
+
+
+def summed_counts(spark: SparkSession, path: str, keys: str) -> DataFrame:
+    """All batches' counts added up: the ``keys`` (a schema string), word and count."""
+    schema = T.StructType.fromDDL(f"{keys}, word string, count long")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    names = schema.names[:-1]
+    return spark.read.schema(schema).parquet(path).groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def run_word_count(
-    lines: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    every: str = "10 seconds",
-    ts_col: str = "ts",
-    watermark: str | None = None,
-    available_now: bool = True,
+    lines: DataFrame, out_path: str, checkpoint: str, every: timedelta = timedelta(seconds=10), ts_col: str = "ts", **trigger
 ) -> StreamingQuery:
-    """Run the count; each trigger rewrites the current result to ``out_path``
-    (complete mode) or appends finalised windows (with a watermark)."""
-    counts = windowed_word_count(lines, every, ts_col, watermark)
-    if watermark:
-        writer = counts.writeStream.format("parquet").outputMode("append").option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start(out_path)
-
-    # each trigger replaces the previous result, so the folder must be this
-    # query's own: new, or left by an earlier run with the same checkpoint
-    if path_exists(lines.sparkSession, out_path) and not path_exists(lines.sparkSession, checkpoint):
-        raise FileExistsError(f"{out_path} exists and was not written by this query")
-
-    def overwrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(overwrite).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Count words per epoch-aligned window of the lines' time stamps."""
+    start = bucket_time(F.col(ts_col), every)
+    stamped = lines.select(start.alias("window_start"), (start + F.lit(every)).alias("window_end"), "value")
+    return count_words(stamped, ["window_start", "window_end"], out_path, checkpoint, **trigger)
+
+
+def window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(window_start, window_end, word, count) of :func:`run_word_count`."""
+    return summed_counts(spark, path, "window_start timestamp, window_end timestamp")
