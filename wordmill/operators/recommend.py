@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 
 from wordmill.functions.vectors import dot
 from wordmill.operators.crawl import number_rows
-from wordmill.session import ensure_checkpoint_dir
+from wordmill.operators.parallel import splittable
+from wordmill.session import ensure_checkpoint_dir, folder_names, path_exists
 
 #: Scores that differ by less than this share may be equal but for rounding.
 TIE = 1e-5
@@ -72,6 +73,19 @@ class FactorModel:
         return cls(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/movies"))
 
 
+def saved_model_path(spark: SparkSession, root: str, run_ts: int | None = None) -> str:
+    """Where the recommender of one run lies below ``root``, by default that of the latest finished run.
+
+    Runs are folders named by their stamp.  A model whose saving was cut short
+    lacks the mark that Spark leaves with its last part, and is passed over.
+    """
+    stamps = sorted((int(n) for n in folder_names(spark, root) if n.isdigit()), reverse=True)
+    for stamp in stamps if run_ts is None else [run_ts]:
+        if path_exists(spark, f"{root}/{stamp}/movies/_SUCCESS"):
+            return f"{root}/{stamp}"
+    raise FileNotFoundError(f"no finished recommender below {root}" + (f" for run {run_ts}" if run_ts is not None else ""))
+
+
 def _numbered(ratings: DataFrame, col: str, number: str) -> DataFrame:
     ids = ratings.select(F.col(col).cast("long").alias(col)).distinct().orderBy(col)
     return number_rows(ids, number)
@@ -108,6 +122,21 @@ def predict_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return known.select(*pairs.columns, _score("_u", "_m").alias("prediction"))
 
 
+def daily_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """``(day, n_ratings, n_scored, rmse)`` per UTC day of ``ratings``.
+
+    Ratings whose user or movie the model doesn't know count, but aren't scored.
+    """
+    users = model.users.select("user_id", F.col("factors").alias("_u"))
+    movies = model.movies.select("movie_id", F.col("factors").alias("_m"))
+    known = ratings.join(splittable(users), "user_id", "left").join(splittable(movies), "movie_id", "left")
+    off = F.col("rating") - dot(F.col("_u"), F.col("_m"))
+    scored = F.col("_u").isNotNull() & F.col("_m").isNotNull()
+    return known.groupBy(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count_if(scored).alias("n_scored"), F.sqrt(F.avg(F.when(scored, off * off))).alias("rmse")
+    )
+
+
 def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Inner join of rating rows with per-pair predictions on (user_id, movie_id)."""
     return ratings.join(predictions.select("user_id", "movie_id", "prediction"), ["user_id", "movie_id"])

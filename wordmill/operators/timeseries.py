@@ -212,3 +212,11 @@ def trend_lift(windows: DataFrame, n: int = 10, keys: list[str] = SERIES_KEYS, b
     )
     w = Window.partitionBy(by).orderBy(F.col("lift").desc(), F.col("term").asc_nulls_first())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def fail_unless_equal(written: DataFrame, read: DataFrame, keys: list[str]) -> None:
+    """Raise if any ``keys`` have another sum of ``value`` in one table than in the other."""
+    both = written.select(*keys, "value").unionByName(read.select(*keys, (-F.col("value")).alias("value")))
+    wrong = both.groupBy(*keys).agg(F.sum("value").alias("missing")).where(F.col("missing") != 0).limit(1).collect()
+    if wrong:
+        raise RuntimeError(f"the points store differs from what was written: {wrong[0].asDict()}")

@@ -53,6 +53,17 @@ def distance_stats(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def topic_weights(lexicon: DataFrame, term_col: str = "term") -> DataFrame:
+    """``(topic, term, w)`` of a lexicon ``(base_term, comp_term, dist_val)``; each topic word itself weighs 1."""
+    weights = lexicon.where(F.col("dist_val").isNotNull()).select(
+        F.col("base_term").alias("topic"), F.col("comp_term").alias(term_col), F.col("dist_val").alias("w")
+    )
+    selves = lexicon.select(F.col("base_term").alias("topic")).distinct().select(
+        "topic", F.col("topic").alias(term_col), F.lit(1.0).alias("w")
+    )
+    return weights.unionByName(selves)
+
+
 def page_topic_scores(
     tf: DataFrame,
     lexicon: DataFrame,
@@ -71,13 +82,7 @@ def page_topic_scores(
     the lexicon (topics x neighbours); within the broadcast bound the lexicon
     is broadcast, otherwise the planner chooses.
     """
-    weights = lexicon.where(F.col("dist_val").isNotNull()).select(
-        F.col("base_term").alias("topic"), F.col("comp_term").alias(term_col), F.col("dist_val").alias("w")
-    )
-    selves = lexicon.select(F.col("base_term").alias("topic")).distinct().select(
-        "topic", F.col("topic").alias(term_col), F.lit(1.0).alias("w")
-    )
-    weights = weights.unionByName(selves)
+    weights = topic_weights(lexicon, term_col)
     totals = tf.groupBy(doc_col).agg(F.sum("tf").alias("total"))
     scored = (
         tf.join(weights if lexicon_rows is None else bounded_broadcast(weights, lexicon_rows), term_col)

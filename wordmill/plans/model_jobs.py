@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.feature import Word2VecModel
@@ -154,9 +155,15 @@ def trained_topic_lexicon(
     grp_ts: int | None = None,
     num_partitions: int = 1,
 ) -> DataFrame:
-    """End to end: train vectors on a feed, then weight each topic's neighbours."""
-    model = emb.word2vec_train(_feed_sentences(spark, data_dir, seed_no), "values", seed=seed, num_partitions=num_partitions)
-    v = emb.model_vectors(model)
+    """End to end: train vectors on a feed, then weight each topic's neighbours.
+
+    A feed without a morpheme that occurs 8 times gives no rows.
+    """
+    sentences = _feed_sentences(spark, data_dir, seed_no)
+    if emb.has_vocabulary(sentences, "values"):
+        v = emb.model_vectors(emb.word2vec_train(sentences, "values", seed=seed, num_partitions=num_partitions))
+    else:
+        v = spark.createDataFrame([], "word string, vector array<double>")
     queries = sim.query_set(v, topic_words(spark, data_dir), "topic")
     scored = sim.score_against_queries(v, queries)
     stamp = grp_ts if grp_ts is not None else int(time.time() * 1000)
@@ -258,3 +265,25 @@ def movie_factor_training_mse(
     # each rating row meets the prediction for its (user, movie) pair
     pred = rec.join_predictions(ratings, a)
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(rec.squared_error(pred)).alias("mse"))
+
+
+def save_recommender(
+    spark: SparkSession, data_dir: str, model_root: str, until: datetime, seed: int = 1, run_ts: int | None = None
+) -> str:
+    """Fit a recommender on the valid ratings given before ``until`` and save it under a run stamp; returns its path."""
+    ratings = _ratings(spark, data_dir).where(F.col("rated_at") < int(until.timestamp()))
+    stamp = run_ts if run_ts is not None else int(time.time() * 1000)
+    path = f"{model_root.rstrip('/')}/{stamp}"
+    rec.als_fit(ratings, rank=10, max_iter=10, reg=0.01, seed=seed).save(path)
+    return path
+
+
+def saved_recommender_daily_error(
+    spark: SparkSession, data_dir: str, model_root: str, since: datetime, run_ts: int | None = None
+) -> DataFrame:
+    """How well a saved recommender predicts the ratings given since, day by day; fits nothing.
+
+    The model is that of run ``run_ts``, or the latest below ``model_root``.
+    """
+    model = rec.FactorModel.load(spark, rec.saved_model_path(spark, model_root.rstrip("/"), run_ts))
+    return rec.daily_error(model, _ratings(spark, data_dir).where(F.col("rated_at") >= int(since.timestamp())))

@@ -8,7 +8,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators import similarity as sim
 from wordmill.operators import timeseries as ts
+from wordmill.operators import topics
+from wordmill.operators.parallel import bounded_broadcast
+from wordmill.plans.vector_jobs import neighbours_sql
 from wordmill.session import work_dir
 from wordmill.sources.points import (
     export_lines,
@@ -199,6 +203,22 @@ def points_upsert(
     return read_points(spark, path)
 
 
+def topic_hourly_trend(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    """Every topic's hourly score: term counts of all feeds, each weighted by the term's closeness to the topic word.
+
+    Points are added up by term and hour first, so a very common term costs one
+    row per task and hour before it meets its topics.
+    """
+    v = read_table(spark, data_dir, "word_vectors")
+    queries = sim.query_set(v, read_table(spark, data_dir, "topic_words"), "topic")
+    lexicon = topics.topic_term_weights(sim.top_neighbours(sim.score_against_queries(v, queries), n), 0).checkpoint()
+    counts = ts.ts_filter(points(spark, data_dir), "term_tf", "tf").where(F.col("term").isNotNull())
+    hourly = ts.window_aggregate(counts, timedelta(hours=1), NOW, keys=["term"])
+    weights = bounded_broadcast(topics.topic_weights(lexicon), queries.count() * (n + 1))
+    scores = hourly.join(weights, "term").groupBy("topic", "wstart_us").agg(F.sum(F.col("value") * F.col("w")).alias("score"))
+    return scores.select("topic", F.timestamp_micros(F.col("wstart_us") + 3_600_000_000).alias("time"), "score")
+
+
 # Expected results as DuckDB SQL (tables registered as views) for the default parameters:
 # now = 2026-10-01T00:00:00Z; the tests compare the jobs with it.
 
@@ -296,3 +316,12 @@ POINTS_UPSERT_SQL = """
 SELECT time, measurement, seed_id, term, field, max(value) AS value FROM term_points
 GROUP BY time, measurement, seed_id, term, field
 """
+
+TOPIC_HOURLY_TREND_SQL = f"""
+WITH near AS ({neighbours_sql(200)}),
+k AS (SELECT base_term, word, 1 - c AS r, stddev_samp(1 - c) OVER (PARTITION BY base_term) AS s FROM near),
+w AS (SELECT base_term AS topic, word AS term, exp(-r * r / (10 * s)) AS w FROM k WHERE s <> 0
+      UNION ALL SELECT DISTINCT base_term, base_term, 1.0 FROM k)
+SELECT topic, time_bucket(INTERVAL 1 HOUR, time) + INTERVAL 1 HOUR AS time, sum(value * w) AS score
+FROM term_points JOIN w USING (term) WHERE measurement = 'term_tf' AND field = 'tf' GROUP BY 1, 2
+"""

@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators import embeddings as emb
 from wordmill.operators import similarity as sim
 from wordmill.operators import topics
 from wordmill.operators.clustering import silhouette
@@ -85,8 +86,34 @@ def topic_term_lexicon(
     relational table.  With ``strict`` an unknown topic fails the job before
     anything is written.
     """
-    v = vectors(spark, data_dir)
-    tw = topic_words(spark, data_dir)
+    return _append_lexicon(
+        vectors(spark, data_dir), topic_words(spark, data_dir), n, grp_ts, lexicon_path, strict, jdbc_url, jdbc_table
+    )
+
+
+def saved_model_topic_lexicon(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    n: int = 200,
+    grp_ts: int | None = None,
+    lexicon_path: str | None = None,
+) -> DataFrame:
+    """The topic lexicon from a word-vector model that an earlier run saved; trains nothing."""
+    return _append_lexicon(emb.stored_vectors(spark, model_path), topic_words(spark, data_dir), n, grp_ts, lexicon_path)
+
+
+def _append_lexicon(
+    v: DataFrame,
+    tw: DataFrame,
+    n: int,
+    grp_ts: int | None,
+    lexicon_path: str | None,
+    strict: bool = False,
+    jdbc_url: str | None = None,
+    jdbc_table: str = "TOPIC_LEXICON",
+) -> DataFrame:
+    spark = v.sparkSession
     if strict:
         missing = tw.join(v.select(F.col("word").alias("topic")), "topic", "left_anti").limit(1).collect()
         if missing:
@@ -159,7 +186,7 @@ q AS (SELECT v.word AS topic, v.v, v.n FROM (SELECT DISTINCT topic FROM topic_wo
       JOIN v ON v.word = t.topic)"""
 
 
-def _neighbours_sql(n: int) -> str:
+def neighbours_sql(n: int) -> str:
     return f"""
 WITH {_VECTORS},
 s AS (SELECT q.topic AS base_term, v.word, v.v AS wv, q.v AS qv,
@@ -184,24 +211,24 @@ FROM q a JOIN q b ON a.topic < b.topic
 """
 
 NEAREST_WORDS_SQL = f"""
-SELECT base_term, CAST(rank AS INTEGER) AS rank, word, c AS similarity FROM ({_neighbours_sql(10)})
+SELECT base_term, CAST(rank AS INTEGER) AS rank, word, c AS similarity FROM ({neighbours_sql(10)})
 """
 
 NEIGHBOUR_DISTANCE_STATS_SQL = f"""
 SELECT base_term, count(*) AS cnt, avg(1 - c) AS avg_r, var_samp(1 - c) AS var_r, stddev_samp(1 - c) AS std_r
-FROM ({_neighbours_sql(200)}) GROUP BY base_term
+FROM ({neighbours_sql(200)}) GROUP BY base_term
 """
 
 NEIGHBOUR_EUCLIDEAN_DISTANCES_SQL = f"""
 SELECT base_term, word, sqrt(list_sum(list_transform(list_zip(qv, wv), lambda x: (x[1] - x[2]) * (x[1] - x[2]))))
        AS distance
-FROM ({_neighbours_sql(10)})
+FROM ({neighbours_sql(10)})
 """
 
 WORD_NEIGHBOUR_WEIGHTS_SQL = f"""
 SELECT base_term, CAST(rank AS INTEGER) AS rank, word, c AS similarity, 1 - c AS rvsim,
        CASE WHEN p <> 0 THEN exp(-((1 - c) * (1 - c)) / (10 * p)) END AS weight
-FROM (SELECT *, stddev_pop(1 - c) OVER (PARTITION BY base_term) AS p FROM ({_neighbours_sql(1000)}))
+FROM (SELECT *, stddev_pop(1 - c) OVER (PARTITION BY base_term) AS p FROM ({neighbours_sql(1000)}))
 """
 
 KMEANS_ASSIGN_CENTRES_SQL = f"""

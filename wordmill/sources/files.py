@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.text import trim_space
+
 
 def _fail_unless(ok: Column, message: Column) -> Column:
     return F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
@@ -88,3 +90,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(
         p[0].cast("bigint").alias("crawl_no"), p[1].cast("int").alias("line_no"), p[2].alias("value")
     )
+
+
+def user_dictionary_scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A user dictionary of ``term<TAB>tag`` lines: its entries ``(term, pos)`` and the lines set aside (``line``).
+
+    The tag follows a line's last tab; both parts are trimmed.  A line without
+    a tab, or with an empty part, is no entry.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    cut = F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 1), F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 2)
+    parts = lines.select("line", trim_space(cut[0]).alias("term"), trim_space(cut[1]).alias("pos"))
+    entry = (F.col("term") != "") & (F.col("pos") != "")
+    return parts.where(entry).select("term", "pos"), parts.where(~entry).select("line")
