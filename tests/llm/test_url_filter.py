@@ -47,3 +47,20 @@ def test_empty_tables(spark):
     assert u.judge_urls(pages.limit(0), rules, listed).count() == 0
     flagged = spark.createDataFrame([("http://www.free-bets.net/a/",), ("http://alphabets.net/",), (None,)], "url string")
     assert [r.address for r in u.flagged_addresses(flagged).collect()] == ["free-bets.net/a"]
+
+
+def test_rules_of_any_number_of_lengths(spark):
+    rules = spark.createDataFrame([("block" if n % 2 else "allow", "x.net", "/" + "a" * n) for n in range(1100)], "verdict string, host string, start string")
+    pages = spark.createDataFrame([(n, "http://www.x.net/" + "a" * n) for n in (0, 7, 1098, 1099, 3000)], "page_id long, url string")
+    judged = {r.page_id: (len(r.rule), r.verdict) for r in u.judge_urls(pages, rules, spark.createDataFrame([], "address string")).collect()}
+    assert judged == {0: (6, "allow"), 7: (13, "block"), 1098: (1104, "allow"), 1099: (1105, "block"), 3000: (1105, "block")}
+
+
+def test_registered_verdicts(spark, data_folder):
+    pages = {r.page_id: r.url for r in spark.read.parquet(f"{data_folder}/pages.parquet").collect()}
+    rows = u.page_verdicts(spark, data_folder).collect()
+    assert len(rows) == spark.read.parquet(f"{data_folder}/pages.parquet").count()
+    for r in rows:
+        host, path, rule, verdict = plain(pages[r.page_id])
+        assert (r.host, r.path, r.rule) == (host, path, rule)
+        assert r.verdict == (verdict or ("block" if r.listed else "allow"))

@@ -1,11 +1,10 @@
 """Judging page addresses by listed addresses and host rules.
 
-Both lists are keyed by text: a rule by its host and path start
-(``example.org/es/``), a listed page by its canonical address.  A page can
-only match a few keys, which follow from its own address.  A blocked Bloom
-filter (each key sets its bits within one 64-bit word) lets through the keys
-that may be listed; those go to an exact hash join that removes the false
-positives.  Everything else never leaves its task.
+Rules are few; each page looks for the longest one that fits its address.
+Listed pages may be very many and are kept by canonical address.  A blocked
+Bloom filter (each address sets its bits within one 64-bit word) lets through
+the pages that may be listed; those go to an exact hash join that removes the
+false positives.  All other pages never leave their task.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.operators.parallel import splittable
 from wordmill.sources.tables import read_table
 
-#: 64-bit words in the filter: half a megabyte, whatever the length of the lists.  Longer lists let more
-#: false positives through to the join.
+#: 64-bit words in the filter, half a megabyte.  It stays sharp up to some 500,000 addresses; longer lists
+#: let more false positives through to the join, unless the filter is made larger.
 FILTER_WORDS = 1 << 16
 #: Bits a key sets in its word.
 KEY_BITS = 4
@@ -59,8 +59,8 @@ def canonical(url: str) -> Column:
     return F.when(host_of(url) != "", F.concat(address, F.when(shown != "", F.concat(F.lit("?"), shown)).otherwise("")))
 
 
-def _word(key: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), key), F.lit(FILTER_WORDS)).cast("int")
+def _word(key: Column, n_words: int = FILTER_WORDS) -> Column:
+    return F.pmod(F.xxhash64(F.lit("word"), key), F.lit(n_words)).cast("int")
 
 
 def _bits(key: Column) -> Column:
@@ -72,50 +72,45 @@ def _bits(key: Column) -> Column:
     return out
 
 
-def bloom_filter(keys: DataFrame, key: str = "key") -> DataFrame:
-    """One row, one array of ``FILTER_WORDS`` longs: the blocked Bloom filter of ``keys``."""
-    words = keys.groupBy(_word(F.col(key)).alias("word")).agg(F.bit_or(_bits(F.col(key))).alias("bits"))
-    every = keys.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+def bloom_filter(keys: DataFrame, key: str = "key", n_words: int = FILTER_WORDS) -> DataFrame:
+    """One row, one array of ``n_words`` longs: the blocked Bloom filter of ``keys``."""
+    words = keys.groupBy(_word(F.col(key), n_words).alias("word")).agg(F.bit_or(_bits(F.col(key))).alias("bits"))
+    every = keys.sparkSession.range(n_words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
     full = words.union(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return full.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("words"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url", n_words: int = FILTER_WORDS) -> DataFrame:
     """``pages`` with host, path, rule, listed and verdict.
 
-    ``rules`` has few rows (verdict, host, start); ``listed`` has a column
-    ``address`` of canonical addresses and any number of rows.  The longest
-    fitting rule decides; without one, listed addresses are blocked and all
-    others allowed.  Columns of ``pages`` that have one of the five names are
-    replaced.  Null or malformed addresses fit no rule and are not listed.
+    ``rules`` (verdict, host, start) goes to every task, so it should have no
+    more than some thousand rows; ``listed`` has a column ``address`` of
+    canonical addresses and any number of rows.  The longest fitting rule
+    decides, of equal ones that which blocks; without one, listed addresses
+    are blocked and all others allowed.  Columns of ``pages`` that have one of
+    the five names are replaced.  Null or malformed addresses fit no rule and
+    are not listed.  ``n_words`` is the size of the filter in 64-bit words.
     """
-    starts = [r[0] for r in rules.select(F.length("start")).distinct().orderBy(F.length("start")).limit(1000).collect()]
-    keys = rules.select(F.concat("host", "start").alias("key"), "verdict").union(
-        listed.filter("address is not null").select(F.concat(F.lit("="), "address").alias("key"), F.lit("listed").alias("verdict"))
-    ).distinct()
-    words = bloom_filter(keys).scalar()
-    labels = F.split("_host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    heads = F.array(*[F.when(F.length("_path") >= n, F.substring("_path", 1, n)) for n in starts]) if starts else F.array().cast("array<string>")
-    fits = F.flatten(F.transform(hosts, lambda h: F.transform(heads, lambda p: F.concat(h, p))))
-    addresses = pages.select(F.col(url).alias("_url")).filter("_url is not null").distinct()
-    candidates = addresses.select("_url", host_of("_url").alias("_host"), path_of("_url").alias("_path"), canonical("_url").alias("_same")).filter("_host <> ''")
-    tried = candidates.select("_url", F.explode(F.concat(fits, F.array(F.concat(F.lit("="), "_same")))).alias("key")).filter("key is not null")
-    passed = tried.filter(F.get(words, _word(F.col("key"))).bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
-    found = passed.join(keys, "key").groupBy("_url").agg(
-        F.max(F.when(F.col("verdict") != "listed", F.struct(F.length("key").alias("n"), "key", "verdict"))).alias("_rule"),
-        F.max(F.col("verdict") == "listed").alias("_listed"),
-    )
-    listed_too = F.coalesce("_listed", F.lit(False))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "listed", "verdict")]
-    return pages.select(*kept).join(found, F.col(url) == F.col("_url"), "left").select(
-        *kept,
-        host_of(url).alias("host"),
-        path_of(url).alias("path"),
-        F.col("_rule.key").alias("rule"),
-        listed_too.alias("listed"),
-        F.coalesce("_rule.verdict", F.when(listed_too, "block").otherwise("allow")).alias("verdict"),
-    )
+    key = F.concat("host", "start")
+    longest_first = F.array_sort(F.collect_list(F.struct((-F.length(key)).alias("n"), (F.col("verdict") != "block").alias("allows"), "verdict", "host", "start", key.alias("key"))))
+    every_rule = rules.agg(longest_first.alias("rules")).scalar()
+    host, path = host_of(url), path_of(url)
+    fits = F.filter("_rules", lambda r: F.concat(F.lit("."), host).endswith(F.concat(F.lit("."), r["host"])) & path.startswith(r["start"]))
+
+    addresses = listed.select("address").filter("address is not null").distinct()
+    words = bloom_filter(addresses, "address", n_words).scalar()
+    own = canonical(url)
+    may_be_listed = F.coalesce(F.get(words, _word(own, n_words)).bitwiseAND(_bits(own)) == _bits(own), F.lit(False))
+
+    def judged(some: DataFrame, is_listed: Column) -> DataFrame:
+        rule = F.get(fits, F.lit(0))
+        verdict = F.coalesce(rule["verdict"], F.when(is_listed, "block").otherwise("allow"))
+        return some.withColumn("_rules", every_rule).select(*kept, host.alias("host"), path.alias("path"), rule["key"].alias("rule"), is_listed.alias("listed"), verdict.alias("verdict"))
+
+    hits = pages.select(*kept, own.alias("_own")).filter(may_be_listed)
+    hits = hits.join(splittable(addresses), F.col("_own") == F.col("address"), "left")
+    return judged(pages.filter(~may_be_listed), F.lit(False)).union(judged(hits, F.col("address").isNotNull()))
 
 
 def flagged_addresses(pages: DataFrame, url: str = "url") -> DataFrame:
