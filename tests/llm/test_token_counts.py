@@ -31,3 +31,27 @@ def test_lengths_decode_to_the_text(spark, docs):
     for r in coded:
         tokens = coder.encode_ordinary(texts[r.doc_id] or "")
         assert coder.decode(tokens) == (texts[r.doc_id] or "") and len(tokens) == r.n
+
+
+def test_long_runs_of_blanks():
+    with open(RANKS, "rb") as file:
+        ranks = {t.base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    coder = tiktoken.Encoding("test", pat_str=t.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    n = 2_000_000
+    assert t.count_tokens(coder, " " * n) == len(coder._encode_single_piece(" " * n))
+    assert t.count_tokens(coder, "a" + " " * n + "b") == len(coder._encode_single_piece(" " * (n - 1))) + 2
+    # cut or not, the pieces are the same
+    for blanks in (" " * 12_000, "\n" * 11_999 + " ", "\u3000 \t" * 4_000, "\r\n" * 6_000):
+        for text in (blanks, "a" + blanks, blanks + "b", f"x {blanks}é{blanks}1{blanks}"):
+            assert t.count_tokens(coder, text) == len(coder.encode_ordinary(text))
+
+
+def test_registered_table(spark, data_folder):
+    with open(RANKS, "rb") as file:
+        ranks = {t.base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    coder = tiktoken.Encoding("test", pat_str=t.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    known = [len(coder.encode_ordinary(r.text or "")) for r in spark.read.parquet(f"{data_folder}/documents.parquet").collect()]
+    rows = t.context_budget(spark, data_folder).collect()
+    assert {r.n_tokens for r in rows} == set(known)
+    for r in rows[::7]:
+        assert r.n_docs == known.count(r.n_tokens) and r.tokens_kept == sum(min(n, r.n_tokens) for n in known)

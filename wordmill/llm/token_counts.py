@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,16 +19,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wordmill.llm.common import documents
+from wordmill.llm.common import documents, shared_copy
 
 #: How text is split before byte pairs are merged: contractions, letters, digits, other signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of blanks (Unicode's White_Space) that the pattern can't take, as it keeps every place it may have to go back to.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: A vocabulary file is sent to every executor, so it may not be larger than this.
 VOCABULARY_BYTES = 64 << 20
 #: Lengths per slice of the histogram when sums run over it.
 SLICE = 4096
 
 
+def count_tokens(coder: tiktoken.Encoding, text: str | None) -> int:
+    """Tokens of a text.  The split keeps a run of blanks in one piece, but for the last one before a word; long runs are encoded by themselves."""
+    n, at = 0, 0
+    for blanks in LONG_BLANKS.finditer(text or ""):
+        end = blanks.end() if blanks.end() == len(text) else blanks.end() - 1
+        n += len(coder.encode_ordinary(text[at : blanks.start()])) + len(coder._encode_single_piece(text[blanks.start() : end]))
+        at = end
+    return n + len(coder.encode_ordinary(text[at:])) if text else 0
+
+
 def encoded_length(text: Column, spark: SparkSession, vocabulary: str) -> Column:
     """Tokens of each whole text under a byte-pair rank file; null and empty texts have none."""
     if os.path.getsize(vocabulary) > VOCABULARY_BYTES:
@@ -42,7 +55,7 @@ def encoded_length(text: Column, spark: SparkSession, vocabulary: str) -> Column
             "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
         )
         for texts in batches:
-            yield pd.Series([len(coder.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([count_tokens(coder, t) for t in texts], dtype="int64")
 
     return lengths(text)
 
@@ -98,4 +111,4 @@ def context_budget(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lengths = documents(spark, data_dir).select(encoded_length(F.col("text"), spark, vocabulary).alias("n_tokens"))
-    return context_table(length_histogram(lengths))
+    return context_table(shared_copy(length_histogram(lengths)))
