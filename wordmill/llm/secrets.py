@@ -14,9 +14,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pandas as pd
 import zstandard
@@ -40,7 +42,8 @@ CONTEXT_WORDS = [
 _CONTEXT = re.compile("|".join(map(re.escape, CONTEXT_WORDS)))
 #: How far after such a word a secret may start, and the characters of text on each side that may explain it.
 REACH, SURROUNDING = 80, 400
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.!@#$%^&*?-]{12,}")
+SHORTEST = 12
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.!@#$%^&*?-]" + f"{{{SHORTEST},}}")
 #: Bytes per character that a candidate must add.  Random letters and digits need 0.75, words and names under 0.5.
 NOVELTY = 0.62
 #: Common names and words of source code and configuration, as compressor dictionary.
@@ -154,15 +157,32 @@ def _is_novel(candidate: str, surrounding: str, novelty: float) -> bool:
     return added_bytes(candidate, around) >= least and letter_bytes(candidate, around) >= least
 
 
+def _touching(known: list[Span]):
+    """A function that yields the ``known`` spans overlapping start..end, looking at few others."""
+    starts = [s for s, _, _ in known]
+    furthest = list(accumulate((e for _, e, _ in known), max))
+
+    def touching(start: int, end: int) -> Iterator[Span]:
+        i = bisect_left(starts, end)
+        while i and furthest[i - 1] > start:
+            i -= 1
+            if known[i][1] > start:
+                yield known[i]
+
+    return touching
+
+
 def novel_spans(text: str, known: list[Span], novelty: float = NOVELTY) -> list[Span]:
-    """Incompressible strings shortly after a context word, outside the ``known`` spans."""
-    found, done = [], 0
+    """Incompressible strings shortly after a context word, outside the ``known`` spans, which are in order."""
+    found, done, touching = [], 0, _touching(known)
     for m in _CONTEXT.finditer(text.lower() if text.isascii() else re.sub("[A-Z]+", lambda u: u[0].lower(), text)):
         at = max(m.end(), done)
-        while (c := _CANDIDATE.search(text, at, len(text))) and c.start() <= m.end() + REACH:
+        # a candidate shows in its first characters where it starts; its end is sought from there
+        while start := _CANDIDATE.search(text, at, m.end() + REACH + SHORTEST):
+            c = _CANDIDATE.match(text, start.start())
             at = done = c.end()
             # a value that goes on with a password sign after its known part is measured as a whole
-            if any(s < c.end() and c.start() < e and not (kind == "assign" and e < c.end() and text[e] in "!@#$%^&*?") for s, e, kind in known):
+            if any(not (kind == "assign" and e < c.end() and text[e] in "!@#$%^&*?") for _, e, kind in touching(c.start(), c.end())):
                 continue
             around = text[max(0, c.start() - SURROUNDING) : c.start()] + " " + text[c.end() : c.end() + SURROUNDING]
             if _is_novel(c[0], around, novelty):
