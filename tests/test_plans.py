@@ -25,10 +25,11 @@ def test_time_range_is_pushed_and_aggregation_partial(spark, sf01):
     assert "Python" not in plan
 
 
-def test_neighbours_use_partial_group_limit_without_joins(spark, sf01):
+def test_neighbours_meet_a_broadcast_query_set_under_a_partial_group_limit(spark, sf01):
     plan = _plan(vector_jobs.nearest_words(spark, sf01))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "Python"):
+    assert "BroadcastNestedLoopJoin" in plan
+    for banned in ("CartesianProduct", "Python"):
         assert banned not in plan
 
 

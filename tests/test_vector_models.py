@@ -117,3 +117,10 @@ def test_a_lexicon_stamp_names_one_run(spark, tmp_path):
     assert run(8).count() == first > 0
     with pytest.raises(Exception, match="(?i)exist"):
         run(7)
+
+
+def test_lda_bounds_agree_with_each_other(spark, sf01):
+    bounds = model_jobs.lda_likelihood_bounds(spark, sf01).first()
+    nouns = term_jobs._noun_tf(spark, sf01).agg(F.sum("tf")).first()[0]
+    assert bounds.log_likelihood < 0 < bounds.log_perplexity
+    assert bounds.log_perplexity == pytest.approx(-bounds.log_likelihood / nouns, rel=1e-3)

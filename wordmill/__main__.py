@@ -1,4 +1,4 @@
-"""Command line: run one job over a folder of tables.
+"""Command line: run one job over a folder of tables, or of text files for jobs that read those.
 
     python -m wordmill JOB --data-dir DIR [--output PATH] [--param NAME=VALUE ...]
 
@@ -60,7 +60,7 @@ def parse_value(default, text: str):
 def _typed_default(param: inspect.Parameter):
     """The default, or for a None default a stand-in of the annotated type
     (``int | None`` parses as an int), so values are parsed alike."""
-    if param.default is not None:
+    if param.default not in (None, inspect.Parameter.empty):
         return param.default
     note = str(param.annotation)
     for kind, stand_in in (("datetime", datetime(1970, 1, 1)), ("timedelta", timedelta()),
@@ -90,7 +90,12 @@ def main(argv=None) -> None:
     if args.job in REPORTS:
         getattr(mod, REPORTS[args.job])(spark, args.data_dir, **kwargs).show(truncate=80)
     result = fn(spark, args.data_dir, **kwargs)
-    if args.output:
+    result, *notes = result if isinstance(result, tuple) else (result,)
+    for table in notes:  # such as lines of an input file that were set aside
+        table.show(20, truncate=80)
+    if isinstance(result, str):  # where the job stored something
+        print(result)
+    elif args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(20, truncate=80)
