@@ -17,7 +17,7 @@ CASES = [
         (trend_jobs, ["points_time_range", "points_tag_filter", "series_totals", "series_totals_above",
                       "term_ten_minute_sums", "term_peak_windows", "term_window_sums", "hourly_window_means",
                       "top_terms_recent", "first_points_head", "points_line_export", "points_upsert",
-                      "topic_hourly_trend"]),
+                      "topic_hourly_trend", "points_retention_rollup"]),
         (vector_jobs, ["word_vector_norms", "topic_dot_products", "topic_pair_cosine", "nearest_words",
                        "neighbour_distance_stats", "neighbour_euclidean_distances", "word_neighbour_weights",
                        "kmeans_assign_centres"]),

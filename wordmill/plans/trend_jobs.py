@@ -3,7 +3,7 @@ peaks, top terms, export and merge."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from wordmill.operators.parallel import bounded_broadcast
 from wordmill.plans.vector_jobs import neighbours_sql
 from wordmill.session import work_dir
 from wordmill.sources.points import (
+    append_points,
     export_lines,
     line_protocol,
     read_points,
     read_points_range,
+    roll_up,
     upsert_points,
 )
 from wordmill.sources.schemas import POINT_COLUMNS
@@ -203,6 +205,20 @@ def points_upsert(
     return read_points(spark, path)
 
 
+def points_retention_rollup(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, keep: timedelta = timedelta(days=7), store_path: str | None = None
+) -> DataFrame:
+    """Store the term points, then merge those older than ``keep`` into hourly sums so that the store stays small.
+
+    The cut is rounded down to a full hour.  Returns what the store then holds.
+    """
+    path = store_path or work_dir(spark, "rolled_points")
+    append_points(points(spark, data_dir), path)
+    cut = (now if now.tzinfo else now.replace(tzinfo=timezone.utc)) - keep
+    roll_up(spark, path, cut.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0))
+    return read_points(spark, path)
+
+
 def topic_hourly_trend(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """Every topic's hourly score: term counts of all feeds, each weighted by the term's closeness to the topic word.
 
@@ -325,3 +341,14 @@ w AS (SELECT base_term AS topic, word AS term, exp(-r * r / (10 * s)) AS w FROM
 SELECT topic, time_bucket(INTERVAL 1 HOUR, time) + INTERVAL 1 HOUR AS time, sum(value * w) AS score
 FROM term_points JOIN w USING (term) WHERE measurement = 'term_tf' AND field = 'tf' GROUP BY 1, 2
 """
+
+POINTS_RETENTION_ROLLUP_SQL = f"""
+SELECT date_trunc('hour', time) AS time, measurement, seed_id, term, field, CAST(sum(value) AS BIGINT) AS value
+FROM term_points
+WHERE time < {_NOW} - INTERVAL 7 DAY
+GROUP BY ALL
+UNION ALL
+SELECT time, measurement, seed_id, term, field, value
+FROM term_points
+WHERE time >= {_NOW} - INTERVAL 7 DAY
+"""
