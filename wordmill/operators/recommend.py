@@ -7,8 +7,12 @@ Recommendations use MLlib's blocked top-k; ties go to the smaller id.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +114,57 @@ def als_fit(
     )
 
 
+@dataclass(frozen=True)
+class Setting:
+    """How well one rank and regularization predicts ratings that it wasn't fitted on."""
+
+    rank: int
+    regularization: float
+    n_scored: int
+    rmse: float | None
+
+
+def cross_validate(
+    ratings: DataFrame, ranks: tuple[int, ...], regs: tuple[float, ...], folds: int = 3, max_iter: int = 5, seed: int = 1, at_once: int = 3
+) -> list[Setting]:
+    """Score every setting by predicting each fold of valid ratings from the others.
+
+    Ratings of one user and movie share a fold.  Errors are pooled over all
+    folds; ratings whose user or movie the other folds don't know aren't scored.
+    ``at_once`` fits run at the same time.
+    """
+    spark = ratings.sparkSession
+    ensure_checkpoint_dir(spark)
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id").cast("long"), F.col("movie_id").cast("long")), F.lit(folds))
+    rows = ratings.join(_numbered(ratings, "user_id", "user"), "user_id").join(_numbered(ratings, "movie_id", "item"), "movie_id")
+    rows = rows.select("user", "item", F.col("rating").cast("float"), fold.alias("fold")).checkpoint()
+    filled = [r["fold"] for r in rows.select("fold").distinct().collect()]
+
+    def errors(task: tuple[int, float, int]) -> tuple[int, float]:
+        rank, reg, held = task
+        als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop")
+        pred = als.fit(rows.where(F.col("fold") != held)).transform(rows.where(F.col("fold") == held))
+        n, total = pred.agg(F.count(F.lit(1)), F.sum(squared_error(pred))).first()
+        return n, total or 0.0
+
+    settings = list(product(ranks, regs))
+    tasks = [(*s, held) for s in settings for held in filled] if len(filled) > 1 else []
+    with ThreadPool(at_once) as pool:
+        parts = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(errors), tasks), strict=True))
+    found = []
+    for s in settings:
+        mine = [parts[(*s, held)] for held in filled if (*s, held) in parts]
+        n = sum(p[0] for p in mine)
+        found.append(Setting(*s, n, math.sqrt(sum(p[1] for p in mine) / n) if n else None))
+    return found
+
+
+def best_setting(settings: list[Setting]) -> Setting | None:
+    """The smallest error; ties go to the smaller rank, then to the larger regularization."""
+    scored = [s for s in settings if s.rmse is not None and not math.isnan(s.rmse)]
+    return min(scored, key=lambda s: (s.rmse, s.rank, -s.regularization), default=None)
+
+
 def _score(a: str, b: str) -> Column:
     return dot(F.col(a), F.col(b)).cast("float")
 

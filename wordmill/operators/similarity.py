@@ -16,11 +16,14 @@ rarely generate candidates.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wordmill.functions.vectors import as_doubles, cosine_from, dot, norm, squared_distance
+from wordmill.operators.components import connected_components
 from wordmill.operators.crawl import number_rows
 from wordmill.operators.parallel import BROADCAST_BYTE_LIMIT, broadcast_within, spread
 from wordmill.session import ensure_checkpoint_dir
@@ -117,6 +120,38 @@ def bag_cosine_join(
     with each other at cosine 1.  Only the expansion, whose rows are all part
     of the answer, grows with the group sizes.
     """
+    members, distinct_bags = _bag_copies(tf, doc_col, term_col, threshold)
+    rep_pairs = _distinct_bag_join(distinct_bags, doc_col, term_col, threshold, head_terms)
+    ma = members.select(F.col("rep").alias("a"), F.col(doc_col).alias("x"))
+    mb = members.select(F.col("rep").alias("b"), F.col(doc_col).alias("y"))
+    across = rep_pairs.join(ma, "a").join(mb, "b").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "cosine"
+    )
+    wa = members.select("sig", F.col(doc_col).alias("a"))
+    wb = members.select("sig", F.col(doc_col).alias("b"))
+    within = wa.join(wb, "sig").where(F.col("a") < F.col("b")).select(
+        "a", "b", F.lit(1.0).alias("cosine")
+    )
+    return across.unionByName(within)
+
+
+def bag_groups(tf: DataFrame, doc_col: str, term_col: str, threshold: float = 0.9, head_terms: int = 64) -> DataFrame:
+    """``(doc, group)``: documents linked by chains of pairs with cosine >= threshold, named by their smallest member.
+
+    Copies join their group by way of one representative, so a large group of
+    copies adds no pairs.  Whether a pair is alike is decided in whole numbers.
+    """
+    members, distinct_bags = _bag_copies(tf, doc_col, term_col, threshold)
+    near = _distinct_bag_join(distinct_bags, doc_col, term_col, max(threshold - 1e-9, 1e-9), head_terms)
+    t = Fraction(str(threshold)) ** 2
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    exact = whole("dot") * whole("dot") * F.lit(t.denominator) >= whole("na") * whole("nb") * F.lit(t.numerator)
+    groups = connected_components(near.where(exact).select("a", "b")).select(F.col("node").alias("rep"), "component")
+    return members.join(groups, "rep", "left").select(doc_col, F.coalesce("component", "rep").alias("group"))
+
+
+def _bag_copies(tf: DataFrame, doc_col: str, term_col: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``(doc, sig, rep)`` of every document, and the bags of the representatives."""
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must lie in (0, 1]")
     spark = tf.sparkSession
@@ -137,19 +172,7 @@ def bag_cosine_join(
     members = sigs.join(first, "sig").select(doc_col, "sig", "rep")
     reps = members.where(F.col(doc_col) == F.col("rep")).select(doc_col)
     # several branches of the join read the distinct bags: compute them once
-    distinct_bags = tf.join(reps, doc_col, "left_semi").checkpoint(eager=True)
-    rep_pairs = _distinct_bag_join(distinct_bags, doc_col, term_col, threshold, head_terms)
-    ma = members.select(F.col("rep").alias("a"), F.col(doc_col).alias("x"))
-    mb = members.select(F.col("rep").alias("b"), F.col(doc_col).alias("y"))
-    across = rep_pairs.join(ma, "a").join(mb, "b").select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "cosine"
-    )
-    wa = members.select("sig", F.col(doc_col).alias("a"))
-    wb = members.select("sig", F.col(doc_col).alias("b"))
-    within = wa.join(wb, "sig").where(F.col("a") < F.col("b")).select(
-        "a", "b", F.lit(1.0).alias("cosine")
-    )
-    return across.unionByName(within)
+    return members, tf.join(reps, doc_col, "left_semi").checkpoint(eager=True)
 
 
 def _distinct_bag_join(
@@ -235,6 +258,6 @@ def _distinct_bag_join(
     )
     dot = F.aggregate(F.map_values(products), F.lit(0).cast("long"), lambda acc, v: acc + v)
     scored = pairs.select(
-        "a", "b", (dot.cast("double") / F.sqrt(F.col("na") * F.col("nb"))).alias("cosine")
+        "a", "b", "na", "nb", dot.alias("dot"), (dot.cast("double") / F.sqrt(F.col("na") * F.col("nb"))).alias("cosine")
     )
     return scored.where(F.col("cosine") >= threshold)

@@ -267,6 +267,33 @@ def movie_factor_training_mse(
     return pred.agg(F.count(F.lit(1)).alias("n"), F.avg(rec.squared_error(pred)).alias("mse"))
 
 
+def movie_factor_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    regularizations: tuple[float, ...] = (0.01, 0.1),
+    folds: int = 3,
+    seed: int = 1,
+    model_root: str | None = None,
+    run_ts: int | None = None,
+) -> DataFrame:
+    """Choose rank and regularization by cross-validation, then fit the best on all valid ratings and save it.
+
+    One row per setting with its pooled error.  The model lies below
+    ``model_root`` under a run stamp; without a scored rating there is none.
+    """
+    ratings = _ratings(spark, data_dir)
+    settings = rec.cross_validate(ratings, ranks, regularizations, folds, seed=seed)
+    best = rec.best_setting(settings)
+    if best:
+        stamp = run_ts if run_ts is not None else int(time.time() * 1000)
+        path = f"{(model_root or work_dir(spark, 'tuned_als')).rstrip('/')}/{stamp}"
+        rec.als_fit(ratings, rank=best.rank, max_iter=5, reg=best.regularization, seed=seed).save(path)
+    n = ratings.count()
+    rows = [(s.rank, s.regularization, n, s.n_scored, s.rmse, s is best) for s in settings]
+    return spark.createDataFrame(rows, "rank int, regularization double, n_ratings long, n_scored long, rmse double, chosen boolean")
+
+
 def save_recommender(
     spark: SparkSession, data_dir: str, model_root: str, until: datetime, seed: int = 1, run_ts: int | None = None
 ) -> str:
