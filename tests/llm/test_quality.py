@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wordmill.llm import quality_classifier as c
 from wordmill.llm import quality_rules as r
+from wordmill.sources.tables import read_table
 
 TEXTS = [
     None, "", " \t\n", "one", "a b c a b c", "x x x x", "a b\na b\n\n \na b", "# $ <tag> | a|b!", "É é\x0bword\x85joined ",
@@ -82,3 +84,20 @@ def test_labels_of_the_held_out_fifth_do_not_matter(spark, docs):
         labels = spark.createDataFrame([(i, q if i in ids else i % 2) for i in range(60)], "doc_id long, quality int")
         models.append(c.train_quality_model(table, labels))
     assert np.array_equal(models[0].weights, models[1].weights)
+
+
+def test_class_prior_needs_no_bad_labels(spark, sf01):
+    labels = read_table(spark, sf01, "labels")
+    table = read_table(spark, sf01, "documents")
+    model = c.train_quality_model(table, labels.filter("quality = 1"))
+    scored = table.select("doc_id", (c.quality_score(table.text, model) >= c.GOOD_FROM).alias("kept"))
+    kept = {r.quality: r.kept for r in scored.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.98 and kept[0] < 0.05
+
+
+def test_good_share_of_a_mixture():
+    rng = np.random.default_rng(3)
+    good, bad = (lambda n: rng.normal(0, 1, (n, 11))), (lambda n: rng.normal(0, 1, (n, 11)) + np.eye(11)[0] * 6)
+    for share in (0.5, 0.9):
+        found = c.good_share(good(4000), rng.permutation(np.vstack([good(int(4000 * share)), bad(4000 - int(4000 * share))])))
+        assert abs(found - share) < 0.08

@@ -110,6 +110,22 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     return QualityModel(mean, spread, w, prior)
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled ones, estimated without any text known as bad.
+
+    Of the texts that a first model finds best, the unlabelled ones are nearly
+    all good.  So the share of unlabelled texts above a score, over the share
+    of good texts above it, comes down to the class prior where the scores
+    separate best.  Half of the rows fit that model, the others are counted.
+    """
+    if min(len(good), len(unlabelled)) < 4:
+        return 0.5
+    model = fit_positive_unlabelled(good[::2], unlabelled[::2], 0.5)
+    p, u = model.score(good[1::2]), model.score(unlabelled[1::2])
+    cuts = np.quantile(p, np.arange(0.02, 0.51, 0.02))
+    return float(np.clip(min((u >= t).mean() / (p >= t).mean() for t in cuts), 0.01, 0.99))
+
+
 def held_out(doc_id: str) -> Column:
     """One document in five, by the CRC-32 of its id as text; labels of these are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -118,19 +134,20 @@ def held_out(doc_id: str) -> Column:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fits on at most ``rows`` good and ``rows`` unlabelled documents outside the held-out fifth.
 
-    The class prior is the share of good ones among the labels outside it.
+    The class prior is estimated from these two groups, see :func:`good_share`.
     """
     known = labels.filter("doc_id is not null and quality is not null").filter(~held_out("doc_id"))
-    prior = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    prior = 0.5 if prior is None else min(max(prior, 0.01), 0.99)
     drawn = lambda ids, salt: ids.orderBy(F.xxhash64(F.lit(salt), "_id"), "_id").limit(rows)
     good = drawn(known.filter("quality = 1").select(F.col("doc_id").alias("_id")), "good").withColumn("good", F.lit(True))
     web = docs.filter("doc_id is not null").filter(~held_out("doc_id")).select(F.col("doc_id").alias("_id"))
     web = drawn(web, "web").withColumn("good", F.lit(False))
     chosen = docs.select("doc_id", "text").join(F.broadcast(good.union(web)), F.col("doc_id") == F.col("_id"))
-    table = chosen.select("good", feature_column(F.col("text")).alias("features")).toPandas()
+    table = chosen.select("_id", "good", feature_column(F.col("text")).alias("features")).toPandas()
+    # neighbouring ids may come from one crawl: an order by hash deals them to both halves alike
+    table = table.iloc[np.argsort(pd.util.hash_array(table.pop("_id").to_numpy()), kind="stable")]
     part = lambda flag: np.array(table.features[table.good == flag].tolist(), dtype=float)
-    return fit_positive_unlabelled(part(True), part(False), prior)
+    good, web = part(True), part(False)
+    return fit_positive_unlabelled(good, web, good_share(good, web))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -147,7 +164,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", good_from: float = GOOD_FROM) -> DataFrame:
     """``docs`` without the documents that score below ``good_from``."""
-    return docs.withColumn("_score", quality_score(F.col(text), model)).filter(F.col("_score") >= good_from).select(*docs.columns)
+    return docs.filter(quality_score(F.col(text), model) >= good_from)
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
