@@ -1,9 +1,9 @@
 """Naming the licence notices in texts by conditional compression.
 
-The words around every mention of a licence are compared with each template,
-which confirms a notice, finds its ends and lists exactly which words differ.
-The notice is then compressed alone and again with each confirmed template as
-zstandard dictionary; the one that saves most bytes is the closest wording.
+The block around every mention of a licence is compressed alone and again with
+each template as zstandard dictionary.  Templates are tried in the order of the
+bytes they save, and the first whose words stand in the block names the notice;
+comparing the words also finds its ends and lists exactly which ones differ.
 """
 
 from __future__ import annotations
@@ -129,9 +129,21 @@ def _coder(wording: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
 
 
+def _saved(block: str, wording: str) -> tuple[int, int]:
+    """Bytes that a template saves on a block without comment marks, and the compressed size without it."""
+    data = " ".join(re.split(r"[\s*#/;]+", block)).encode("utf-8", "replace")
+    alone = len(_coder(None).compress(data))
+    return alone - len(_coder(wording).compress(data)), alone
+
+
+def _reach(words: _Words) -> int:
+    """How many words from a cue a notice that follows a template may begin or end."""
+    return len(words.own) * 5 // 4 + 2
+
+
 def _aligned(words: _Words, deciding: list[range], text: _Words, cue: int) -> tuple[int, int, str] | None:
     """(first word, end, differing words) of the notice around the word ``cue`` that follows a template, or None."""
-    reach = len(words.own) * 5 // 4 + 2
+    reach = _reach(words)
     low = max(0, cue - reach)
     parts = difflib.SequenceMatcher(None, words.level, text.level[low : cue + reach], autojunk=False)
     same = [(m.a, m.b + low, m.size) for m in parts.get_matching_blocks() if m.size]
@@ -161,30 +173,31 @@ def match_notice(text: str, place: int, start: int = 0) -> tuple[str, int, int,
 
     It begins at ``start`` or later and may run over several lines; comment
     marks between its words do not count.
-    Of all templates that the words confirm, the one that saves most bytes
-    names the notice; ties go to the longer wording, and unknown variants come
-    last.  Differences read
-    ``-left out +put in``.
+    Templates are ranked by the bytes they save on the words around the cue, as
+    many as the template may span; ties go to the longer wording, and unknown
+    variants come last.  The first that an exact comparison of words confirms
+    names the notice.  Differences read ``-left out +put in``.
     """
     near = 25 * max(len(words.own) for _, _, words, _ in _templates())
     own = _Words(text, max(start, place - near), place + near)
     cue = next((i for i, (_, e) in enumerate(own.places) if e > place), None)
     if cue is None:
         return None
-    known, best = set(own.level), None
-    for name, wording, words, deciding in _templates():
+    known, ranked = set(own.level), []
+    for template in _templates():
+        name, wording, words, deciding = template
         if not all(words.level[i] in known for d in deciding for i in d) or sum(w in known for w in words.level) < LIKENESS * len(words.level):
             continue
-        if not (found := _aligned(words, deciding, own, cue)):
-            continue
-        first, last = own.places[found[0]][0], own.places[found[1] - 1][1]
-        data = " ".join(re.split(r"[\s*#/;]+", text[first:last])).encode("utf-8", "replace")
-        alone = len(_coder(None).compress(data))
-        saved = alone - len(_coder(wording).compress(data))
-        rank = not name.endswith(UNKNOWN), saved, len(wording)
-        if saved > 0 and (best is None or rank > best[0]):
-            best = rank, (name, first, last, saved / alone, found[2])
-    return best and best[1]
+        reach = _reach(words)
+        block = text[own.places[max(0, cue - reach)][0] : own.places[min(cue + reach, len(own.places)) - 1][1]]
+        if (saved := _saved(block, wording)[0]) > 0:
+            ranked.append(((not name.endswith(UNKNOWN), saved, len(wording)), template))
+    for _, (name, wording, words, deciding) in sorted(ranked, key=lambda r: r[0], reverse=True):
+        if found := _aligned(words, deciding, own, cue):
+            first, last = own.places[found[0]][0], own.places[found[1] - 1][1]
+            saved, alone = _saved(text[first:last], wording)
+            return name, first, last, saved / alone, found[2]
+    return None
 
 
 def license_notices(text: str | None) -> list[tuple[str, int, int, float, str]]:
