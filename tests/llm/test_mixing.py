@@ -57,3 +57,12 @@ def test_stream_follows_finish_times_and_holds_what_is_taken(mixed_docs):
 def test_empty_and_wordless_tables(docs):
     assert mixing.fair_order(docs([])).count() == 0
     assert [r.taken for r in mixing.fair_order(docs([(1, None, "a"), (1, "", None)])).collect()] == [0, 0]
+
+
+def test_stream_tells_texts_of_one_id_apart(docs):
+    table = docs([(1, "w " * 10, "a"), (1, "w " * 30, "a"), (None, "w " * 5, "a"), (2, "w " * 7, None)])
+    size = {len(r.text) // 2 for r in table.collect()}
+    stream = mixing.mix_sources(table, budget_share=2.0).collect()
+    assert {len(r.text) // 2 for r in stream} == size
+    assert sorted(r.taken_words for r in stream) == sorted([*size, *size])
+    assert all(r.taken_words == len(r.text) // 2 for r in stream)

@@ -14,7 +14,7 @@ task holds a whole source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,6 +50,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], budget_share: f
     )
 
 
+def _place(doc_id: str, text: str, seed: int) -> Column:
+    """Where a document stands in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), doc_id, text)
+
+
 def fair_order(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -60,7 +65,7 @@ def fair_order(
     max_repeats: int = 2,
     seed: int = 7,
 ) -> DataFrame:
-    """One row per document: its id, size, source_size, target, start, finish and taken.
+    """One row per document: its id, place, size, source_size, target, start, finish and taken.
 
     ``start`` and ``finish`` are the virtual times of its first turn; each
     further turn comes ``source_size / target`` later.  ``taken`` is the
@@ -77,7 +82,7 @@ def fair_order(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             word_count(text).alias("size"),
-            F.xxhash64(F.lit(seed), doc_id, text).alias("place"),
+            _place(doc_id, text, seed).alias("place"),
         ).withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
     )
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -94,13 +99,14 @@ def fair_order(
         queued.alias("q")
         .join(s, F.col("q.source").eqNullSafe(F.col("s.source")) & (F.col("q.slice") == F.col("s.slice")))
         .join(t, F.col("q.source").eqNullSafe(F.col("t.source")))
-        .select("q.doc_id", "q.source", "q.size", "t.source_size", "t.target", (F.col("q.ahead") + F.col("s.offset")).alias("sent"))
+        .select("q.doc_id", "q.place", "q.source", "q.size", "t.source_size", "t.target", (F.col("q.ahead") + F.col("s.offset")).alias("sent"))
     )
     cut = F.floor("target")
     turns = [F.greatest(F.lit(0), F.least(F.col("size"), cut - F.col("sent") - F.col("source_size") * k)) for k in range(max_repeats)]
     return queued.select(
         F.col("doc_id").alias(doc_id),
         F.col("source").alias(source),
+        "place",
         "size",
         "source_size",
         "target",
@@ -110,24 +116,27 @@ def fair_order(
     )
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = 2, **how) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", max_repeats: int = 2, seed: int = 7, **how
+) -> DataFrame:
     """The mixed stream: ``docs`` rows in the order of their virtual finish times.
 
     A document appears once per turn, with ``turn`` (from 0), ``finish`` and
     ``taken_words``; the last document that a source sends may be taken in
     part, and its text stays whole.  Documents without words do not appear.
-    Rows that repeat an id must have equal texts to be told apart correctly;
-    rows without id cannot be scheduled and do not appear.
+    Rows are known by id and text, so an id may name several texts or be null;
+    rows alike in both follow the schedule of one of them.
     """
-    order = fair_order(docs, doc_id, text, source, max_repeats=max_repeats, **how)
+    order = fair_order(docs, doc_id, text, source, max_repeats=max_repeats, seed=seed, **how)
     turns = order.withColumn("turn", F.explode(F.array(*[F.lit(k) for k in range(max_repeats)])))
     sent = F.round(F.col("start") * F.col("target")) + F.col("turn") * F.col("source_size")
     turns = turns.withColumn("taken_words", F.least(F.col("size"), F.floor("target") - sent).cast("long")).filter("taken_words > 0")
     turns = turns.select(
-        F.col(doc_id).alias("_mixed"), "turn", (F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).alias("finish"), "taken_words"
-    ).dropDuplicates(["_mixed", "turn"])
+        F.col(source).alias("_source"), F.col("place").alias("_place"), "turn", (F.col("finish") + F.col("turn") * F.col("source_size") / F.col("target")).alias("finish"), "taken_words"
+    ).dropDuplicates(["_source", "_place", "turn"])
     kept = [c for c in docs.columns if c not in ("turn", "finish", "taken_words")]
-    mixed = docs.select(*kept).join(turns, F.col(doc_id) == F.col("_mixed")).drop("_mixed")
+    same = (_place(doc_id, text, seed) == F.col("_place")) & F.col(source).eqNullSafe(F.col("_source"))
+    mixed = docs.select(*kept).join(turns, same).drop("_source", "_place")
     return mixed.orderBy("finish", doc_id)
 
 
