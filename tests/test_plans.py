@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, limits stay bounded, no Python or
 cartesian products where built-ins suffice."""
 
+import re
+
 from wordmill.plans import crawl_jobs, trend_jobs, vector_jobs
 
 
@@ -76,3 +78,10 @@ def test_unlimited_feed_listing_matches_sorted_feed(spark, odd):
     got = [(r["rank"], r.crawl_no) for r in latest_pages(crawl, 9, n=None, offset=3).orderBy("rank").collect()]
     keys = sorted((r.crawl_no for r in crawl.where("seed_no = 9").collect()), reverse=True)
     assert got == [(i + 1, k) for i, k in enumerate(keys)][3:] and len(got) > 0
+
+
+def test_tables_of_words_never_pass_through_the_spark_driver(spark, sf01):
+    from wordmill.plans.common import page_tokens
+
+    joins = [line for line in _plan(page_tokens(spark, sf01)).split("\n") if re.search(r"Join \[word#\d+\], \[word#\d+\], Inner", line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)
