@@ -1,6 +1,7 @@
+import pandas as pd
 from pyspark.sql import functions as F
 
-from wordmill.functions.text import abbreviate, pack_terms, tokenize_lower, tokenize_spaces
+from wordmill.functions.text import abbreviate, pack_terms, tokenize_lower, tokenize_spaces, word_spans
 
 
 def _one(spark, expr, value, schema="t string"):
@@ -45,3 +46,12 @@ def test_stopwords_keep_order_and_empties(spark):
     df = spark.createDataFrame([(["I", "saw", "the", "", "red", "balloon"],)], "tokens array<string>")
     out = StopWordsRemover(inputCol="tokens", outputCol="f", stopWords=words, caseSensitive=False)
     assert out.transform(df).first()["f"] == ["saw", "", "red", "balloon"]
+
+
+def test_words_of_long_texts_are_handed_over_in_parts():
+    texts = pd.Series(["ab " * 50_000, None, "", "c d"] * 6)
+    parts = list(word_spans.func(iter([texts, pd.Series([None, None], dtype=object)])))
+    assert max(part.map(len).sum() for part in parts) <= 150_000
+    found = pd.concat(parts)
+    assert found.map(len).tolist() == [50_000, 0, 0, 2] * 6 + [0, 0]
+    assert found.iloc[3] == [("c", 0, 1), ("d", 2, 3)]
