@@ -76,6 +76,23 @@ def test_als_user_with_zero_ratings_predicts_zero(spark):
     assert [r.rank for r in top] == [1, 2, 3] and top[0].score >= top[1].score >= top[2].score
 
 
+@pytest.mark.parametrize(
+    ("recommend", "name", "parts"),
+    [
+        (rec.recommend_items, "recommendForUserSubset", [3, 3, 1]),
+    ],
+)
+def test_recommendations_for_all_are_asked_for_in_bounded_parts(spark, monkeypatch, recommend, name, parts):
+    rows = [(u, m, float(1 + (u * m + u) % 5)) for u in range(1, 8) for m in range(1, 6)]
+    model = rec.als_fit(spark.createDataFrame(rows, "user_id long, movie_id long, rating float"), rank=3, seed=3)
+    whole = sorted(recommend(model, 2).collect())
+    asked, ask = [], getattr(model.als, name)
+    monkeypatch.setattr(model.als, name, lambda some, n: asked.append(some.count()) or ask(some, n))
+    monkeypatch.setattr(rec, "RANKED_AT_ONCE", 3)
+    assert sorted(recommend(model, 2).collect()) == whole
+    assert asked == parts
+
+
 def test_recommendation_ties_go_to_the_smaller_id_whatever_its_size(spark):
     big = 1 << 40
     rows = [(big + u, big + i, float((u * i) % 5 + 1)) for u in range(1, 20) for i in range(1, 15)]

@@ -8,7 +8,9 @@ Recommendations use MLlib's blocked top-k; ties go to the smaller id.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 from multiprocessing.pool import ThreadPool
 
@@ -25,6 +27,8 @@ from wordmill.session import ensure_checkpoint_dir, folder_names, path_exists
 
 #: Scores that differ by less than this share may be equal but for rounding.
 TIE = 1e-5
+#: Users or movies whose best are asked for at once; MLlib deals them to about ten groups of tasks.
+RANKED_AT_ONCE = 40_960
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -219,10 +223,23 @@ def _top(recs: DataFrame, n: int, whose: DataFrame, others: DataFrame) -> DataFr
     return plain.select("id", "rank", "other", F.col("s").alias("score")).union(again.join(ranked, "factors").select("id", "rank", "other", "score"))
 
 
+def _best_for_all(factors: DataFrame, number: str, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``ask`` finds for every row of ``factors``, in requests of bounded size.
+
+    MLlib spreads a request over as many tasks as the fit had blocks, however
+    many rows it has, so for all rows at once a task would grow with both the
+    users and the movies.  Rows are numbered from 1 on without gaps.
+    """
+    spark, last = factors.sparkSession, factors.count()
+    starts = range(1, max(last, 1) + 1, RANKED_AT_ONCE)
+    parts = [spark.range(a, min(a + RANKED_AT_ONCE, last + 1)).select(F.col("id").cast("int").alias(number)) for a in starts]
+    return reduce(DataFrame.union, [ask(F.broadcast(p)) for p in parts])
+
+
 def recommend_items(model: FactorModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, movie_id, score)``: top n movies per user (all or a subset)."""
     if users is None:
-        recs = model.als.recommendForAllUsers(n + 1)
+        recs = _best_for_all(model.als.userFactors, "user", lambda some: model.als.recommendForUserSubset(some, n + 1))
     else:
         recs = model.als.recommendForUserSubset(model.users.join(users, "user_id", "left_semi"), n + 1)
     best = _top(recs, n, model.users.select("user", "user_id", "factors"), model.movies.select("item", "movie_id", "factors"))
