@@ -80,6 +80,7 @@ def test_als_user_with_zero_ratings_predicts_zero(spark):
     ("recommend", "name", "parts"),
     [
         (rec.recommend_items, "recommendForUserSubset", [3, 3, 1]),
+        (rec.recommend_users, "recommendForItemSubset", [3, 2]),
     ],
 )
 def test_recommendations_for_all_are_asked_for_in_bounded_parts(spark, monkeypatch, recommend, name, parts):

@@ -249,7 +249,7 @@ def recommend_items(model: FactorModel, n: int = 10, users: DataFrame | None = N
 def recommend_users(model: FactorModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
     """``(movie_id, rank, user_id, score)``: top n users per movie (all or a subset)."""
     if items is None:
-        recs = model.als.recommendForAllItems(n + 1)
+        recs = _best_for_all(model.als.itemFactors, "item", lambda some: model.als.recommendForItemSubset(some, n + 1))
     else:
         recs = model.als.recommendForItemSubset(model.movies.join(items, "movie_id", "left_semi"), n + 1)
     best = _top(recs, n, model.movies.select("item", "movie_id", "factors"), model.users.select("user", "user_id", "factors"))
