@@ -92,3 +92,10 @@ def test_places_of_phrases_never_pass_through_the_spark_driver(spark, sf01):
 
     joins = [line for line in _plan(page_tokens(spark, sf01, with_user=True)).split("\n") if "LeftAnti" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_morphs_found_in_words_never_pass_through_the_spark_driver(spark, sf01):
+    from wordmill.plans.common import page_tokens
+
+    joins = [line for line in _plan(page_tokens(spark, sf01)).split("\n") if re.search(r"Join \[word#\d+\], \[word#\d+\], LeftOuter", line)]
+    assert joins and all("SortMergeJoin" in line for line in joins)
