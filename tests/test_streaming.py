@@ -148,3 +148,22 @@ def test_each_file_of_the_feed_folders_counts_once(spark, tmp_path):
     add(9, "b.txt", "a c")
     add(11, "b.txt", "  ")
     assert counts() == {*first - {(9, "a", 2)}, (9, "a", 3), (9, "c", 1)}
+
+
+def test_large_word_counts_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    from functools import partial
+
+    from wordmill.operators.parallel import dealt_for_grouping
+    from wordmill.streaming import word_count
+    from wordmill.streaming.sources import line_stream
+
+    monkeypatch.setattr(word_count, "dealt_for_grouping", partial(dealt_for_grouping, limit=5))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "lines.txt").write_text("".join(f"a  w{i} a\n" for i in range(60)))
+    lines = line_stream(spark, "text", path=str(tmp_path / "in")).selectExpr("1 AS k", "value")
+    word_count.count_words(lines, ["k"], str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    got = word_count.summed_counts(spark, str(tmp_path / "out"), "k int")
+    # 61 counts at 5 a task
+    assert "hashpartitioning(k#" in (plan := got._jdf.queryExecution().executedPlan().toString()) and ", 13), REPARTITION_BY_NUM" in plan
+    assert plan.count("Exchange") == 1
+    assert {r.word: r["count"] for r in got.collect()} == {"a": 120} | {f"w{i}": 1 for i in range(60)}

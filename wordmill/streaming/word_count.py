@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wordmill.operators.parallel import dealt_for_grouping
 from wordmill.session import path_exists
 from wordmill.streaming.batches import run_in_batches
 from wordmill.streaming.term_points import bucket_time
@@ -26,8 +27,10 @@ def count_words(lines: DataFrame, keys: list[str], path: str, checkpoint: str, *
     """
 
     def partial(batch: DataFrame) -> DataFrame:
-        words = batch.select(*keys, F.explode(F.split("value", " ", -1)).alias("word")).where(F.col("word") != "")
-        return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
+        split = F.split("value", " ", -1)
+        size = batch.agg(F.sum(F.size(split))).first()[0] or 0
+        words = batch.select(*keys, F.explode(split).alias("word")).where(F.col("word") != "")
+        return dealt_for_grouping(words, [*keys, "word"], size).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
     return run_in_batches(lines, partial, path, checkpoint, **trigger)
 
@@ -38,7 +41,8 @@ def summed_counts(spark: SparkSession, path: str, keys: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     names = schema.names[:-1]
-    return spark.read.schema(schema).parquet(path).groupBy(*names).agg(F.sum("count").alias("count"))
+    stored = spark.read.schema(schema).parquet(path)
+    return dealt_for_grouping(stored, names, stored.count()).groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def run_word_count(
