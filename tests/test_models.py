@@ -42,6 +42,17 @@ def test_word_vectors_spread_training_keeps_vocabulary(spark):
     assert words == {r.word for r in four.getVectors().collect()} == {"x", "y", "z"}
 
 
+def test_word_vectors_depend_neither_on_tasks_nor_on_order(spark):
+    fruit, tools = ["apple", "pear", "plum", "fig"], ["saw", "drill", "file", "plane"]
+    rows = [(g[i % 4 :] + g[: i % 4],) for i in range(60) for g in (fruit, tools)]
+    sentences = spark.createDataFrame(rows, "values array<string>")
+    vectors = lambda df, n: {r.word: r.vector for r in word2vec_train(df, "values", seed=5, num_partitions=n).getVectors().collect()}
+    one = vectors(sentences, 1)
+    assert one == vectors(sentences.repartition(5), 4)
+    cosine = lambda a, b: one[a].dot(one[b]) / (one[a].norm(2) * one[b].norm(2))
+    assert min(cosine("apple", w) for w in fruit) > max(cosine("apple", w) for w in tools)
+
+
 def test_document_vector_is_mean_over_all_tokens(spark):
     vectors = spark.createDataFrame([("a", [2.0, 4.0])], "word string, vector array<float>")
     tokens = spark.createDataFrame([(1, "a"), (1, "unknown"), (2, "a")], "crawl_no long, morph string")
